@@ -173,3 +173,9 @@ def final_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
 
 def final_rejects(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, "rejected_lines", "table"))
+
+
+def minute_sketch_state(req: DataFrame, lg_k: int = settings.SKETCH_LG_K) -> DataFrame:
+    """One distinct-device sketch per minute, for running daily estimates."""
+    out = req.groupBy(_minute(req).alias("w")).agg(F.hll_sketch_agg("device_id", lg_k).alias("sketch"))
+    return out.select(F.col("w.start").alias("time"), "sketch")

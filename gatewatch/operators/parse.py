@@ -64,11 +64,13 @@ def parse_access_log(lines: DataFrame, positions: dict[str, int] | None = None,
                      keep: tuple[str, ...] = tuple(KAFKA_ID)) -> DataFrame:
     """Split ``line`` on the delimiter; project the configured positions as stripped text.
 
-    A position beyond the last field gives null; ``n_fields`` counts the fields.
+    A position beyond the last field gives null; ``n_fields`` counts the fields. The split is
+    projected once and the fields are read from it, so each line is split a single time.
     """
     pos = dict(settings.POSITIONS, **(positions or {}))
-    fields = _fields(F.col("line"))
-    return lines.select(
+    split = lines.select(*keep, _fields(F.col("line")).alias("_fields"))
+    fields = F.col("_fields")
+    return split.select(
         *keep,
         *[_field(fields, pos[name]).alias(name) for name in ("ip", "time", "request", "status")],
         _field(fields, pos["device"]).alias("device"),
@@ -150,16 +152,19 @@ def rejected_lines(classified: DataFrame, keep: tuple[str, ...] = tuple(KAFKA_ID
     return classified.filter(F.col("reason").isNotNull()).select(*keep, "line", "reason")
 
 
-def requests_from_records(records: DataFrame, mode: str = "substring") -> DataFrame:
-    """Typed requests of Kafka records: once per record, payload present, method-filtered."""
-    from gatewatch.sources.kafka import read_log_records
-
-    lines = decode_payload(read_log_records(records), keep=("topic", "partition", "offset", "timestamp"))
-    return typed_requests(classify(filter_methods(lines, mode)))
+def dedupe_records(df: DataFrame) -> DataFrame:
+    """One row per record id. Applied after parsing, so the shuffle carries only the columns the
+    consumer reads (Catalyst prunes the rest from the de-duplicating aggregate), not payloads."""
+    return df.dropDuplicates(KAFKA_ID)
 
 
 def classify_records(records: DataFrame, mode: str = "substring") -> DataFrame:
-    from gatewatch.sources.kafka import read_log_records
+    """Classified lines of Kafka records with a payload, once per record id."""
+    lines = decode_payload(records.filter(F.col("value").isNotNull()),
+                           keep=("topic", "partition", "offset", "timestamp"))
+    return dedupe_records(classify(filter_methods(lines, mode)))
 
-    lines = decode_payload(read_log_records(records), keep=("topic", "partition", "offset", "timestamp"))
-    return classify(filter_methods(lines, mode))
+
+def requests_from_records(records: DataFrame, mode: str = "substring") -> DataFrame:
+    """Typed requests of Kafka records: once per record, payload present, method-filtered."""
+    return typed_requests(classify_records(records, mode))

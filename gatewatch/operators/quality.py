@@ -14,21 +14,22 @@ RECORD_ID = ["topic", "partition", "offset"]
 def reject_counts(records: DataFrame) -> DataFrame:
     """Copies beyond the first, null payloads, rejects by reason and filtered-out lines per hour.
 
-    One aggregation per record id yields the copy count and the record; each distinct record
-    gets one reason (or none), and a single grouped count per (hour, reason) follows.
+    Every row (copies included) is classified by narrow column expressions; then one aggregate
+    per record id counts its copies and keeps its class. The shuffle carries ids, times and a
+    short class label, never payloads; copies are exact, so any copy's class is the record's.
     """
-    per_record = records.groupBy(*RECORD_ID).agg(
-        F.count(F.lit(1)).alias("copies"), F.first("timestamp").alias("timestamp"),
-        F.first("value").alias("value"))
+    lines = decode_payload(records, keep=(*RECORD_ID, "timestamp"))
+    kept = method_filter(F.col("line"))
+    classified = classify(lines, keep=(*RECORD_ID, "timestamp"), arrival=None)
+    label = (F.when(F.col("line").isNull(), F.lit("null_value"))
+             .when(~kept, F.lit("filtered"))
+             .otherwise(F.col("reason")))
+    per_row = classified.select(*RECORD_ID, "timestamp", label.alias("label"))
+    per_record = per_row.groupBy(*RECORD_ID).agg(
+        F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("timestamp"), F.max("label").alias("label"))
     hour = hour_start(F.col("timestamp")).alias("time")
     dups = per_record.filter(F.col("copies") > 1).select(hour, F.lit("duplicate").alias("reason"),
                                                          (F.col("copies") - 1).alias("k"))
-    lines = decode_payload(per_record.filter(F.col("value").isNotNull()), keep=(*RECORD_ID, "timestamp"))
-    kept = method_filter(F.col("line"))
-    classified = classify(lines.filter(kept), keep=(*RECORD_ID, "timestamp"), arrival=None)
-    rejects = classified.filter(F.col("reason").isNotNull()).select(hour, "reason", F.lit(1).alias("k"))
-    filtered = lines.filter(~kept).select(hour, F.lit("filtered").alias("reason"), F.lit(1).alias("k"))
-    nulls = per_record.filter(F.col("value").isNull()).select(hour, F.lit("null_value").alias("reason"),
-                                                              F.lit(1).alias("k"))
-    allrows = dups.unionByName(nulls).unionByName(rejects).unionByName(filtered)
-    return allrows.groupBy("time", "reason").agg(F.sum("k").cast("long").alias("n")).filter(F.col("n") > 0)
+    labelled = per_record.filter(F.col("label").isNotNull()).select(hour, F.col("label").alias("reason"),
+                                                                    F.lit(1).cast("long").alias("k"))
+    return dups.unionByName(labelled).groupBy("time", "reason").agg(F.sum("k").cast("long").alias("n"))

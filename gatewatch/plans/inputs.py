@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatewatch.operators.parse import classify, decode_payload, filter_methods, typed_requests
+from gatewatch.operators.parse import classify, decode_payload, dedupe_records, filter_methods, typed_requests
 from gatewatch.sources import kafka, tables
 from gatewatch.sources.files import log_file_lines
 from gatewatch.sources.ranges import ip_range_table
@@ -12,17 +12,27 @@ from gatewatch.sources.ranges import ip_range_table
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All rows of the stored Kafka topic, copies and null payloads included."""
-    return kafka.normalize_records(tables.load(spark, tables_dir, "log_messages"))
+    return tables.spread(kafka.normalize_records(tables.load(spark, tables_dir, "log_messages")))
 
 
-def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded lines of distinct records with a payload, with their arrival time."""
-    recs = kafka.read_log_records(records(spark, tables_dir))
+def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded lines of records with a payload, copies included, with their arrival time."""
+    recs = records(spark, tables_dir).filter("value IS NOT NULL")
     return decode_payload(recs, keep=("topic", "partition", "offset", "timestamp"))
 
 
+def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded lines, once per record id."""
+    return dedupe_records(raw_lines(spark, tables_dir))
+
+
 def classified(spark: SparkSession, tables_dir: str, mode: str = "substring") -> DataFrame:
-    return classify(filter_methods(lines(spark, tables_dir), mode))
+    """Method-filtered lines with typed fields and reject reason, once per record id.
+
+    Records are parsed before copies are dropped: parsing is narrow, and the de-duplicating
+    shuffle then moves only the parsed columns a report reads instead of raw payloads.
+    """
+    return dedupe_records(classify(filter_methods(raw_lines(spark, tables_dir), mode)))
 
 
 def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +41,7 @@ def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return log_file_lines(tables.load(spark, tables_dir, "access_lines"))
+    return log_file_lines(tables.spread(tables.load(spark, tables_dir, "access_lines")))
 
 
 def file_classified(spark: SparkSession, tables_dir: str) -> DataFrame:

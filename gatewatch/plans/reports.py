@@ -101,14 +101,20 @@ def time_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
                           epoch_seconds(F.col("time")).alias("epoch"))
 
 
+def _metric_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The request columns the five metric reports read, parsed once and checkpointed."""
+    req = inputs.requests(spark, tables_dir).select("ts", "ip", "status", "device_id", "latency")
+    return settings.materialize(req)
+
+
 def metric_push_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Named metric points of every minute's report values."""
-    return metrics.metric_points(inputs.requests(spark, tables_dir))
+    return metrics.metric_points(_metric_requests(spark, tables_dir))
 
 
 def metric_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON array bodies of each minute's metric points."""
-    return metrics.metric_bodies(metrics.metric_points(inputs.requests(spark, tables_dir)))
+    return metrics.metric_bodies(metrics.metric_points(_metric_requests(spark, tables_dir)))
 
 
 def dense_request_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,6 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not conf:
         conf = spark.sparkContext.getCheckpointDir()
     if conf:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(conf)
         return conf.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -67,3 +69,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used where several reports read the same narrow projection: they then scan the checkpoint
+    instead of re-reading and re-parsing the raw input, and a lost executor costs a re-read of
+    the checkpoint rather than a recomputation from the source.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -19,12 +19,12 @@ def read_log_folder(spark: SparkSession, path: str, streaming: bool = False,
     file is a natural unit of work. Streaming picks up new files as they arrive.
     """
     if streaming:
-        reader = spark.readStream.format("text").option("wholetext", "true")
+        reader = spark.readStream
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        raw = reader.load(path)
+        raw = reader.text(path, wholetext=True)
     else:
-        raw = spark.read.option("wholetext", "true").text(path)
+        raw = spark.read.text(path, wholetext=True)
     content = raw.select(F.input_file_name().alias("file"), F.col("value").alias("content"))
     # A final line end does not start another line.
     body = F.regexp_replace("content", r"\n$", "")

@@ -14,7 +14,7 @@ MAX_IPV4 = 4294967295
 def read_range_file(spark: SparkSession, path: str) -> DataFrame:
     """(line_no, value) rows of a range file; the file is small, so it is read whole by one task
     to keep file order as line numbers."""
-    raw = spark.read.option("wholetext", "true").text(path)
+    raw = spark.read.text(path, wholetext=True)
     return raw.select(F.posexplode(F.split("value", "\n", -1)).alias("pos", "value")).select(
         (F.col("pos") + 1).cast("long").alias("line_no"), "value"
     )

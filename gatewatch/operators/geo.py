@@ -114,3 +114,14 @@ def located_requests(requests: DataFrame, ranges: DataFrame, max_broadcast_rows:
     """
     located = locate_ips(requests.select("ip"), ranges, max_broadcast_rows)
     return requests.join(located.select("ip", "location", "is_foreign"), "ip", "left")
+
+
+def locate_rows(df: DataFrame, ranges: DataFrame, ip_col: str = "ip", max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """``df`` with the location of its address column, joined directly through the lookup.
+
+    For already-aggregated rows (per minute or day and address) this avoids both a separate
+    distinct-address pass and a join back on the address.
+    """
+    lookup, small = prepare_lookup(ranges, max_broadcast_rows)
+    numbered = df.withColumn("ip_num", ip_to_number(F.col(ip_col)))
+    return locate(numbered, lookup, broadcast=small).drop("ip_num")

@@ -35,9 +35,21 @@ def classified(spark: SparkSession, tables_dir: str, mode: str = "substring") ->
     return dedupe_records(classify(filter_methods(raw_lines(spark, tables_dir), mode)))
 
 
-def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed requests of the Kafka topic: the rows every report counts."""
-    return typed_requests(classified(spark, tables_dir))
+REQUEST_FIELDS = ("ts", "ip", "method", "path", "status", "device_id", "latency", "arrival")
+
+
+def requests(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = REQUEST_FIELDS,
+             keep_id: bool = False) -> DataFrame:
+    """Typed requests of the Kafka topic (the rows every report counts), with ``columns``.
+
+    Copies of a record are exact, so de-duplicating the record id together with the requested
+    columns is a hash ``distinct``: partial aggregation map-side, a shuffle of only those columns,
+    and no sort.
+    """
+    parsed = typed_requests(classify(filter_methods(raw_lines(spark, tables_dir))))
+    ids = ["topic", "partition", "offset"]
+    out = parsed.select(*ids, *columns).distinct()
+    return out if keep_id else out.drop(*ids)
 
 
 def file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

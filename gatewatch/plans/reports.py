@@ -18,23 +18,23 @@ SUMMARY_COLUMNS = ["time", "pv_minute", "errs_minute", "errs_400", "errs_404", "
 
 def minute_request_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """requests_minute rows: requests, errors, seven per-code counts and exact devices per minute."""
-    return traffic.request_summary(inputs.requests(spark, tables_dir))
+    return traffic.request_summary(inputs.requests(spark, tables_dir, ("ts", "status", "device_id")))
 
 
 def minute_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """latency rows: exact interpolated p99/p95/p75/p50 per minute with a latency."""
-    req = traffic.with_window(inputs.requests(spark, tables_dir), 60)
+    req = traffic.with_window(inputs.requests(spark, tables_dir, ("ts", "latency")), 60)
     return latency.exact_percentiles(req, ["time"])
 
 
 def daily_visitor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """uv_day rows: approximate distinct devices since local midnight, per minute."""
-    return visitors.daily_visitors(inputs.requests(spark, tables_dir))
+    return visitors.daily_visitors(inputs.requests(spark, tables_dir, ("ts", "device_id")))
 
 
 def requests_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per minute and client address text."""
-    return traffic.requests_by_ip(inputs.requests(spark, tables_dir))
+    return traffic.requests_by_ip(inputs.requests(spark, tables_dir, ("ts", "ip")))
 
 
 def abnormal_ip_report(spark: SparkSession, tables_dir: str,
@@ -46,64 +46,63 @@ def abnormal_ip_report(spark: SparkSession, tables_dir: str,
 def abnormal_ip_count(spark: SparkSession, tables_dir: str,
                       threshold: int = settings.ABNORMAL_THRESHOLD) -> DataFrame:
     """Abnormal addresses per minute over the whole covered span, silent minutes as 0."""
-    req = inputs.requests(spark, tables_dir)
+    req = inputs.requests(spark, tables_dir, ("ts", "ip"))
     counts = traffic.abnormal_ip_counts(traffic.requests_by_ip(req), threshold)
     return traffic.fill_windows(traffic.minute_grid(req), counts, ["n"])
 
 
 def errors_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error requests per minute and status, for every code seen."""
-    return traffic.errors_by_status(inputs.requests(spark, tables_dir))
+    return traffic.errors_by_status(inputs.requests(spark, tables_dir, ("ts", "status")))
 
 
 def province_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """uv_province rows: requests (named uv) and distinct addresses per minute and location.
 
-    Requests are first counted per (minute, ip), so each distinct address is located once and
-    the join carries one row per address and minute rather than per request.
+    Requests are first counted per (minute, ip); those rows are located through the
+    size-bounded segment lookup (a broadcast hash join on the address bucket, so no shuffle),
+    then summed per (minute, location).
     """
     by_ip = requests_by_ip(spark, tables_dir)
-    located = geo.locate_ips(by_ip.select("ip"), inputs.ranges(spark, tables_dir))
-    joined = by_ip.join(located.select("ip", "location"), "ip", "left")
-    return joined.groupBy("time", F.col("location").alias("province")).agg(
+    located = geo.locate_rows(by_ip, inputs.ranges(spark, tables_dir))
+    return located.groupBy("time", F.col("location").alias("province")).agg(
         F.sum("frequency").alias("uv"), F.count(F.lit(1)).alias("distinct_ips"))
 
 
 def locate_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Location of every distinct client address: first range in file order, or unknown."""
-    return geo.locate_ips(inputs.requests(spark, tables_dir).select("ip"), inputs.ranges(spark, tables_dir))
+    return geo.locate_ips(inputs.requests(spark, tables_dir, ("ip",)), inputs.ranges(spark, tables_dir))
 
 
 def location_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per local day and location: requests, errors, distinct addresses and devices."""
-    req = inputs.requests(spark, tables_dir)
+    """Per local day and location: requests, errors, distinct addresses and devices.
+
+    Counts are taken per (day, ip, device) first, located through the broadcast segment lookup,
+    then rolled up per (day, location); the two distinct counts are planned as one expanded
+    aggregation whose shuffles are keyed by the address or device too, so a busy location spreads.
+    """
+    req = inputs.requests(spark, tables_dir, ("ts", "ip", "status", "device_id"))
     day = local_day(F.col("ts"), settings.ZONE_OFFSET_SECONDS)
-    per_ip = req.groupBy(day.alias("day"), "ip").agg(
+    per_device = req.groupBy(day.alias("day"), "ip", "device_id").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("status") >= settings.ERROR_FLOOR).alias("errors"))
-    located = geo.locate_ips(req.select("ip"), inputs.ranges(spark, tables_dir)).select(
-        "ip", "location", "is_foreign")
-    per_ip = per_ip.join(located, "ip", "left")
-    totals = per_ip.groupBy("day", "location").agg(
+    located = geo.locate_rows(per_device, inputs.ranges(spark, tables_dir))
+    return located.groupBy("day", "location").agg(
         F.sum("requests").alias("requests"), F.sum("errors").alias("errors"),
-        F.count(F.lit(1)).alias("distinct_ips"), F.max("is_foreign").alias("foreign"))
-    devices = (req.select(day.alias("day"), "ip", "device_id").join(located.select("ip", "location"), "ip", "left")
-               .select("day", "location", "device_id").distinct()
-               .groupBy("day", "location").agg(F.count(F.lit(1)).alias("devices")))
-    return totals.join(devices, ["day", "location"]).select(
-        "day", "location", "requests", "errors", "distinct_ips", "devices", "foreign")
+        F.count_distinct("ip").alias("distinct_ips"), F.count_distinct("device_id").alias("devices"),
+        F.max("is_foreign").alias("foreign"))
 
 
 def time_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Table label (local ``yyyy/MM/dd HH:mm``) and metric epoch of each minute with requests."""
-    minutes = inputs.requests(spark, tables_dir).select(minute_start(F.col("ts")).alias("time")).distinct()
+    minutes = inputs.requests(spark, tables_dir, ("ts",)).select(minute_start(F.col("ts")).alias("time")).distinct()
     return minutes.select("time", local_label(F.col("time"), settings.ZONE_OFFSET_SECONDS).alias("label"),
                           epoch_seconds(F.col("time")).alias("epoch"))
 
 
 def _metric_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The request columns the five metric reports read, parsed once and checkpointed."""
-    req = inputs.requests(spark, tables_dir).select("ts", "ip", "status", "device_id", "latency")
+    req = inputs.requests(spark, tables_dir, ("ts", "ip", "status", "device_id", "latency"))
     return settings.materialize(req)
 
 
@@ -120,7 +119,7 @@ def metric_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dense_request_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute summary over every minute of the span, zeros for silent minutes and the day's
     visitor estimate carried forward."""
-    req = inputs.requests(spark, tables_dir)
+    req = inputs.requests(spark, tables_dir, ("ts", "status", "device_id"))
     grid = traffic.minute_grid(req)
     summary = traffic.request_summary(req).select("time", "pv_minute", "errs_minute", "uv_minute")
     sketches = visitors.window_sketches(req, 60).select("time", "sketch")
@@ -137,17 +136,17 @@ def dense_request_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arrival_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, errors, devices and late requests per minute of arrival at the broker."""
-    return traffic.arrival_counts(inputs.requests(spark, tables_dir))
+    return traffic.arrival_counts(inputs.requests(spark, tables_dir, ("ts", "status", "device_id", "arrival")))
 
 
 def hourly_request_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, errors per code and exact devices per hour of event time."""
-    return traffic.hour_summary(inputs.requests(spark, tables_dir))
+    return traffic.hour_summary(inputs.requests(spark, tables_dir, ("ts", "status", "device_id")))
 
 
 def hourly_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact latency percentiles per hour and request path (query string cut)."""
-    req = traffic.with_window(inputs.requests(spark, tables_dir), 3600)
+    req = traffic.with_window(inputs.requests(spark, tables_dir, ("ts", "path", "latency")), 3600)
     req = req.withColumn("path", F.split(F.col("path"), r"\?", 2).getItem(0))
     levels = ((0.99, "p99"), (0.95, "p95"), (0.75, "p75"), (0.50, "p50"))
     return latency.exact_percentiles(req, ["time", "path"], levels, count_col="n")
@@ -155,25 +154,25 @@ def hourly_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 def approx_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate per-minute latency percentiles with bounded rank error."""
-    req = traffic.with_window(inputs.requests(spark, tables_dir), 60)
+    req = traffic.with_window(inputs.requests(spark, tables_dir, ("ts", "latency")), 60)
     return latency.approx_percentiles(req, ["time"])
 
 
 def exact_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct devices and requests per local day."""
-    return visitors.exact_daily_visitors(inputs.requests(spark, tables_dir))
+    return visitors.exact_daily_visitors(inputs.requests(spark, tables_dir, ("ts", "device_id")))
 
 
 def daily_abnormal_ips(spark: SparkSession, tables_dir: str,
                        threshold: int = settings.ABNORMAL_THRESHOLD) -> DataFrame:
     """Addresses above ``threshold`` requests over a local day, with devices and active minutes."""
-    return traffic.daily_abnormal_ips(inputs.requests(spark, tables_dir), threshold,
+    return traffic.daily_abnormal_ips(inputs.requests(spark, tables_dir, ("ts", "ip", "device_id")), threshold,
                                       settings.ZONE_OFFSET_SECONDS)
 
 
 def hourly_visitors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate devices per hour and from the start up to each hour's end, from hour sketches."""
-    return visitors.hourly_visitors(visitors.hourly_sketches(inputs.requests(spark, tables_dir)))
+    return visitors.hourly_visitors(visitors.hourly_sketches(inputs.requests(spark, tables_dir, ("ts", "device_id"))))
 
 
 def log_file_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,7 +186,7 @@ def restate_late_windows(spark: SparkSession, tables_dir: str, delay_seconds: in
     recomputed summary and the number of late requests."""
     from gatewatch.operators.restate import late_minutes
 
-    return late_minutes(inputs.requests(spark, tables_dir), delay_seconds)
+    return late_minutes(inputs.requests(spark, tables_dir, ("ts", "status", "device_id", "arrival")), delay_seconds)
 
 
 def reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

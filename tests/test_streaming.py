@@ -64,3 +64,15 @@ def test_stream_rejects_and_day_sketch(spark, odd):
     approx = {r.day: r.uv for r in streams.stream_daily_visitors(spark, odd).collect()}
     assert exact.keys() == approx.keys()
     assert all(abs(approx[d] - exact[d]) <= 0.03 * exact[d] for d in exact)
+
+
+def test_application_publishes_the_batch_metric_points(spark, odd):
+    import json
+
+    bodies = streams.streaming_log_metrics(spark, odd).collect()
+    streamed = sorted((p["timestamp"], p["metric"], round(p["value"], 6))
+                      for b in bodies for p in json.loads(b.body))
+    batch = sorted((r.timestamp, r.metric, round(r.value, 6))
+                   for r in reports.metric_push_report(spark, odd).collect())
+    assert streamed == batch
+    assert all(b.n_points == len(json.loads(b.body)) for b in bodies)

@@ -212,3 +212,87 @@ BY_QUERY = {
     "consumer_lag_history": CONSUMER_LAG_HISTORY_SQL,
     "resume_offsets": RESUME_OFFSETS_SQL,
 }
+
+HOURLY_REQUEST_SUMMARY_SQL = REQUESTS_CTE + """
+SELECT time_bucket(INTERVAL 1 HOUR, ts) AS time, count(*) AS pv,
+  count(*) FILTER (WHERE status >= 400) AS errs,
+  count(*) FILTER (WHERE status = 400) AS errs_400, count(*) FILTER (WHERE status = 404) AS errs_404,
+  count(*) FILTER (WHERE status = 405) AS errs_405, count(*) FILTER (WHERE status = 408) AS errs_408,
+  count(*) FILTER (WHERE status = 499) AS errs_499, count(*) FILTER (WHERE status = 502) AS errs_502,
+  count(*) FILTER (WHERE status = 503) AS errs_503, count(DISTINCT device_id) AS uv
+FROM req GROUP BY 1
+"""
+
+ARRIVAL_MINUTE_COUNTS_SQL = REQUESTS_CTE + """
+SELECT time_bucket(INTERVAL 1 MINUTE, arrival) AS time, count(*) AS pv,
+  count(*) FILTER (WHERE status >= 400) AS errors, count(DISTINCT device_id) AS uv,
+  count(*) FILTER (WHERE ts < time_bucket(INTERVAL 1 MINUTE, arrival)) AS late
+FROM req GROUP BY 1
+"""
+
+REQUESTS_BY_IP_SQL = REQUESTS_CTE + """
+SELECT time_bucket(INTERVAL 1 MINUTE, ts) AS time, ip, count(*) AS frequency FROM req GROUP BY 1, 2
+"""
+
+DAILY_ABNORMAL_IPS_SQL = REQUESTS_CTE + """
+SELECT CAST(ts AT TIME ZONE 'UTC' + INTERVAL 8 HOUR AS DATE) AS day, ip, count(*) AS frequency,
+       count(DISTINCT device_id) AS devices, count(DISTINCT time_bucket(INTERVAL 1 MINUTE, ts)) AS active_minutes
+FROM req GROUP BY 1, 2 HAVING count(*) > 50
+"""
+
+TIME_LABELS_SQL = REQUESTS_CTE + """
+SELECT DISTINCT time_bucket(INTERVAL 1 MINUTE, ts) AS time,
+  strftime(time_bucket(INTERVAL 1 MINUTE, ts) AT TIME ZONE 'UTC' + INTERVAL 8 HOUR, '%Y/%m/%d %H:%M') AS label,
+  epoch(time_bucket(INTERVAL 1 MINUTE, ts))::BIGINT AS epoch
+FROM req
+"""
+
+ABNORMAL_IP_COUNT_SQL = REQUESTS_CTE + """
+, per_ip AS (SELECT time_bucket(INTERVAL 1 MINUTE, ts) AS time, ip, count(*) AS c FROM req GROUP BY 1, 2),
+span AS (SELECT min(time) AS lo, max(time) AS hi FROM per_ip),
+grid AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS time FROM span)
+SELECT g.time, count(p.ip) FILTER (WHERE p.c > 50) AS n
+FROM grid g LEFT JOIN per_ip p ON p.time = g.time GROUP BY g.time
+"""
+
+EVENT_TIME_LATENESS_SQL = REQUESTS_CTE + """
+SELECT topic, "partition", "offset", time_bucket(INTERVAL 1 MINUTE, ts) AS minute,
+  (epoch_us(arrival) - epoch_us(ts)) / 1e6 AS lateness_s,
+  arrival >= time_bucket(INTERVAL 1 MINUTE, ts) + INTERVAL 11 MINUTE AS late
+FROM req
+"""
+
+# Archived files: each stored row is already text; copies of (file, line_no) count once.
+LOG_FILE_LINES_SQL = f"""
+SELECT DISTINCT ON (file, line_no) file, line_no, regexp_replace(value, '[\\r\\n]+$', '') AS line
+FROM access_lines WHERE trim(value, {_CTL}) <> ''
+"""
+
+LOG_FILE_BACKFILL_SQL = (
+    REQUESTS_CTE
+    .replace('''SELECT topic, "partition", "offset", any_value("timestamp") AS arrival, any_value(value) AS value
+  FROM log_messages GROUP BY topic, "partition", "offset"''',
+             f'''SELECT 'file' AS topic, 0 AS "partition", 0 AS "offset", NULL::TIMESTAMPTZ AS arrival, line AS value
+  FROM ({LOG_FILE_LINES_SQL})''')
+    .replace("coalesce(try(decode(value)), value::VARCHAR) AS line", "value AS line")
+) + """
+SELECT time_bucket(INTERVAL 1 MINUTE, ts) AS time, count(*) AS pv_minute,
+  count(*) FILTER (WHERE status >= 400) AS errs_minute,
+  count(*) FILTER (WHERE status = 400) AS errs_400, count(*) FILTER (WHERE status = 404) AS errs_404,
+  count(*) FILTER (WHERE status = 405) AS errs_405, count(*) FILTER (WHERE status = 408) AS errs_408,
+  count(*) FILTER (WHERE status = 499) AS errs_499, count(*) FILTER (WHERE status = 502) AS errs_502,
+  count(*) FILTER (WHERE status = 503) AS errs_503, count(DISTINCT device_id) AS uv_minute
+FROM req GROUP BY 1
+"""
+
+BY_QUERY.update({
+    "hourly_request_summary": HOURLY_REQUEST_SUMMARY_SQL,
+    "arrival_minute_counts": ARRIVAL_MINUTE_COUNTS_SQL,
+    "requests_by_ip": REQUESTS_BY_IP_SQL,
+    "daily_abnormal_ips": DAILY_ABNORMAL_IPS_SQL,
+    "time_labels": TIME_LABELS_SQL,
+    "abnormal_ip_count": ABNORMAL_IP_COUNT_SQL,
+    "event_time_lateness": EVENT_TIME_LATENESS_SQL,
+    "log_file_lines": LOG_FILE_LINES_SQL,
+    "log_file_backfill": LOG_FILE_BACKFILL_SQL,
+})

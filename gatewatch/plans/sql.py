@@ -296,3 +296,100 @@ BY_QUERY.update({
     "log_file_lines": LOG_FILE_LINES_SQL,
     "log_file_backfill": LOG_FILE_BACKFILL_SQL,
 })
+
+IP_TO_NUMBER_SQL = REQUESTS_CTE + """
+SELECT DISTINCT ip,
+  CASE WHEN regexp_full_match(ip, '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}')
+        AND list_bool_and(list_transform(string_split(ip, '.'), lambda x: x::INT <= 255))
+       THEN list_reduce(list_transform(string_split(ip, '.'), lambda x: x::BIGINT), lambda a, b: a * 256 + b)
+  END AS ip_num
+FROM req
+"""
+
+NUMBER_TO_IP_SQL = "WITH r AS (" + IP_RANGE_TABLE_SQL + """)
+SELECT DISTINCT "begin",
+  concat_ws('.', ("begin" >> 24) & 255, ("begin" >> 16) & 255, ("begin" >> 8) & 255, "begin" & 255) AS ip
+FROM r
+"""
+
+# Every stored row is classified; a record's class is that of any of its (identical) copies.
+REJECT_COUNTS_SQL = f"""
+WITH rows_ AS (
+  SELECT topic, "partition", "offset", "timestamp",
+         CASE WHEN value IS NULL THEN NULL ELSE coalesce(try(decode(value)), value::VARCHAR) END AS line
+  FROM log_messages
+), f AS (
+  SELECT *, string_split(line, '^^A') AS fl FROM rows_
+), c AS (
+  SELECT topic, "partition", "offset", "timestamp",
+    CASE WHEN line IS NULL THEN 'null_value'
+         WHEN NOT (contains(line, 'GET') OR contains(line, 'POST')) THEN 'filtered'
+         WHEN len(fl) < 13 THEN 'short'
+         WHEN NOT coalesce(regexp_full_match(trim(fl[5], {_CTL}), '[0-9]+')
+                           AND try_cast(trim(fl[5], {_CTL}) AS HUGEINT) <= 2147483647, false) THEN 'bad_status'
+         WHEN NOT regexp_full_match(trim(fl[2], {_CTL}),
+                '[0-9]{{2}}/[A-Za-z]{{3}}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}}')
+              OR try_strptime(trim(fl[2], {_CTL}), '%d/%b/%Y:%H:%M:%S %z') IS NULL THEN 'bad_time'
+    END AS label
+  FROM f
+), rec AS (
+  SELECT topic, "partition", "offset", min("timestamp") AS t, count(*) AS copies, max(label) AS label
+  FROM c GROUP BY 1, 2, 3
+), flat AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, t) AS time, 'duplicate' AS reason, copies - 1 AS k FROM rec WHERE copies > 1
+  UNION ALL
+  SELECT time_bucket(INTERVAL 1 HOUR, t), label, 1 FROM rec WHERE label IS NOT NULL
+)
+SELECT time, reason, sum(k)::BIGINT AS n FROM flat GROUP BY 1, 2
+"""
+
+_LOCATED_CTE = ", rng AS (" + IP_RANGE_TABLE_SQL + """)
+, ipn AS (
+  SELECT DISTINCT ip,
+    CASE WHEN regexp_full_match(ip, '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}')
+          AND list_bool_and(list_transform(string_split(ip, '.'), lambda x: x::INT <= 255))
+         THEN list_reduce(list_transform(string_split(ip, '.'), lambda x: x::BIGINT), lambda a, b: a * 256 + b)
+    END AS ip_num
+  FROM req
+), loc AS (
+  SELECT ipn.ip, coalesce(arg_min(rng.location, rng.priority), 'unknown') AS location,
+         arg_min(rng.is_foreign, rng.priority) AS is_foreign
+  FROM ipn LEFT JOIN rng ON ipn.ip_num BETWEEN rng."begin" AND rng."end" GROUP BY ipn.ip
+)
+"""
+
+PROVINCE_TRAFFIC_REPORT_SQL = REQUESTS_CTE + _LOCATED_CTE + """
+SELECT time_bucket(INTERVAL 1 MINUTE, ts) AS time, loc.location AS province, count(*) AS uv,
+       count(DISTINCT req.ip) AS distinct_ips
+FROM req JOIN loc USING (ip) GROUP BY 1, 2
+"""
+
+LOCATION_DAILY_SUMMARY_SQL = REQUESTS_CTE + _LOCATED_CTE + """
+SELECT CAST(ts AT TIME ZONE 'UTC' + INTERVAL 8 HOUR AS DATE) AS day, loc.location, count(*) AS requests,
+       count(*) FILTER (WHERE status >= 400) AS errors, count(DISTINCT req.ip) AS distinct_ips,
+       count(DISTINCT device_id) AS devices, bool_or(loc.is_foreign) AS "foreign"
+FROM req JOIN loc USING (ip) GROUP BY 1, 2
+"""
+
+RESTATE_LATE_WINDOWS_SQL = REQUESTS_CTE + """
+, m AS (
+  SELECT time_bucket(INTERVAL 1 MINUTE, ts) AS time, count(*) AS pv_minute,
+    count(*) FILTER (WHERE status >= 400) AS errs_minute,
+    count(*) FILTER (WHERE status = 400) AS errs_400, count(*) FILTER (WHERE status = 404) AS errs_404,
+    count(*) FILTER (WHERE status = 405) AS errs_405, count(*) FILTER (WHERE status = 408) AS errs_408,
+    count(*) FILTER (WHERE status = 499) AS errs_499, count(*) FILTER (WHERE status = 502) AS errs_502,
+    count(*) FILTER (WHERE status = 503) AS errs_503, count(DISTINCT device_id) AS uv_minute,
+    count(*) FILTER (WHERE arrival >= time_bucket(INTERVAL 1 MINUTE, ts) + INTERVAL 11 MINUTE) AS late
+  FROM req GROUP BY 1
+)
+SELECT * FROM m WHERE late > 0
+"""
+
+BY_QUERY.update({
+    "ip_to_number": IP_TO_NUMBER_SQL,
+    "number_to_ip": NUMBER_TO_IP_SQL,
+    "reject_counts": REJECT_COUNTS_SQL,
+    "province_traffic_report": PROVINCE_TRAFFIC_REPORT_SQL,
+    "location_daily_summary": LOCATION_DAILY_SUMMARY_SQL,
+    "restate_late_windows": RESTATE_LATE_WINDOWS_SQL,
+})

@@ -61,7 +61,7 @@ def hourly_visitors(sketches: DataFrame) -> DataFrame:
     days are unioned in order over the whole span (a window over one row per day), and an hour's
     to-date sketch is the union of the previous days' prefix and its own day's prefix.
     """
-    hours = sketches.withColumn("day", F.to_date(bucket_start(F.col("time"), 86400)))
+    hours = sketches.withColumn("day", local_day(F.col("time"), 0))
     in_day = Window.partitionBy("day").orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hours = hours.withColumn("day_prefix", F.hll_union_agg("sketch", True).over(in_day))
     days = hours.groupBy("day").agg(F.hll_union_agg("sketch", True).alias("day_sketch"))
@@ -72,3 +72,33 @@ def hourly_visitors(sketches: DataFrame) -> DataFrame:
         F.hll_union("prior", "day_prefix", True))
     return joined.select("time", F.hll_sketch_estimate("sketch").alias("uv"),
                          F.hll_sketch_estimate(to_date).alias("uv_to_date"))
+
+
+def merge_sketches(new: DataFrame, path: str) -> None:
+    """Merge (time, sketch) rows into the stored sketch table at ``path``.
+
+    Windows already stored get the union of the stored and the new sketch (sketches are
+    mergeable, so late requests only add to an hour); new windows are added. Only the stored
+    days the batch touches are rewritten.
+    """
+    from gatewatch.sinks import tables
+
+    spark = new.sparkSession
+    if tables._exists(spark, path):
+        stored = tables.read_table(spark, path).join(new.select("time"), "time", "left_semi")
+        both = new.withColumnRenamed("sketch", "_new").join(
+            stored.withColumnRenamed("sketch", "_old"), "time", "full")
+        merged = both.select("time", F.when(F.col("_old").isNull(), F.col("_new"))
+                             .when(F.col("_new").isNull(), F.col("_old"))
+                             .otherwise(F.hll_union("_old", "_new", True)).alias("sketch"))
+    else:
+        merged = new
+    tables.replace_windows(merged, path)
+
+
+def distinct_between(spark, path: str, start, end) -> DataFrame:
+    """Estimated distinct devices over stored windows in [start, end), without rereading requests."""
+    from gatewatch.sinks import tables
+
+    rows = tables.read_table(spark, path).filter((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end)))
+    return rows.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("uv"))

@@ -25,3 +25,24 @@ def test_daily_estimate_restarts_at_local_midnight(spark):
     df = spark.createDataFrame(rows, "ts timestamp, device_id string")
     got = [r.uv for r in visitors.daily_visitors(df).orderBy("time").collect()]
     assert got == [2, 1, 2]
+
+
+def test_stored_hourly_sketches_merge_and_combine(spark, odd):
+    from gatewatch import settings
+    from gatewatch.plans import inputs
+
+    req = inputs.requests(spark, odd, ("ts", "device_id", "arrival"))
+    cut = req.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_micros(arrival))")).first()[0]
+    early = F.unix_micros("arrival") <= F.lit(cut)
+    path = settings.run_dir(spark, "hour_sketches")
+    visitors.merge_sketches(visitors.hourly_sketches(req.filter(early)), path)
+    visitors.merge_sketches(visitors.hourly_sketches(req.filter(~early)), path)
+    stored = {r.time: r.uv for r in spark.read.parquet(path).select(
+        "time", F.hll_sketch_estimate("sketch").alias("uv")).collect()}
+    direct = {r.time: r.uv for r in visitors.hourly_visitors(visitors.hourly_sketches(req)).collect()}
+    assert stored == direct
+    lo = dt.datetime(2025, 3, 13, 16, 0, tzinfo=dt.timezone.utc)
+    hi = dt.datetime(2025, 3, 14, 16, 0, tzinfo=dt.timezone.utc)
+    est = visitors.distinct_between(spark, path, lo, hi).first().uv
+    exact = req.filter((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi))).select("device_id").distinct().count()
+    assert abs(est - exact) <= 0.03 * exact

@@ -30,13 +30,46 @@ def _buckets(lo, hi, bits: int = BUCKET_BITS):
     return F.explode(F.sequence(F.shiftright(lo, bits), F.shiftright(hi, bits)))
 
 
+def prefix_blocks(begin, end):
+    """Array of (level, prefix) structs: the aligned power-of-two blocks that exactly tile
+    [begin, end], at most two per level (62 in all).
+
+    At level k the aligned blocks inside the range are x in [lo, hi]; those whose parent block
+    (level k + 1) is also inside are covered there, so only the edge blocks remain.
+    """
+    def inner(k):
+        size = F.call_function("shiftleft", F.lit(1).cast("long"), k)
+        lo = F.floor((begin + size - 1) / size).cast("long")
+        hi = (F.floor((end + 1) / size) - 1).cast("long")
+        psize = F.call_function("shiftleft", F.lit(1).cast("long"), k + 1)
+        plo = F.floor((begin + psize - 1) / psize).cast("long")
+        phi = (F.floor((end + 1) / psize) - 1).cast("long")
+        covered_lo, covered_hi = plo * 2, phi * 2 + 1
+        left = F.when((lo <= hi) & ((plo > phi) | (lo < covered_lo)), lo)
+        right = F.when((lo <= hi) & (hi != lo) & ((plo > phi) | (hi > covered_hi)), hi)
+        return F.array(F.struct(k.alias("level"), left.alias("prefix")),
+                       F.struct(k.alias("level"), right.alias("prefix")))
+
+    per_level = F.transform(F.sequence(F.lit(0), F.lit(32)), inner)
+    return F.filter(F.flatten(per_level), lambda b: b["prefix"].isNotNull())
+
+
+def _probes(point):
+    """Array of (level, prefix) for the 33 aligned blocks holding ``point``."""
+    return F.transform(F.sequence(F.lit(0), F.lit(32)),
+                       lambda k: F.struct(k.alias("level"),
+                                          F.call_function("shiftright", point, k).alias("prefix")))
+
+
 def resolve_segments(ranges: DataFrame) -> DataFrame:
     """Disjoint [seg_begin, seg_end] segments with the winning (least priority) range of each.
 
     Boundary points are every begin, every end + 1 and every block start; consecutive points
     delimit segments, found with ``lead`` per block. A segment lies wholly inside or outside each
-    range, so its winner is the least-priority range holding its first address. That lookup runs
-    on the small range table (bucketed equi-join), never on request data.
+    range, so its winner is the least-priority range holding its first address. That lookup is an
+    equi-join on (level, prefix): each range is tiled by at most 62 aligned blocks and each segment
+    start probes its 33 enclosing blocks, so both sides grow linearly with the range file however
+    wide or nested the ranges are.
     """
     spark = ranges.sparkSession
     block_starts = spark.range(0, (IPV4_END >> BLOCK_BITS) + 1).select(
@@ -51,10 +84,12 @@ def resolve_segments(ranges: DataFrame) -> DataFrame:
     segs = points.select(F.col("p").alias("seg_begin"),
                          (F.coalesce(nxt, next_block) - 1).alias("seg_end")).filter(
         F.col("seg_begin") < IPV4_END)
-    segs = segs.withColumn("bucket", F.shiftright("seg_begin", BUCKET_BITS))
-    exploded = ranges.select("*", _buckets(F.col("begin"), F.col("end")).alias("bucket"))
-    hits = segs.join(exploded, "bucket").filter(
-        (F.col("begin") <= F.col("seg_begin")) & (F.col("seg_begin") <= F.col("end")))
+    probes = segs.select("seg_begin", "seg_end", F.explode(_probes(F.col("seg_begin"))).alias("b")).select(
+        "seg_begin", "seg_end", "b.level", "b.prefix")
+    tiles = ranges.select("priority", "location", "is_foreign",
+                          F.explode(prefix_blocks(F.col("begin"), F.col("end"))).alias("b")).select(
+        "priority", "location", "is_foreign", "b.level", "b.prefix")
+    hits = probes.join(tiles, ["level", "prefix"])
     best = hits.groupBy("seg_begin", "seg_end").agg(
         F.min_by(F.struct("priority", "location", "is_foreign"), F.col("priority")).alias("w"))
     return best.select("seg_begin", "seg_end", "w.priority", "w.location", "w.is_foreign")

@@ -75,3 +75,18 @@ def test_segments_are_disjoint(spark):
     for a, b in zip(segs, segs[1:]):
         assert a.seg_end < b.seg_begin
     assert all(s.seg_begin <= s.seg_end for s in segs)
+
+
+def test_prefix_blocks_tile_each_range_exactly(spark):
+    rnd = random.Random(11)
+    pairs = [(0, 4294967295), (0, 0), (5, 5), (1, 2), (167772160, 167772671), (3, 4294967294)]
+    for _ in range(200):
+        b = rnd.randrange(0, 1 << 32)
+        pairs.append((b, min((1 << 32) - 1, b + rnd.randrange(0, 1 << rnd.randrange(1, 33)))))
+    df = spark.createDataFrame(pairs, "b long, e long")
+    rows = df.select("b", "e", geo.prefix_blocks(df["b"], df["e"]).alias("blocks")).collect()
+    for r in rows:
+        spans = sorted((blk.prefix << blk.level, ((blk.prefix + 1) << blk.level) - 1) for blk in r.blocks)
+        assert len(spans) <= 62
+        assert spans[0][0] == r.b and spans[-1][1] == r.e
+        assert all(a[1] + 1 == c[0] for a, c in zip(spans, spans[1:]))

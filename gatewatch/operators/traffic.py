@@ -51,9 +51,36 @@ def request_summary(requests: DataFrame, seconds: int = 60, codes=settings.ERROR
     return summarize_partials(device_partials(windowed, ["time"], codes, floor), ["time"], codes, names)
 
 
+def error_requests(requests: DataFrame, floor: int = settings.ERROR_FLOOR) -> DataFrame:
+    """Requests whose status is at or above the error floor."""
+    return requests.filter(F.col("status") >= floor)
+
+
+def page_views(requests: DataFrame, seconds: int = 60) -> DataFrame:
+    """Requests per window."""
+    return with_window(requests, seconds).groupBy("time").agg(F.count(F.lit(1)).alias("pv"))
+
+
+def error_count(requests: DataFrame, seconds: int = 60, floor: int = settings.ERROR_FLOOR) -> DataFrame:
+    """Error requests per window, zero for windows with requests but no errors."""
+    return with_window(requests, seconds).groupBy("time").agg(F.count_if(F.col("status") >= floor).alias("errors"))
+
+
+def error_columns(requests: DataFrame, codes=settings.ERROR_CODES, seconds: int = 60) -> DataFrame:
+    """One count column per listed status code (``errs_<code>``), zero when absent."""
+    return with_window(requests, seconds).groupBy("time").agg(
+        *[F.count_if(F.col("status") == c).alias(_code_name(c, "errs_")) for c in codes])
+
+
+def unique_visitors(requests: DataFrame, seconds: int = 60) -> DataFrame:
+    """Exact distinct devices per window, counted from (window, device) partials."""
+    per_device = with_window(requests, seconds).select("time", "device_id").distinct()
+    return per_device.groupBy("time").agg(F.count(F.lit(1)).alias("uv"))
+
+
 def errors_by_status(requests: DataFrame, seconds: int = 60, floor: int = settings.ERROR_FLOOR) -> DataFrame:
     """Error requests per window and status, for every code at or above the floor."""
-    errors = requests.filter(F.col("status") >= floor)
+    errors = error_requests(requests, floor)
     return with_window(errors, seconds).groupBy("time", "status").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -141,7 +168,7 @@ def hour_summary(requests: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "request_summary", "errors_by_status", "requests_by_ip", "abnormal_ips", "abnormal_ip_counts",
+    "error_requests", "page_views", "error_count", "error_columns", "unique_visitors", "request_summary", "errors_by_status", "requests_by_ip", "abnormal_ips", "abnormal_ip_counts",
     "minute_grid", "fill_windows", "arrival_counts", "daily_abnormal_ips", "hour_summary",
     "minute_start", "hour_start",
 ]

@@ -179,3 +179,20 @@ def minute_sketch_state(req: DataFrame, lg_k: int = settings.SKETCH_LG_K) -> Dat
     """One distinct-device sketch per minute, for running daily estimates."""
     out = req.groupBy(_minute(req).alias("w")).agg(F.hll_sketch_agg("device_id", lg_k).alias("sketch"))
     return out.select(F.col("w.start").alias("time"), "sketch")
+
+
+def line_stream_union(records: DataFrame, file_lines: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """One stream of (source, origin, line) from a Kafka record stream and an archive line
+    stream (``sources.files.read_log_folder(..., streaming=True)``). Redelivered Kafka copies
+    count once (within the watermark on arrival); a line present in both sources appears twice."""
+    from gatewatch.sources.files import log_file_lines
+
+    deduped = records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID)
+    kafka_lines = decode_payload(deduped.filter(F.col("value").isNotNull())).select(
+        F.lit("kafka").alias("source"),
+        F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("origin"),
+        "line")
+    files = log_file_lines(file_lines).select(
+        F.lit("file").alias("source"), F.concat_ws(":", "file", F.col("line_no").cast("string")).alias("origin"),
+        "line")
+    return kafka_lines.unionByName(files)

@@ -53,3 +53,18 @@ def test_restated_minutes_match_full_report(spark, odd):
     cols = [c for c in full.columns]
     assert restated.select(*cols).subtract(full).count() == 0
     assert restated.filter("late <= 0").count() == 0
+
+
+def test_single_report_operators_agree_with_the_summary(spark, odd):
+    from gatewatch.operators import traffic
+    from gatewatch.plans import inputs
+
+    req = inputs.requests(spark, odd, ("ts", "status", "device_id"))
+    summary = traffic.request_summary(req)
+    parts = (traffic.page_views(req).join(traffic.error_count(req), "time")
+             .join(traffic.error_columns(req), "time").join(traffic.unique_visitors(req), "time"))
+    renamed = parts.select("time", F.col("pv").alias("pv_minute"), F.col("errors").alias("errs_minute"),
+                           *[c for c in parts.columns if c.startswith("errs_")], F.col("uv").alias("uv_minute"))
+    assert renamed.select(*summary.columns).subtract(summary).count() == 0
+    assert renamed.count() == summary.count()
+    assert traffic.error_requests(req).filter("status < 400").count() == 0

@@ -76,3 +76,23 @@ def test_application_publishes_the_batch_metric_points(spark, odd):
                    for r in reports.metric_push_report(spark, odd).collect())
     assert streamed == batch
     assert all(b.n_points == len(json.loads(b.body)) for b in bodies)
+
+
+def test_stream_union_of_topic_and_archive(spark, odd, tmp_path):
+    folder = tmp_path / "archive"
+    folder.mkdir()
+    # A made-up archive file of two log lines.
+    (folder / "a.log").write_text("10.0.0.1 ^^A x\n10.0.0.2 ^^A y\n")
+    from gatewatch.sources.files import read_log_folder
+
+    records = jobs.stored_topic_stream(spark, os.path.join(odd, "log_messages.parquet"))
+    union = jobs.line_stream_union(records, read_log_folder(spark, str(folder), streaming=True))
+    root = settings.run_dir(spark, "union")
+    q = (union.writeStream.format("parquet").option("path", os.path.join(root, "out"))
+         .option("checkpointLocation", os.path.join(root, "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    out = spark.read.parquet(os.path.join(root, "out"))
+    kafka_rows = (spark.read.parquet(os.path.join(odd, "log_messages.parquet")).filter("value IS NOT NULL")
+                  .select("topic", "partition", "offset").distinct().count())
+    assert out.filter("source = 'kafka'").count() == kafka_rows
+    assert out.filter("source = 'file'").count() == 2

@@ -84,7 +84,7 @@ def merge_sketches(new: DataFrame, path: str) -> None:
     from gatewatch.sinks import tables
 
     spark = new.sparkSession
-    if tables._exists(spark, path):
+    if tables.exists(spark, path):
         stored = tables.read_table(spark, path).join(new.select("time"), "time", "left_semi")
         both = new.withColumnRenamed("sketch", "_new").join(
             stored.withColumnRenamed("sketch", "_old"), "time", "full")

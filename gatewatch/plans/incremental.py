@@ -26,7 +26,7 @@ PARTITION = ["topic", "partition"]
 def unprocessed(records: DataFrame, ledger_path: str) -> DataFrame:
     """Records after each partition's last processed offset (all records of new partitions)."""
     spark = records.sparkSession
-    if not tables._exists(spark, ledger_path):
+    if not tables.exists(spark, ledger_path):
         return records
     done = spark.read.parquet(ledger_path).groupBy(*PARTITION).agg(F.max("offset").alias("_done"))
     joined = records.join(done, PARTITION, "left")
@@ -51,7 +51,7 @@ def run_minute_report(records: DataFrame, store: str) -> dict[str, int]:
 
 def _append_keyed(df: DataFrame, path: str, keys: list[str]) -> int:
     spark = df.sparkSession
-    if tables._exists(spark, path):
+    if tables.exists(spark, path):
         df = df.join(spark.read.parquet(path).select(*keys), keys, "left_anti")
     df = df.persist()
     try:

@@ -19,7 +19,8 @@ from gatewatch import settings
 from gatewatch.functions.timeutil import local_day
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -40,7 +41,7 @@ def append_new_rows(df: DataFrame, path: str, keys: list[str], time_col: str = "
     spark = df.sparkSession
     batch = _with_day(df, time_col, offset_seconds).persist()
     try:
-        if _exists(spark, path):
+        if exists(spark, path):
             stored = spark.read.parquet(path)
             days = batch.select("day").distinct()
             stored_keys = stored.join(days, "day", "left_semi").select(*keys, "day")
@@ -64,7 +65,7 @@ def replace_windows(df: DataFrame, path: str, time_col: str = "time",
     """
     spark = df.sparkSession
     batch = _with_day(df, time_col, offset_seconds)
-    if _exists(spark, path):
+    if exists(spark, path):
         stored = spark.read.parquet(path)
         days = batch.select("day").distinct()
         kept = stored.join(days, "day", "left_semi").join(batch.select(time_col), time_col, "left_anti")

@@ -64,7 +64,7 @@ def reject_stream(records: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     return rejects.select(*RECORD_ID, "line", "reason")
 
 
-def _minute(df: DataFrame, seconds: int = 60, start: str | None = None):
+def _window(seconds: int = 60, start: str | None = None):
     """Tumbling event-time window of ``seconds`` on ``ts`` (epoch-aligned unless ``start``)."""
     if start:
         return F.window("ts", f"{seconds} seconds", f"{seconds} seconds", start)
@@ -73,7 +73,7 @@ def _minute(df: DataFrame, seconds: int = 60, start: str | None = None):
 
 def summary_state(req: DataFrame) -> DataFrame:
     """Running counts per (minute, device)."""
-    partial = req.groupBy(_minute(req).alias("w"), "device_id").agg(
+    partial = req.groupBy(_window().alias("w"), "device_id").agg(
         F.count(F.lit(1)).alias("pv"),
         F.count_if(F.col("status") >= settings.ERROR_FLOOR).alias("errs"),
         *[F.count_if(F.col("status") == c).alias(f"errs_{c}") for c in settings.ERROR_CODES])
@@ -82,7 +82,7 @@ def summary_state(req: DataFrame) -> DataFrame:
 
 def errors_state(req: DataFrame) -> DataFrame:
     errors = req.filter(F.col("status") >= settings.ERROR_FLOOR)
-    out = errors.groupBy(_minute(errors).alias("w"), "status").agg(F.count(F.lit(1)).alias("n"))
+    out = errors.groupBy(_window().alias("w"), "status").agg(F.count(F.lit(1)).alias("n"))
     return out.select(F.col("w.start").alias("time"), "status", "n")
 
 
@@ -94,14 +94,14 @@ def ip_state(req: DataFrame, lookup: DataFrame | None = None, broadcast: bool =
 
         req = geo.locate(req.withColumn("ip_num", ip_to_number(F.col("ip"))), lookup, broadcast=broadcast)
         keys.append("location")
-    out = req.groupBy(_minute(req).alias("w"), *keys).agg(F.count(F.lit(1)).alias("frequency"))
+    out = req.groupBy(_window().alias("w"), *keys).agg(F.count(F.lit(1)).alias("frequency"))
     return out.select(F.col("w.start").alias("time"), *keys, "frequency")
 
 
 def latency_state(req: DataFrame) -> DataFrame:
     """Latency histogram per minute: rows per (minute, latency)."""
     with_lat = req.filter(F.col("latency").isNotNull())
-    out = with_lat.groupBy(_minute(with_lat).alias("w"), "latency").agg(F.count(F.lit(1)).alias("cnt"))
+    out = with_lat.groupBy(_window().alias("w"), "latency").agg(F.count(F.lit(1)).alias("cnt"))
     return out.select(F.col("w.start").alias("time"), "latency", "cnt")
 
 
@@ -109,7 +109,7 @@ def day_sketch_state(req: DataFrame, offset_seconds: int = settings.ZONE_OFFSET_
                      lg_k: int = settings.SKETCH_LG_K) -> DataFrame:
     """One distinct-device sketch per local day (day windows aligned to local midnight)."""
     start = f"{(-offset_seconds) % 86400} seconds"
-    out = req.groupBy(_minute(req, 86400, start).alias("w")).agg(
+    out = req.groupBy(_window(86400, start).alias("w")).agg(
         F.hll_sketch_agg("device_id", lg_k).alias("sketch"))
     return out.select(local_day(F.col("w.start"), offset_seconds).alias("day_key"),
                       F.col("w.start").alias("day_start"), "sketch")
@@ -177,7 +177,7 @@ def final_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def minute_sketch_state(req: DataFrame, lg_k: int = settings.SKETCH_LG_K) -> DataFrame:
     """One distinct-device sketch per minute, for running daily estimates."""
-    out = req.groupBy(_minute(req).alias("w")).agg(F.hll_sketch_agg("device_id", lg_k).alias("sketch"))
+    out = req.groupBy(_window().alias("w")).agg(F.hll_sketch_agg("device_id", lg_k).alias("sketch"))
     return out.select(F.col("w.start").alias("time"), "sketch")
 
 

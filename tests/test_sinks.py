@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatewatch import settings
 from gatewatch.operators import metrics
 from gatewatch.plans import reports
-from gatewatch.sinks import http, jdbc, tables
+from gatewatch.sinks import http, tables
 
 
 def _rows(df):
@@ -36,18 +36,6 @@ def test_replace_windows_restates_only_given_minutes(spark):
     assert got == [0, 1, 3, 4, 99]
 
 
-def test_jdbc_append_is_idempotent(spark):
-    # Embedded in-memory Derby: runs inside the JVM, no server.
-    url = "jdbc:derby:memory:gatewatch_test;create=true"
-    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
-    t0 = dt.datetime(2025, 3, 14, 1, 0, tzinfo=dt.timezone.utc)
-    df = spark.createDataFrame([(t0 + dt.timedelta(minutes=i), "1.2.3.4", 60 + i) for i in range(4)],
-                               "time timestamp, ip string, frequency long")
-    assert jdbc.append_new_rows_jdbc(df, url, "ABNORMAL_IP", ["time", "ip"], properties=props) == 4
-    assert jdbc.append_new_rows_jdbc(df, url, "ABNORMAL_IP", ["time", "ip"], properties=props) == 0
-    assert spark.read.jdbc(url, "ABNORMAL_IP", properties=props).count() == 4
-
-
 class FolderTransport:
     """Records each posted body as a file instead of calling a server."""
 

@@ -12,13 +12,14 @@ from gatewatch.sources.ranges import ip_range_table
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All rows of the stored Kafka topic, copies and null payloads included."""
-    return tables.spread(kafka.normalize_records(tables.load(spark, tables_dir, "log_messages")))
+    return kafka.normalize_records(tables.load(spark, tables_dir, "log_messages"))
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded lines of records with a payload, copies included, with their arrival time."""
-    recs = records(spark, tables_dir).filter("value IS NOT NULL")
-    return decode_payload(recs, keep=("topic", "partition", "offset", "timestamp"))
+    recs = records(spark, tables_dir).filter("value IS NOT NULL").select(
+        "topic", "partition", "offset", "timestamp", "value")
+    return decode_payload(tables.spread(recs), keep=("topic", "partition", "offset", "timestamp"))
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,5 +20,9 @@ def test_core_reports_stay_in_the_jvm(spark, odd, job):
 
 
 def test_scan_reads_only_needed_columns(spark, odd):
-    plan = _plan(reports.minute_request_report(spark, odd))
-    assert "key:binary" not in plan and "timestamp_type" not in plan
+    from gatewatch.plans import ingest
+
+    for df in (reports.reject_counts(spark, odd), ingest.ingest_progress(spark, odd)):
+        plan = _plan(df)
+        assert "ReadSchema" in plan and "key:binary" not in plan and "timestamp_type" not in plan
+    assert "value:binary" not in _plan(ingest.ingest_progress(spark, odd))

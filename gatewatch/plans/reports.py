@@ -194,3 +194,10 @@ def reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from gatewatch.operators.quality import reject_counts as counts
 
     return counts(inputs.records(spark, tables_dir))
+
+
+def ip_bursts(spark: SparkSession, tables_dir: str, threshold: int = settings.ABNORMAL_THRESHOLD,
+              gap_seconds: int = 60) -> DataFrame:
+    """Bursts of more than ``threshold`` requests from one address with gaps of at most
+    ``gap_seconds``: separates crawlers' short bursts from steady gateways."""
+    return traffic.ip_bursts(inputs.requests(spark, tables_dir, ("ts", "ip", "device_id")), threshold, gap_seconds)

@@ -393,3 +393,20 @@ BY_QUERY.update({
     "location_daily_summary": LOCATION_DAILY_SUMMARY_SQL,
     "restate_late_windows": RESTATE_LATE_WINDOWS_SQL,
 })
+
+# Bursts by direct sessionization of each address's requests (no per-minute shortcut).
+IP_BURSTS_SQL = REQUESTS_CTE + """
+, o AS (
+  SELECT ip, ts, device_id,
+    CASE WHEN lag(ts) OVER (PARTITION BY ip ORDER BY ts) IS NULL
+           OR epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY ip ORDER BY ts)) > 60000000 THEN 1 ELSE 0 END AS new
+  FROM req
+), b AS (
+  SELECT *, sum(new) OVER (PARTITION BY ip ORDER BY ts ROWS UNBOUNDED PRECEDING) AS burst FROM o
+)
+SELECT ip, min(ts) AS start, max(ts) AS "end", count(*) AS requests, count(DISTINCT device_id) AS devices,
+       (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS duration_s
+FROM b GROUP BY ip, burst HAVING count(*) > 50
+"""
+
+BY_QUERY["ip_bursts"] = IP_BURSTS_SQL

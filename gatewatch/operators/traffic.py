@@ -144,22 +144,18 @@ def arrival_counts(requests: DataFrame, seconds: int = 60) -> DataFrame:
 def daily_abnormal_ips(requests: DataFrame, threshold: int, offset_seconds: int) -> DataFrame:
     """Addresses above the threshold over a whole local day, with their devices and active minutes.
 
-    The day count is a partially aggregated count, safe for a hot address. Distinct devices and
-    minutes are counted from (day, ip, device) and (day, ip, minute) partials, whose shuffles are
-    keyed by the device or minute as well, so a hot address spreads over many tasks.
+    One aggregate reads the requests once. Its two distinct counts are planned as an expanded
+    aggregation whose first shuffle is keyed by the device or the minute as well, so a hot
+    address spreads over many tasks before the per-address roll-up.
     """
     from gatewatch.functions.timeutil import local_day
 
-    day = requests.select(local_day(F.col("ts"), offset_seconds).alias("day"), "ip", "device_id",
-                          minute_start(F.col("ts")).alias("minute"))
-    counts = day.groupBy("day", "ip").agg(F.count(F.lit(1)).alias("frequency")).filter(
-        F.col("frequency") > threshold)
-    devices = day.select("day", "ip", "device_id").distinct().groupBy("day", "ip").agg(
-        F.count(F.lit(1)).alias("devices"))
-    minutes = day.select("day", "ip", "minute").distinct().groupBy("day", "ip").agg(
-        F.count(F.lit(1)).alias("active_minutes"))
-    return counts.join(devices, ["day", "ip"]).join(minutes, ["day", "ip"]).select(
-        "day", "ip", "frequency", "devices", "active_minutes")
+    day = local_day(F.col("ts"), offset_seconds).alias("day")
+    out = requests.groupBy(day, "ip").agg(
+        F.count(F.lit(1)).alias("frequency"),
+        F.count_distinct("device_id").alias("devices"),
+        F.count_distinct(minute_start(F.col("ts"))).alias("active_minutes"))
+    return out.filter(F.col("frequency") > threshold)
 
 
 def hour_summary(requests: DataFrame) -> DataFrame:

@@ -47,8 +47,8 @@ def abnormal_ip_count(spark: SparkSession, tables_dir: str,
                       threshold: int = settings.ABNORMAL_THRESHOLD) -> DataFrame:
     """Abnormal addresses per minute over the whole covered span, silent minutes as 0."""
     req = inputs.requests(spark, tables_dir, ("ts", "ip"))
-    counts = traffic.abnormal_ip_counts(traffic.requests_by_ip(req), threshold)
-    return traffic.fill_windows(traffic.minute_grid(req), counts, ["n"])
+    counts = settings.materialize(traffic.abnormal_ip_counts(traffic.requests_by_ip(req), threshold))
+    return traffic.fill_windows(traffic.minute_grid(counts, ts="time"), counts, ["n"])
 
 
 def errors_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,13 +118,19 @@ def metric_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dense_request_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute summary over every minute of the span, zeros for silent minutes and the day's
-    visitor estimate carried forward."""
+    visitor estimate carried forward.
+
+    One aggregate over the (minute, device) partials yields the counts and the minute sketches;
+    those per-minute rows (one per minute, however many requests) are written to the shared
+    folder once, and the grid's bounds and the fill both read them, so the requests are read once.
+    """
     req = inputs.requests(spark, tables_dir, ("ts", "status", "device_id"))
-    grid = traffic.minute_grid(req)
-    summary = traffic.request_summary(req).select("time", "pv_minute", "errs_minute", "uv_minute")
-    sketches = visitors.window_sketches(req, 60).select("time", "sketch")
-    dense = traffic.fill_windows(grid, summary.join(sketches, "time", "left"),
-                                 ["pv_minute", "errs_minute", "uv_minute"])
+    partials = traffic.device_partials(traffic.with_window(req, 60), ["time"], codes=())
+    per_minute = settings.materialize(partials.groupBy("time").agg(
+        F.sum("pv").alias("pv_minute"), F.sum("errs").alias("errs_minute"), F.count(F.lit(1)).alias("uv_minute"),
+        F.hll_sketch_agg("device_id", settings.SKETCH_LG_K).alias("sketch")))
+    grid = traffic.minute_grid(per_minute, ts="time")
+    dense = traffic.fill_windows(grid, per_minute, ["pv_minute", "errs_minute", "uv_minute"])
     dense = dense.withColumn("day", local_day(F.col("time"), settings.ZONE_OFFSET_SECONDS))
     from pyspark.sql import Window
 

@@ -68,3 +68,10 @@ def test_single_report_operators_agree_with_the_summary(spark, odd):
     assert renamed.select(*summary.columns).subtract(summary).count() == 0
     assert renamed.count() == summary.count()
     assert traffic.error_requests(req).filter("status < 400").count() == 0
+
+
+def test_dense_visitor_estimate_equals_daily_report_on_busy_minutes(spark, odd):
+    dense = reports.dense_request_summary(spark, odd).filter("pv_minute > 0").select("time", "uv_day")
+    daily = reports.daily_visitor_report(spark, odd)
+    joined = dense.join(daily, "time", "full")
+    assert joined.filter(~F.col("uv_day").eqNullSafe(F.col("uv"))).count() == 0

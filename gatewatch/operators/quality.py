@@ -27,9 +27,9 @@ def reject_counts(records: DataFrame) -> DataFrame:
     per_row = classified.select(*RECORD_ID, "timestamp", label.alias("label"))
     per_record = per_row.groupBy(*RECORD_ID).agg(
         F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("timestamp"), F.max("label").alias("label"))
-    hour = hour_start(F.col("timestamp")).alias("time")
-    dups = per_record.filter(F.col("copies") > 1).select(hour, F.lit("duplicate").alias("reason"),
-                                                         (F.col("copies") - 1).alias("k"))
-    labelled = per_record.filter(F.col("label").isNotNull()).select(hour, F.col("label").alias("reason"),
-                                                                    F.lit(1).cast("long").alias("k"))
-    return dups.unionByName(labelled).groupBy("time", "reason").agg(F.sum("k").cast("long").alias("n"))
+    # one row per record, exploded into its duplicate count and its class (either may be absent)
+    counts = F.array(F.struct(F.lit("duplicate").alias("reason"), (F.col("copies") - 1).alias("k")),
+                     F.struct(F.col("label").alias("reason"), F.lit(1).cast("long").alias("k")))
+    flat = per_record.select(hour_start(F.col("timestamp")).alias("time"), F.explode(counts).alias("c")).select(
+        "time", "c.reason", "c.k").filter(F.col("reason").isNotNull() & (F.col("k") > 0))
+    return flat.groupBy("time", "reason").agg(F.sum("k").cast("long").alias("n"))

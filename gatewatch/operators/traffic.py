@@ -174,19 +174,22 @@ def ip_bursts(requests: DataFrame, threshold: int = settings.ABNORMAL_THRESHOLD,
     """Bursts of each client address: maximal runs of its requests in which consecutive requests
     are at most ``gap_seconds`` apart; bursts with more than ``threshold`` requests are kept.
 
-    Requests are first reduced per (ip, minute) to first and last time, count and devices. With a
-    gap of at least a minute no burst boundary falls inside a minute, so the boundaries are found
-    on those rows alone: the ordered window per address holds one row per active minute, even for
-    an address sending a third of all traffic. Distinct devices per burst come from
-    (ip, minute, device) partials joined to the burst numbers.
+    Requests are first reduced per (ip, minute, device) to first and last time and count, and that
+    table is written to the shared folder once. With a gap of at least a minute no burst boundary
+    falls inside a minute, so boundaries are found on per-(ip, minute) rows alone: the ordered
+    window per address holds one row per active minute, even for an address sending a third of
+    all traffic. Distinct devices per burst come from the same table joined to the burst numbers.
     """
     if gap_seconds < 60:
         raise ValueError("gap_seconds must be at least 60")
     from pyspark.sql import Window
 
-    minute = minute_start(F.col("ts"))
-    per_minute = requests.groupBy("ip", minute.alias("minute")).agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n"))
+    from gatewatch import settings as config
+
+    base = config.materialize(requests.groupBy("ip", minute_start(F.col("ts")).alias("minute"), "device_id").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n")))
+    per_minute = base.groupBy("ip", "minute").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("n").alias("n"))
     ordered = Window.partitionBy("ip").orderBy("minute")
     gap = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(ordered))
     starts = per_minute.withColumn("new", F.coalesce(gap > gap_seconds * 1_000_000, F.lit(True)).cast("int"))
@@ -195,7 +198,7 @@ def ip_bursts(requests: DataFrame, threshold: int = settings.ABNORMAL_THRESHOLD,
     bursts = numbered.groupBy("ip", "burst").agg(
         F.min("first_ts").alias("start"), F.max("last_ts").alias("end"), F.sum("n").alias("requests")).filter(
         F.col("requests") > threshold)
-    devices = (requests.select("ip", minute.alias("minute"), "device_id").distinct()
+    devices = (base.select("ip", "minute", "device_id")
                .join(numbered.select("ip", "minute", "burst"), ["ip", "minute"])
                .join(bursts.select("ip", "burst"), ["ip", "burst"], "left_semi")
                .select("ip", "burst", "device_id").distinct()

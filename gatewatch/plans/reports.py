@@ -178,7 +178,8 @@ def daily_abnormal_ips(spark: SparkSession, tables_dir: str,
 
 def hourly_visitors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate devices per hour and from the start up to each hour's end, from hour sketches."""
-    return visitors.hourly_visitors(visitors.hourly_sketches(inputs.requests(spark, tables_dir, ("ts", "device_id"))))
+    sketches = visitors.hourly_sketches(inputs.requests(spark, tables_dir, ("ts", "device_id")))
+    return visitors.hourly_visitors(settings.materialize(sketches))
 
 
 def log_file_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from gatewatch.functions.timeutil import local_day
 from gatewatch.operators import latency, metrics, traffic
 from gatewatch.sinks.http import push_metrics
 from gatewatch.streaming import jobs
+from gatewatch.streaming.changelog import ensure_dir
 
 
 def start_pipeline(records: DataFrame, root: str, lookup: DataFrame | None = None, broadcast: bool = True,
@@ -45,23 +46,41 @@ def start_pipeline(records: DataFrame, root: str, lookup: DataFrame | None = Non
 
 def points_for(spark: SparkSession, root: str, minutes: DataFrame | None = None,
                threshold: int = settings.ABNORMAL_THRESHOLD) -> DataFrame:
-    """Metric points from the latest report state, for ``minutes`` (all minutes when None)."""
+    """Metric points from the latest report state, for ``minutes`` (all minutes when None).
+
+    Reports that have not written any state yet (just after start) contribute no points.
+    """
 
     def only(df: DataFrame, col: str = "time") -> DataFrame:
         return df if minutes is None else df.join(minutes.withColumnRenamed("time", col), col, "left_semi")
 
-    summary = traffic.summarize_partials(only(jobs.latest(spark, root, "summary", ["time", "device_id"])),
-                                         ["time"], codes=())
-    base = metrics.to_points(summary, {"pv_minute": "pv_min", "errs_minute": "errcounts", "uv_minute": "uv_Min"})
-    errors = only(jobs.latest(spark, root, "errors", ["time", "status"]))
-    codes = _code_points(errors)
-    by_ip = only(jobs.latest(spark, root, "by_ip", ["time", "ip"]))
-    abnormal = metrics.to_points(traffic.abnormal_ip_counts(by_ip, threshold), {"n": "abnormalIPCounts"})
-    pens = metrics.to_points(
-        latency.percentiles_from_histogram(only(jobs.latest(spark, root, "latency", ["time", "latency"])), ["time"]),
-        {name: name for _, name in settings.LEVELS})
-    daily = metrics.to_points(_running_daily(spark, root, minutes), {"uv": "uvTotal"})
-    return base.unionByName(codes).unionByName(abnormal).unionByName(pens).unionByName(daily)
+    def ready(name: str) -> bool:
+        return jobs.has_output(spark, root, name)
+
+    frames = []
+    if ready("summary"):
+        summary = traffic.summarize_partials(only(jobs.latest(spark, root, "summary", ["time", "device_id"])),
+                                             ["time"], codes=())
+        frames.append(metrics.to_points(summary, {"pv_minute": "pv_min", "errs_minute": "errcounts",
+                                                  "uv_minute": "uv_Min"}))
+    if ready("errors"):
+        frames.append(_code_points(only(jobs.latest(spark, root, "errors", ["time", "status"]))))
+    if ready("by_ip"):
+        by_ip = only(jobs.latest(spark, root, "by_ip", ["time", "ip"]))
+        frames.append(metrics.to_points(traffic.abnormal_ip_counts(by_ip, threshold), {"n": "abnormalIPCounts"}))
+    if ready("latency"):
+        hist = only(jobs.latest(spark, root, "latency", ["time", "latency"]))
+        frames.append(metrics.to_points(latency.percentiles_from_histogram(hist, ["time"]),
+                                        {name: name for _, name in settings.LEVELS}))
+    if ready("minute_sketch"):
+        frames.append(metrics.to_points(_running_daily(spark, root, minutes), {"uv": "uvTotal"}))
+    if not frames:
+        schema = "endpoint string, metric string, timestamp bigint, step int, value double, counterType string, tags string"
+        return spark.createDataFrame([], schema)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def _code_points(errors: DataFrame) -> DataFrame:
@@ -91,8 +110,8 @@ def start_publisher(spark: SparkSession, root: str, url: str | None,
                     trigger: dict | None = None) -> StreamingQuery:
     """Follow the summary changelog and deliver the changed minutes' metric points."""
     changelog = os.path.join(root, "summary", "changelog")
-    schema = spark.read.parquet(changelog).schema
-    changes = spark.readStream.schema(schema).parquet(changelog)
+    ensure_dir(spark, changelog)  # the publisher may start before the first summary batch
+    changes = spark.readStream.schema(jobs.summary_changelog_schema()).parquet(changelog)
     published = os.path.join(root, "published")
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -28,6 +28,13 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) on its file system if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+
+
 class Changelog:
     def __init__(self, root: str):
         self.root = root

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gatewatch import settings
@@ -147,6 +148,21 @@ def latest(spark: SparkSession, root: str, stream_name: str, keys: list[str]) ->
     return Changelog(os.path.join(root, stream_name, "changelog")).latest(spark, keys)
 
 
+def has_output(spark: SparkSession, root: str, stream_name: str) -> bool:
+    """Whether the stream has written at least one batch to its changelog."""
+    from gatewatch.streaming.changelog import _list_dirs
+
+    return any(n.startswith("batch_id=") for n in _list_dirs(spark, os.path.join(root, stream_name, "changelog")))
+
+
+def summary_changelog_schema() -> T.StructType:
+    """Schema of the summary changelog files (state rows plus the batch id partition column)."""
+    fields = [T.StructField("time", T.TimestampType()), T.StructField("device_id", T.StringType()),
+              T.StructField("pv", T.LongType()), T.StructField("errs", T.LongType())]
+    fields += [T.StructField(f"errs_{c}", T.LongType()) for c in settings.ERROR_CODES]
+    return T.StructType(fields + [T.StructField("batch_id", T.IntegerType())])
+
+
 def final_summary(spark: SparkSession, root: str) -> DataFrame:
     partials = latest(spark, root, "summary", ["time", "device_id"])
     return traffic.summarize_partials(partials, ["time"])

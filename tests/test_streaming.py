@@ -96,3 +96,12 @@ def test_stream_union_of_topic_and_archive(spark, odd, tmp_path):
                   .select("topic", "partition", "offset").distinct().count())
     assert out.filter("source = 'kafka'").count() == kafka_rows
     assert out.filter("source = 'file'").count() == 2
+
+
+def test_publisher_can_start_before_any_report(spark, odd):
+    from gatewatch.streaming import app
+
+    root = settings.run_dir(spark, "early_publisher")
+    q = app.start_publisher(spark, root, url=None)
+    q.awaitTermination()
+    assert app.points_for(spark, root).count() == 0

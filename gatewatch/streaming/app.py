@@ -1,8 +1,9 @@
 """The whole streaming application: one parsed stream fanned out to every report.
 
-``start_pipeline`` starts one query per report, each with its own checkpoint below ``root``:
-per-minute summary, error codes, per-address counts, location counts, latency histogram,
-minute and day sketches, and the reject quarantine. A publisher query follows the summary
+``start_pipeline`` starts an ingest query that parses and de-duplicates the topic once into a
+typed request table (exactly-once file sink), the reject quarantine, and one query per report
+streaming that table, each with its own checkpoint below ``root``: per-minute summary, error
+codes, per-address counts, location counts, latency histogram, minute and day sketches. A publisher query follows the summary
 changelog as a file stream; for each batch of changed minutes it rebuilds those minutes' metric
 points from the latest state of every report and delivers them, so metrics trail the reports by
 one trigger and a restart resumes from the checkpoints.
@@ -25,9 +26,10 @@ from gatewatch.streaming import jobs
 from gatewatch.streaming.changelog import ensure_dir
 
 
-def start_pipeline(records: DataFrame, root: str, lookup: DataFrame | None = None, broadcast: bool = True,
-                   delay: str = jobs.DEFAULT_DELAY, trigger: dict | None = None) -> dict[str, StreamingQuery]:
-    req = jobs.request_stream(records, delay)
+def start_reports(spark: SparkSession, root: str, lookup: DataFrame | None = None, broadcast: bool = True,
+                  delay: str = jobs.DEFAULT_DELAY, trigger: dict | None = None) -> dict[str, StreamingQuery]:
+    """Start one query per report, each streaming the typed request table under ``root``."""
+    req = jobs.request_table_stream(spark, root, delay)
     streams = [
         jobs.StateStream("summary", jobs.summary_state(req), ["time", "device_id"]),
         jobs.StateStream("errors", jobs.errors_state(req), ["time", "status"]),
@@ -39,8 +41,19 @@ def start_pipeline(records: DataFrame, root: str, lookup: DataFrame | None = Non
     if lookup is not None:
         streams.append(jobs.StateStream("by_location", jobs.ip_state(req, lookup, broadcast),
                                         ["time", "ip", "location"]))
-    queries = {s.name: jobs.start(s, root, trigger) for s in streams}
-    queries["rejected_lines"] = jobs.start_quarantine(jobs.reject_stream(records, delay), root, trigger)
+    return {s.name: jobs.start(s, root, trigger) for s in streams}
+
+
+def start_pipeline(records: DataFrame, root: str, lookup: DataFrame | None = None, broadcast: bool = True,
+                   delay: str = jobs.DEFAULT_DELAY, trigger: dict | None = None) -> dict[str, StreamingQuery]:
+    """Start the whole application on a live trigger: the request table, the quarantine and every
+    report. The topic is read twice (requests and rejects) and parsed once per record for reports."""
+    spark = records.sparkSession
+    queries = {
+        "requests": jobs.start_request_table(records, root, delay, trigger),
+        "rejected_lines": jobs.start_quarantine(jobs.reject_stream(records, delay), root, trigger),
+    }
+    queries.update(start_reports(spark, root, lookup, broadcast, delay, trigger))
     return queries
 
 
@@ -129,11 +142,19 @@ def start_publisher(spark: SparkSession, root: str, url: str | None,
 
 def run_until_done(records: DataFrame, root: str, lookup: DataFrame | None = None, broadcast: bool = True,
                    url: str | None = None, transport=None) -> dict[str, StreamingQuery]:
-    """Consume the available input with every report, then publish the changed minutes."""
+    """Consume the available input: build the request table and quarantine, then run every
+    report over it, then publish the changed minutes."""
     spark = records.sparkSession
-    queries = start_pipeline(records, root, lookup, broadcast)
+    queries = {
+        "requests": jobs.start_request_table(records, root),
+        "rejected_lines": jobs.start_quarantine(jobs.reject_stream(records), root),
+    }
     for q in queries.values():
         q.awaitTermination()
+    reports = start_reports(spark, root, lookup, broadcast)
+    for q in reports.values():
+        q.awaitTermination()
+    queries.update(reports)
     pub = start_publisher(spark, root, url, transport)
     pub.awaitTermination()
     queries["publisher"] = pub

@@ -212,3 +212,37 @@ def line_stream_union(records: DataFrame, file_lines: DataFrame, delay: str = DE
         F.lit("file").alias("source"), F.concat_ws(":", "file", F.col("line_no").cast("string")).alias("origin"),
         "line")
     return kafka_lines.unionByName(files)
+
+
+REQUEST_TABLE_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("ip", T.StringType()), T.StructField("method", T.StringType()),
+    T.StructField("path", T.StringType()), T.StructField("status", T.IntegerType()),
+    T.StructField("device_id", T.StringType()), T.StructField("latency", T.DoubleType()),
+    T.StructField("arrival", T.TimestampType()),
+])
+
+
+def start_request_table(records: DataFrame, root: str, delay: str = DEFAULT_DELAY,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Parse the topic once into a typed request table at ``<root>/requests``.
+
+    Copies are dropped within a watermark on arrival; the file sink's log makes the table
+    exactly-once, and report streams read only its committed files.
+    """
+    deduped = records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID)
+    req = classified_stream(deduped).filter(F.col("reason").isNull()).select(*REQUEST_TABLE_SCHEMA.fieldNames())
+    return (req.writeStream.format("parquet").outputMode("append")
+            .option("path", os.path.join(root, "requests"))
+            .option("checkpointLocation", os.path.join(root, "requests_checkpoint"))
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def request_table_stream(spark: SparkSession, root: str, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Stream of the typed request table, with the event-time watermark of the reports."""
+    from gatewatch.streaming.changelog import ensure_dir
+
+    path = os.path.join(root, "requests")
+    ensure_dir(spark, path)
+    return spark.readStream.schema(REQUEST_TABLE_SCHEMA).parquet(path).withWatermark("ts", delay)

@@ -102,3 +102,27 @@ def distinct_between(spark, path: str, start, end) -> DataFrame:
 
     rows = tables.read_table(spark, path).filter((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end)))
     return rows.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("uv"))
+
+
+def dense_summary(requests: DataFrame, lg_k: int = settings.SKETCH_LG_K,
+                  offset_seconds: int = settings.ZONE_OFFSET_SECONDS) -> DataFrame:
+    """Requests, errors and exact devices for every minute from the first to the last request,
+    zeros for silent minutes, and the day's estimated devices so far (carried through silence).
+
+    One aggregate over (minute, device) partials yields the counts and the minute sketches;
+    those per-minute rows (one per minute, however many requests) are written to the shared
+    folder once, and the grid's bounds and the fill both read them, so the requests are read once.
+    """
+    from gatewatch.operators import traffic
+
+    partials = traffic.device_partials(traffic.with_window(requests, 60), ["time"], codes=())
+    per_minute = settings.materialize(partials.groupBy("time").agg(
+        F.sum("pv").alias("pv_minute"), F.sum("errs").alias("errs_minute"), F.count(F.lit(1)).alias("uv_minute"),
+        F.hll_sketch_agg("device_id", lg_k).alias("sketch")))
+    grid = traffic.minute_grid(per_minute, ts="time")
+    dense = traffic.fill_windows(grid, per_minute, ["pv_minute", "errs_minute", "uv_minute"])
+    dense = dense.withColumn("day", local_day(F.col("time"), offset_seconds))
+    so_far = Window.partitionBy("day").orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = F.hll_union_agg("sketch", True).over(so_far)
+    return dense.select("time", "pv_minute", "errs_minute", "uv_minute",
+                        F.coalesce(F.hll_sketch_estimate(merged), F.lit(0)).alias("uv_day"))

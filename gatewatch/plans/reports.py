@@ -118,26 +118,8 @@ def metric_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dense_request_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute summary over every minute of the span, zeros for silent minutes and the day's
-    visitor estimate carried forward.
-
-    One aggregate over the (minute, device) partials yields the counts and the minute sketches;
-    those per-minute rows (one per minute, however many requests) are written to the shared
-    folder once, and the grid's bounds and the fill both read them, so the requests are read once.
-    """
-    req = inputs.requests(spark, tables_dir, ("ts", "status", "device_id"))
-    partials = traffic.device_partials(traffic.with_window(req, 60), ["time"], codes=())
-    per_minute = settings.materialize(partials.groupBy("time").agg(
-        F.sum("pv").alias("pv_minute"), F.sum("errs").alias("errs_minute"), F.count(F.lit(1)).alias("uv_minute"),
-        F.hll_sketch_agg("device_id", settings.SKETCH_LG_K).alias("sketch")))
-    grid = traffic.minute_grid(per_minute, ts="time")
-    dense = traffic.fill_windows(grid, per_minute, ["pv_minute", "errs_minute", "uv_minute"])
-    dense = dense.withColumn("day", local_day(F.col("time"), settings.ZONE_OFFSET_SECONDS))
-    from pyspark.sql import Window
-
-    so_far = Window.partitionBy("day").orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = F.hll_union_agg("sketch", True).over(so_far)
-    return dense.select("time", "pv_minute", "errs_minute", "uv_minute",
-                        F.coalesce(F.hll_sketch_estimate(merged), F.lit(0)).alias("uv_day"))
+    visitor estimate carried forward."""
+    return visitors.dense_summary(inputs.requests(spark, tables_dir, ("ts", "status", "device_id")))
 
 
 def arrival_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

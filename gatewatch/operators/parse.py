@@ -153,9 +153,14 @@ def rejected_lines(classified: DataFrame, keep: tuple[str, ...] = tuple(KAFKA_ID
 
 
 def dedupe_records(df: DataFrame) -> DataFrame:
-    """One row per record id. Applied after parsing, so the shuffle carries only the columns the
-    consumer reads (Catalyst prunes the rest from the de-duplicating aggregate), not payloads."""
-    return df.dropDuplicates(KAFKA_ID)
+    """One row per record id, for a frame that holds the record id.
+
+    Redelivered copies are exact, so every column is a function of the record and ``distinct``
+    over the frame's columns drops exactly the copies: a hash aggregation with map-side partial
+    de-duplication and no sort. Applied after parsing and projecting, so the shuffle carries the
+    parsed columns a job outputs, not payloads.
+    """
+    return df.distinct()
 
 
 def classify_records(records: DataFrame, mode: str = "substring") -> DataFrame:

@@ -30,8 +30,8 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classified(spark: SparkSession, tables_dir: str, mode: str = "substring") -> DataFrame:
     """Method-filtered lines with typed fields and reject reason, once per record id.
 
-    Records are parsed before copies are dropped: parsing is narrow, and the de-duplicating
-    shuffle then moves only the parsed columns a report reads instead of raw payloads.
+    Records are parsed before copies are dropped: parsing is narrow, so the de-duplicating
+    shuffle moves parsed columns rather than raw payloads.
     """
     return dedupe_records(classify(filter_methods(raw_lines(spark, tables_dir), mode)))
 

@@ -77,14 +77,14 @@ def normalize_records(raw: DataFrame) -> DataFrame:
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record id (topic, partition, offset): redelivered copies count once.
 
-    Copies are exact, so any one of them represents the record. Partial aggregation drops most
-    copies before the shuffle, which is keyed by the record id and so never skewed.
+    Copies are exact, so ``distinct`` over the record's columns keeps one of each: a hash
+    aggregation whose shuffle is keyed by whole records (so never skewed), with copies dropped
+    map-side first.
     """
-    return records.dropDuplicates(RECORD_ID)
+    return records.distinct()
 
 
 def read_log_records(records: DataFrame) -> DataFrame:
     """Records with a payload, once each, with their metadata unchanged."""
-    return distinct_records(records.filter(F.col("value").isNotNull())).select(
-        "topic", "partition", "offset", "timestamp", "value"
-    )
+    kept = records.filter(F.col("value").isNotNull()).select("topic", "partition", "offset", "timestamp", "value")
+    return distinct_records(kept)

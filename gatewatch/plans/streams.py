@@ -76,12 +76,14 @@ def stream_rejected_lines(spark: SparkSession, tables_dir: str, delay: str = "30
     return jobs.final_rejects(spark, root)
 
 
-def streaming_log_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_log_metrics(spark: SparkSession, tables_dir: str, delay: str = "30 hours") -> DataFrame:
     """Run the whole application over the stored topic: every report from one parsed stream,
-    the quarantine, and the metric publisher. Returns the published JSON bodies per minute."""
+    the quarantine, and the metric publisher. Returns the published JSON bodies per minute.
+
+    The delay exceeds the stored topic's worst lateness, so nothing is left to restatement."""
     from gatewatch.streaming import app
 
     root = settings.run_dir(spark, "streaming_log_metrics")
     lookup, small = geo.prepare_lookup(inputs.ranges(spark, tables_dir))
-    app.run_until_done(_records(spark, tables_dir), root, lookup, small)
+    app.run_until_done(_records(spark, tables_dir), root, lookup, small, delay=delay)
     return spark.read.parquet(f"{root}/published").drop("batch_id")

@@ -141,17 +141,17 @@ def start_publisher(spark: SparkSession, root: str, url: str | None,
 
 
 def run_until_done(records: DataFrame, root: str, lookup: DataFrame | None = None, broadcast: bool = True,
-                   url: str | None = None, transport=None) -> dict[str, StreamingQuery]:
+                   url: str | None = None, transport=None, delay: str = jobs.DEFAULT_DELAY) -> dict[str, StreamingQuery]:
     """Consume the available input: build the request table and quarantine, then run every
     report over it, then publish the changed minutes."""
     spark = records.sparkSession
     queries = {
-        "requests": jobs.start_request_table(records, root),
-        "rejected_lines": jobs.start_quarantine(jobs.reject_stream(records), root),
+        "requests": jobs.start_request_table(records, root, delay),
+        "rejected_lines": jobs.start_quarantine(jobs.reject_stream(records, delay), root),
     }
     for q in queries.values():
         q.awaitTermination()
-    reports = start_reports(spark, root, lookup, broadcast)
+    reports = start_reports(spark, root, lookup, broadcast, delay)
     for q in reports.values():
         q.awaitTermination()
     queries.update(reports)

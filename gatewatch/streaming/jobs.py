@@ -28,7 +28,10 @@ from gatewatch.operators.parse import classify, decode_payload, filter_methods
 from gatewatch.sources.kafka import RECORD_ID, normalize_records
 from gatewatch.streaming.changelog import Changelog
 
-DEFAULT_DELAY = "30 hours"
+# Event-time watermark. State is kept for every open window up to this delay, so it bounds state
+# size; requests later than this are left to the batch restatement (plans.incremental.restate_late).
+# Pass a delay above the input's worst lateness to make a stream equal a full batch recomputation.
+DEFAULT_DELAY = "10 minutes"
 
 
 def stored_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -39,7 +39,7 @@ def test_restart_from_checkpoint(spark, odd, tmp_path):
 
     def run():
         records = jobs.stored_topic_stream(spark, live, max_files_per_trigger=1)
-        req = jobs.request_stream(records)
+        req = jobs.request_stream(records, "30 hours")  # above the stored topic's worst lateness
         jobs.start(jobs.StateStream("summary", jobs.summary_state(req), ["time", "device_id"]), root).awaitTermination()
 
     for f in files[:2]:

@@ -118,6 +118,20 @@ def _running_daily(spark: SparkSession, root: str, minutes: DataFrame | None) ->
     return out if minutes is None else out.join(minutes, "time", "left_semi")
 
 
+def affected_minutes(changes: DataFrame, root: str) -> DataFrame:
+    """Minutes whose points may have changed: the touched minutes, plus every later stored minute
+    of the same local day, since the day's running device estimate of those depends on them."""
+    spark = changes.sparkSession
+    touched = changes.select("time").distinct()
+    if not jobs.has_output(spark, root, "minute_sketch"):
+        return touched
+    day = local_day(F.col("time"), settings.ZONE_OFFSET_SECONDS)
+    first = touched.groupBy(day.alias("day")).agg(F.min("time").alias("first"))
+    stored = jobs.latest(spark, root, "minute_sketch", ["time"]).select("time", day.alias("day"))
+    later = stored.join(first, "day").filter(F.col("time") >= F.col("first")).select("time")
+    return touched.unionByName(later).distinct()
+
+
 def start_publisher(spark: SparkSession, root: str, url: str | None,
                     transport: Callable[[str, str], int] | None = None,
                     trigger: dict | None = None) -> StreamingQuery:
@@ -128,8 +142,7 @@ def start_publisher(spark: SparkSession, root: str, url: str | None,
     published = os.path.join(root, "published")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        minutes = batch.select("time").distinct()
-        bodies = metrics.metric_bodies(points_for(batch.sparkSession, root, minutes))
+        bodies = metrics.metric_bodies(points_for(batch.sparkSession, root, affected_minutes(batch, root)))
         bodies.write.mode("overwrite").parquet(os.path.join(published, f"batch_id={batch_id}"))
         if url is not None or transport is not None:
             push_metrics(batch.sparkSession.read.parquet(os.path.join(published, f"batch_id={batch_id}")),

@@ -105,3 +105,37 @@ def test_publisher_can_start_before_any_report(spark, odd):
     q = app.start_publisher(spark, root, url=None)
     q.awaitTermination()
     assert app.points_for(spark, root).count() == 0
+
+
+def test_application_restart_publishes_the_batch_metric_points(spark, odd, tmp_path):
+    import json
+
+    from gatewatch.operators import geo
+    from gatewatch.plans import inputs
+    from gatewatch.streaming import app
+    from gatewatch.streaming.changelog import Changelog
+
+    src = str(tmp_path / "topic")
+    spark.read.parquet(os.path.join(odd, "log_messages.parquet")).repartitionByRange(4, "timestamp").write.parquet(src)
+    files = sorted(f for f in os.listdir(src) if f.endswith(".parquet"))
+    for i, f in enumerate(files):
+        os.utime(os.path.join(src, f), (1_700_000_000 + i, 1_700_000_000 + i))
+    live = str(tmp_path / "live")
+    os.makedirs(live)
+    root = settings.run_dir(spark, "app_restart")
+    lookup, small = geo.prepare_lookup(inputs.ranges(spark, odd))
+
+    def run():
+        records = jobs.stored_topic_stream(spark, live, max_files_per_trigger=1)
+        app.run_until_done(records, root, lookup, small, delay="30 hours")
+
+    for f in files[:2]:
+        os.link(os.path.join(src, f), os.path.join(live, f))
+    run()
+    for f in files[2:]:
+        os.link(os.path.join(src, f), os.path.join(live, f))
+    run()
+    bodies = Changelog(os.path.join(root, "published")).latest(spark, ["timestamp"]).collect()
+    streamed = sorted((p["timestamp"], p["metric"], round(p["value"], 6)) for b in bodies for p in json.loads(b.body))
+    batch = sorted((r.timestamp, r.metric, round(r.value, 6)) for r in reports.metric_push_report(spark, odd).collect())
+    assert streamed == batch

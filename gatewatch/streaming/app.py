@@ -3,10 +3,13 @@
 ``start_pipeline`` starts an ingest query that parses and de-duplicates the topic once into a
 typed request table (exactly-once file sink), the reject quarantine, and one query per report
 streaming that table, each with its own checkpoint below ``root``: per-minute summary, error
-codes, per-address counts, location counts, latency histogram, minute and day sketches. A publisher query follows the summary
-changelog as a file stream; for each batch of changed minutes it rebuilds those minutes' metric
-points from the latest state of every report and delivers them, so metrics trail the reports by
-one trigger and a restart resumes from the checkpoints.
+codes, per-address counts, location counts, latency histogram, minute and day sketches.
+
+A publisher query follows the summary changelog as a file stream; for each batch of changed
+minutes (and the later minutes of their days, whose running device estimate they change) it
+rebuilds the metric points from the latest state of every report and delivers them. Metrics
+trail the reports by one trigger and are eventually consistent; a restart resumes from the
+checkpoints.
 """
 
 from __future__ import annotations

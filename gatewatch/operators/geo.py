@@ -126,10 +126,14 @@ def locate(df: DataFrame, lookup: DataFrame, ip_num_col: str = "ip_num", broadca
 def prepare_lookup(ranges: DataFrame, max_broadcast_rows: int = 2_000_000) -> tuple[DataFrame, bool]:
     """Resolved, bucketed lookup table, and whether its proven size allows a broadcast.
 
-    The range count is one cheap aggregate over the range file; the bound follows from it.
+    The range count is one cheap aggregate over the range file; the bound follows from it. The
+    table is written to the shared folder once, so joins (including every micro-batch of a
+    stream-static join) read it instead of resolving the ranges again.
     """
+    from gatewatch import settings
+
     n_ranges = ranges.count()
-    lookup = segment_lookup_table(resolve_segments(ranges))
+    lookup = settings.materialize(segment_lookup_table(resolve_segments(ranges)))
     return lookup, lookup_rows_bound(n_ranges) <= max_broadcast_rows
 
 

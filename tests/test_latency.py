@@ -39,7 +39,7 @@ def test_exact_percentiles_match_the_rule(spark):
         assert np.isclose(got[g].p50, np.percentile(vals, 50, method="weibull"))
 
 
-def test_reference_example_one_to_ten(spark):
+def test_one_to_ten_example(spark):
     df = spark.createDataFrame([(0, float(v)) for v in range(1, 11)], "g int, latency double")
     r = latency.exact_percentiles(df, ["g"]).first()
     assert (r.pen99th, r.pen95th, r.pen75th, r.pen50th) == (10.0, 10.0, 8.25, 5.5)

@@ -28,12 +28,15 @@ def kafka_options(
     from_start: bool = True,
     max_per_trigger: int | None = None,
     starting_offsets: str | None = None,
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
     """Options of Spark's Kafka source for one topic.
 
     Without a checkpoint the stream starts at the earliest offsets when ``from_start`` is set,
     else at the latest, or at ``starting_offsets`` (Kafka source JSON) when given. An offset that
-    is no longer on the broker is skipped rather than failing the job.
+    is no longer on the broker is skipped rather than failing the job. ``min_partitions`` splits
+    large offset ranges into more tasks than there are Kafka partitions, so a hot partition is
+    read by several tasks.
     """
     opts = {
         "kafka.bootstrap.servers": servers,
@@ -43,6 +46,8 @@ def kafka_options(
     }
     if max_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
     return opts
 
 

@@ -16,3 +16,12 @@ def test_range_file_keeps_file_order(spark, tmp_path):
     path.write_text("# header\n10 20 中国 * 广东\n\n15 30 美国 * *\r\n", encoding="utf-8")
     rows = ip_range_table(read_range_file(spark, str(path))).orderBy("priority").collect()
     assert [(r.priority, r.begin, r.end, r.location) for r in rows] == [(2, 10, 20, "广东"), (4, 15, 30, "美国")]
+
+
+def test_kafka_source_options():
+    from gatewatch.sources.kafka import kafka_options
+
+    opts = kafka_options("broker:9092", "weblog", from_start=False, max_per_trigger=1000, min_partitions=64)
+    assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "weblog", "startingOffsets": "latest",
+                    "failOnDataLoss": "false", "maxOffsetsPerTrigger": "1000", "minPartitions": "64"}
+    assert kafka_options("b", "t")["startingOffsets"] == "earliest"

@@ -65,3 +65,16 @@ def test_push_fails_the_batch_on_error_status(spark, odd, tmp_path):
     bodies = reports.metric_json(spark, odd).limit(3)
     with pytest.raises(Exception):
         http.push_metrics(bodies, "http://metrics.invalid/push", FolderTransport(str(tmp_path), status=500))
+
+
+def test_metric_bodies_hold_json_numbers(spark, odd):
+    rows = reports.metric_json(spark, odd).collect()
+    assert rows
+    for r in rows[:200]:
+        points = json.loads(r.body)
+        assert r.n_points == len(points)
+        for p in points:
+            assert isinstance(p["timestamp"], int) and p["timestamp"] == r.timestamp
+            assert isinstance(p["step"], int) and p["step"] == 60
+            assert isinstance(p["value"], float)
+            assert (p["endpoint"], p["counterType"], p["tags"]) == ("ngxmaster", "GAUGE", "_Minute")

@@ -90,3 +90,13 @@ def test_prefix_blocks_tile_each_range_exactly(spark):
         assert len(spans) <= 62
         assert spans[0][0] == r.b and spans[-1][1] == r.e
         assert all(a[1] + 1 == c[0] for a, c in zip(spans, spans[1:]))
+
+
+def test_address_space_edges(spark):
+    # Made-up ranges: the last address alone, the whole space, and a line beyond IPv4 (dropped).
+    lines = ["4294967295 4294967295 美国 * *", "0 4294967295 中国 * 上海", "4294967296 4294967296 中国 * 北京"]
+    ranges = _ranges(spark, lines)
+    assert [r.priority for r in ranges.collect()] == [1, 2]
+    ips = spark.createDataFrame([("255.255.255.255",), ("0.0.0.0",), ("255.255.255.254",)], "ip string")
+    got = {r.ip: (r.location, r.priority) for r in geo.locate_ips(ips, ranges).collect()}
+    assert got == {"255.255.255.255": ("美国", 1), "0.0.0.0": ("上海", 2), "255.255.255.254": ("上海", 2)}

@@ -120,3 +120,18 @@ def test_locations(spark, req):
     got = {k.replace(tzinfo=None): v for k, v in got.items()}
     assert got == {_minute("23:58"): {"广东": 3, "北京": 1}, _minute("23:59"): {"广东": 2, "美国": 1},
                    _minute("00:00"): {"unknown": 1}, _minute("00:02"): {"unknown_country": 1, "unknown_proc": 1}}
+
+
+def test_time_labels_across_local_midnight(spark, req):
+    from gatewatch.functions.timeutil import epoch_seconds, local_label
+
+    minutes = traffic.with_window(req, 60).select("time").distinct()
+    got = {r.label: r.epoch for r in minutes.select(local_label(F.col("time"), 8 * 3600).alias("label"),
+                                                      epoch_seconds(F.col("time")).alias("epoch")).collect()}
+    utc = dt.timezone.utc
+    assert got == {
+        "2017/04/05 23:58": int(dt.datetime(2017, 4, 5, 15, 58, tzinfo=utc).timestamp()),
+        "2017/04/05 23:59": int(dt.datetime(2017, 4, 5, 15, 59, tzinfo=utc).timestamp()),
+        "2017/04/06 00:00": int(dt.datetime(2017, 4, 5, 16, 0, tzinfo=utc).timestamp()),
+        "2017/04/06 00:02": int(dt.datetime(2017, 4, 5, 16, 2, tzinfo=utc).timestamp()),
+    }

@@ -27,3 +27,8 @@ def has_bad_bytes(binary: Column) -> Column:
 def strip_line_ends(col: Column) -> Column:
     """Remove trailing carriage returns and line feeds, keeping everything else."""
     return F.regexp_replace(col, r"[\r\n]+$", "")
+
+
+def path_without_query(path: Column) -> Column:
+    """The request path up to, not including, the first ``?``; case and encoding kept, null stays null."""
+    return F.split(path, r"\?", 2).getItem(0)

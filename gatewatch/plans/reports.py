@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewatch import settings
+from gatewatch.functions.text import path_without_query
 from gatewatch.functions.timeutil import epoch_seconds, local_day, local_label, minute_start
 from gatewatch.operators import geo, latency, metrics, traffic, visitors
 from gatewatch.operators.parse import typed_requests
@@ -135,7 +136,7 @@ def hourly_request_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact latency percentiles per hour and request path (query string cut)."""
     req = traffic.with_window(inputs.requests(spark, tables_dir, ("ts", "path", "latency")), 3600)
-    req = req.withColumn("path", F.split(F.col("path"), r"\?", 2).getItem(0))
+    req = req.withColumn("path", path_without_query(F.col("path")))
     levels = ((0.99, "p99"), (0.95, "p95"), (0.75, "p75"), (0.50, "p50"))
     return latency.exact_percentiles(req, ["time", "path"], levels, count_col="n")
 

@@ -60,3 +60,15 @@ def test_approx_rank_bound(spark):
         if prev is not None:
             assert v <= prev
         prev = v
+
+
+def test_path_groups_cut_the_query_string(spark):
+    from pyspark.sql import functions as F
+
+    from gatewatch.functions.text import path_without_query
+
+    rows = [("/a?x=1", 0.1), ("/a?y", 0.3), ("/a", 0.2), ("/B?", 0.5), (None, 0.4), ("/%E8%8C%B6?q", 0.6)]
+    df = spark.createDataFrame(rows, "path string, latency double").select(
+        path_without_query(F.col("path")).alias("path"), "latency")
+    got = {r.path: (r.n, r.p50) for r in latency.exact_percentiles(df, ["path"], ((0.5, "p50"),), "n").collect()}
+    assert got == {"/a": (3, 0.2), "/B": (1, 0.5), None: (1, 0.4), "/%E8%8C%B6": (1, 0.6)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -33,10 +34,15 @@ def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to the cluster's shared folder and read it back.
 
     Later steps reread the table instead of repeating the work, also after executors are lost.
+    The shuffles behind it are of no more use; Spark deletes their files once the driver has
+    collected the objects that stand for them, which on a large heap may otherwise take hours.
     """
-    path = settings.run_dir(df.sparkSession, name)
+    spark = df.sparkSession
+    path = settings.run_dir(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ one of any ``COORDINATES - MATCHES + 1`` coordinates, if all sets choose theirs
 That order puts rare values first, so passages that many documents share open no long lists.
 
 Large groups don't become all their pairs. Each posting list first links its members to its most
-typical one; only members that this leaves in different components are compared further.
+typical one, then those that differ too much from it to theirs. Only members that this leaves in
+different components are compared further.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,12 @@ def _signatures(rows: pa.RecordBatch, block: Block) -> dict:
             "node": _bytes(_set_keys(found, bounds)), "signature": _bytes(signature)}
 
 
+def _briefs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last byte of each value of the signatures."""
+    for batch in batches:
+        yield pa.RecordBatch.from_pydict({"id": batch["id"], "brief": _bytes(_tokens(batch).astype(np.uint8))})
+
+
 def _tokens(batch: pa.RecordBatch) -> np.ndarray:
     """Coordinate and value of each signature as one number, a row for each signature."""
     values = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint32).reshape(-1, COORDINATES)
@@ -120,54 +127,66 @@ def _postings(sets: DataFrame) -> DataFrame:
                 first = np.argpartition(rank, kept - 1, axis=1)[:, :kept]
                 yield pa.RecordBatch.from_pydict({
                     "token": np.take_along_axis(tokens, first, 1).ravel().astype(np.int64),
-                    "node": batch["node"].take(pa.array(np.repeat(np.arange(len(batch)), kept))),
+                    "id": np.repeat(batch["id"].to_numpy(), kept),
                     "typical": np.repeat(common.sum(axis=1).astype(np.int64), kept)})
 
-    return sets.select("node", "signature").mapInArrow(post, "token long, node binary, typical long")
+    return sets.select("id", "signature").mapInArrow(post, "token long, id long, typical long")
 
 
-def _confirmed(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) whose whole shingle sets overlap by 85 % or more."""
-    a = contents.select(F.col("node").alias("a"), F.col("shingles").alias("in_a"))
-    b = contents.select(F.col("node").alias("b"), F.col("shingles").alias("in_b"))
-    both = F.size(F.array_intersect("in_a", "in_b"))
-    return (pairs.join(a, "a").join(b, "b").withColumn("both", both)
-            .where(100 * F.col("both") >= 85 * (F.size("in_a") + F.size("in_b") - F.col("both"))).select("a", "b"))
+def _agreeing(i: int, others: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return others[(values[others] == values[i]).sum(axis=1) >= MATCHES]
+
 
+def _stars(start: int, end: int, values: np.ndarray, typical: np.ndarray, roots: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Link the members of a list to its most typical one, and those left over to each other likewise."""
+    order = start + np.argsort(-typical[start:end], kind="stable")
+    linked = np.zeros(end - start, bool)
+    for i in order:
+        if not linked[i - start]:
+            others = _agreeing(i, order[order != i], values)
+            linked[others - start] = True
+            yield i, others
 
-def _alike(nodes: pa.Array, lists: np.ndarray, roots: np.ndarray, values: np.ndarray) -> pa.Table:
-    """Pairs of rows of one list that differ in their roots and agree in ``MATCHES`` values or more."""
-    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    ends = np.append(np.flatnonzero(np.diff(lists)) + 1, len(lists))
-    for start, end in zip(np.append(0, ends[:-1]), ends):
-        for i in range(start, end - 1):
-            other = i + 1 + np.flatnonzero(roots[i + 1: end] != roots[i])
-            other = other[(values[other] == values[i]).sum(axis=1) >= MATCHES]
-            left.append(np.full(len(other), i))
-            right.append(other)
-    return pa.table({"a": nodes.take(pa.array(np.concatenate(left))), "b": nodes.take(pa.array(np.concatenate(right)))})
 
+def _bridges(start: int, end: int, values: np.ndarray, typical: np.ndarray, roots: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """All pairs of a list whose members belong to different components."""
+    for i in range(start, end - 1):
+        yield i, _agreeing(i, i + 1 + np.flatnonzero(roots[i + 1: end] != roots[i]), values)
 
-def _across(members: DataFrame, size: int) -> DataFrame:
-    """Pairs of ``members`` (token, n, node, root, signature; about ``size`` rows) that agree in
-    ``MATCHES`` coordinates or more and belong to different components."""
+
+def _pairs(members: DataFrame, size: int, choose: Callable) -> DataFrame:
+    """Pairs (a, b) of ``members`` (token, n, id, typical, root, signature; about ``size`` rows) that
+    agree in ``MATCHES`` coordinates or more, of those that ``choose`` compares in each list."""
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("list").combine_chunks()
-        roots = table["root"].combine_chunks().dictionary_encode().indices.to_numpy()
-        # One byte of each value will do here: chance agreement only adds pairs to confirm.
-        values = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(roots), -1)[:, ::4]
-        return _alike(table["node"], table["list"].to_numpy(), roots, np.ascontiguousarray(values))
+        table = table.sort_by("list")
+        lists, ids, typical, roots = (table[k].to_numpy() for k in ("list", "id", "typical", "root"))
+        values = np.frombuffer(b"".join(table["brief"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        ends = np.append(np.flatnonzero(np.diff(lists)) + 1, len(lists))
+        found = [(ids[i], ids[others]) for start, end in zip(np.append(0, ends[:-1]), ends)
+                 for i, others in choose(start, end, values, typical, roots) if len(others)]
+        none = [np.zeros(0, np.int64)]
+        return pa.table({"a": np.concatenate(none + [np.full(len(x), i) for i, x in found]),
+                         "b": np.concatenate(none + [x for _, x in found])})
 
     # Long lists are cut into blocks, and each pair of blocks is compared by itself.
     blocks = F.ceil(F.col("n") / LIST_BLOCK).cast("int")
-    cut = (members.withColumn("mine", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    cut = (members.withColumn("mine", F.pmod(F.xxhash64("id"), blocks).cast("int"))
            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
            .withColumn("list", F.xxhash64("token", F.least("mine", "other"), F.greatest("mine", "other")))
            .withColumn("batch", F.pmod("list", F.lit(1 + size // LIST_BLOCK))))
-    pairs = cut.select("batch", "list", "node", "root", "signature").groupBy("batch").applyInArrow(compare, "a binary, b binary")
+    cut = cut.select("batch", "list", "id", "typical", "root", "brief")
+    pairs = cut.groupBy("batch").applyInArrow(compare, "a long, b long")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _confirmed(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) whose whole shingle sets overlap by 85 % or more."""
+    a = contents.select(F.col("id").alias("a"), F.col("shingles").alias("in_a"))
+    b = contents.select(F.col("id").alias("b"), F.col("shingles").alias("in_b"))
+    return (pairs.join(a, "a").join(b, "b").withColumn("both", F.size(F.array_intersect("in_a", "in_b")))
+            .where(100 * F.col("both") >= 85 * (F.size("in_a") + F.size("in_b") - F.col("both"))).select("a", "b"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
 
@@ -180,34 +199,38 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = store(map_texts(docs, _signatures, "doc_id long, n_shingles long, node binary, signature binary"), "signatures")
     linkable = signed.where("n_shingles > 0 and doc_id is not null")
     sets = linkable.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
-    sets = store(sets, "sets")
+    sets = store(sets.withColumn("id", F.monotonically_increasing_id()), "sets")
 
     posted = _postings(sets)
-    heads = posted.groupBy("token").agg(F.count("*").alias("n"), F.max(F.struct("typical", "node"))["node"].alias("head"))
-    lists = store(posted.drop("typical").join(heads.where("n > 1"), "token"), "lists")
+    shared = posted.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
+    lists = store(posted.join(shared, "token"), "lists")
+    size = lists.count()
+    # One byte of each value will do here: chance agreement only adds pairs to confirm.
+    brief = sets.select("id", "signature").mapInArrow(_briefs, "id long, brief binary")
+    stars = store(_pairs(lists.withColumn("root", F.col("id")).join(brief, "id"), size, _stars), "stars")
 
     def content(rows: pa.RecordBatch, block: Block) -> dict:
         found, bounds = shingles(block)
-        keys = _bytes(_set_keys(found, bounds))
-        same = pa.array([a == b for a, b in zip(keys.to_pylist(), rows["node"].to_pylist())])
+        # Another row may have the same doc_id and another text.
+        same = pa.array([a == b for a, b in zip(_bytes(_set_keys(found, bounds)).to_pylist(), rows["node"].to_pylist())], pa.bool_())
         lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found.view(np.int64)))
-        return {"node": keys.filter(same), "shingles": lists.filter(same)}
-
-    listed = sets.join(lists.select("node").distinct(), "node").select("doc_id", "node")
-    contents = store(map_texts(docs.join(listed, "doc_id"), content, "node binary, shingles array<long>")
-                     .dropDuplicates(["node"]), "contents")
-
-    stars = lists.where("node != head").select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
-    links = store(_confirmed(stars, contents), "stars")
-    roots = components(links)
-
-    rooted = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    members = rooted.join(mixed.select("token"), "token").join(sets.select("node", "signature"), "node")
-    more = store(_confirmed(_across(members, lists.count()), contents), "across")
-    roots = components(links.union(more))
-
-    placed = signed.drop("signature").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        return {"id": rows["id"].filter(same), "shingles": lists.filter(same)}
+
+    paired = stars.select(F.col("a").alias("id")).union(stars.select("b")).distinct()
+    paired = sets.select("id", "doc_id", "node").join(paired, "id")
+    contents = map_texts(docs.join(paired, "doc_id"), content, "id long, shingles array<long>")
+    contents = store(contents.dropDuplicates(["id"]), "contents")
+
+    links = store(_confirmed(stars, contents), "links")
+    rooted = lists.join(components(links).withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    split = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    # A set without a pair so far has none.
+    members = rooted.join(contents.select("id"), "id", "left_semi").join(split.select("token"), "token", "left_semi")
+    more = store(_confirmed(_pairs(members.join(brief, "id"), size, _bridges), contents), "bridges")
+    roots = components(links.union(more)).withColumnRenamed("node", "id")
+    roots = sets.select("id", "node").join(roots, "id", "left").select("node", F.coalesce("root", "id").alias("root"))
+
+    placed = signed.drop("signature").join(roots, "node", "left")
     alone = F.expr("n_shingles = 0 or doc_id is null")
     least = placed.where(~alone).groupBy("root").agg(F.min("doc_id").alias("least"))
     placed = placed.join(least, "root", "left").withColumn("component_id", F.when(alone, F.col("doc_id")).otherwise(F.col("least")))

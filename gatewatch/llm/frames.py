@@ -5,6 +5,8 @@ from __future__ import annotations
 import gc
 from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,3 +98,21 @@ def number_rows(rows: DataFrame, keys: list[str], group: Column, order: list[str
     place = F.row_number().over(Window.partitionBy(*keys, "_group").orderBy(*order)) - 1
     return (rows.withColumn("_place", place).join(starts, [*keys, "_group"])
             .withColumn(name, F.col("_start") + F.col("_place")).drop("_group", "_place", "_start"))
+
+
+def by_range(df: DataFrame, key: str, part_bytes: int) -> DataFrame:
+    """``df`` with column ``part``: consecutive values of the long column ``key`` get the same number.
+
+    Parts hold about ``part_bytes`` of column ``text`` each, and their numbers rise with ``key``.
+    Null keys come first.
+    """
+    size = df.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // part_bytes + 1
+    bounds = df.approxQuantile(key, [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
+    bounds = np.unique(np.array(bounds, np.float64))
+
+    @F.pandas_udf("long")
+    def part(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, keys.to_numpy().astype(np.float64), "right"))
+
+    return df.withColumn("part", part(F.coalesce(key, F.lit(-(1 << 63)))))

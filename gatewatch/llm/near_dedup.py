@@ -82,7 +82,7 @@ def _signatures(rows: pa.RecordBatch, block: Block) -> dict:
 def _briefs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The last byte of each value of the signatures."""
     for batch in batches:
-        yield pa.RecordBatch.from_pydict({"id": batch["id"], "brief": _bytes(_tokens(batch).astype(np.uint8))})
+        yield pa.RecordBatch.from_pydict({"id": batch["id"], "values": _bytes(_tokens(batch).astype(np.uint8))})
 
 
 def _tokens(batch: pa.RecordBatch) -> np.ndarray:
@@ -137,9 +137,9 @@ def _agreeing(i: int, others: np.ndarray, values: np.ndarray) -> np.ndarray:
     return others[(values[others] == values[i]).sum(axis=1) >= MATCHES]
 
 
-def _stars(start: int, end: int, values: np.ndarray, typical: np.ndarray, roots: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _stars(start: int, end: int, values: np.ndarray, rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
     """Link the members of a list to its most typical one, and those left over to each other likewise."""
-    order = start + np.argsort(-typical[start:end], kind="stable")
+    order = start + np.argsort(-rows["typical"].to_numpy()[start:end], kind="stable")
     linked = np.zeros(end - start, bool)
     for i in order:
         if not linked[i - start]:
@@ -148,22 +148,32 @@ def _stars(start: int, end: int, values: np.ndarray, typical: np.ndarray, roots:
             yield i, others
 
 
-def _bridges(start: int, end: int, values: np.ndarray, typical: np.ndarray, roots: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """All pairs of a list whose members belong to different components."""
-    for i in range(start, end - 1):
-        yield i, _agreeing(i, i + 1 + np.flatnonzero(roots[i + 1: end] != roots[i]), values)
+def _bridges(start: int, end: int, values: np.ndarray, rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """All pairs of a list whose members belong to different components.
+
+    Two sets may meet in many lists; the one of the first coordinate under which both are posted counts.
+    """
+    roots, here = rows["root"].to_numpy()[start:end], rows["token"][start].as_py() >> 32
+    posted = np.stack([rows[x].to_numpy()[start:end] for x in ("low", "high")], axis=1)
+    posted = np.unpackbits(np.ascontiguousarray(posted).view(np.uint8), axis=1, bitorder="little").astype(bool)
+    for i in range(end - start - 1):
+        others = _agreeing(start + i, start + i + 1 + np.flatnonzero(roots[i + 1:] != roots[i]), values)
+        own = np.flatnonzero(posted[i, :here])
+        met = (values[others][:, own] == values[start + i, own]) & posted[others - start][:, own]
+        yield start + i, others[~met.any(axis=1)]
 
 
 def _pairs(members: DataFrame, size: int, choose: Callable) -> DataFrame:
-    """Pairs (a, b) of ``members`` (token, n, id, typical, root, signature; about ``size`` rows) that
-    agree in ``MATCHES`` coordinates or more, of those that ``choose`` compares in each list."""
+    """Pairs (a, b) of ``members`` (token, n, id, values and others; about ``size`` rows) that agree in
+    ``MATCHES`` coordinates or more, of those that ``choose`` compares in each list."""
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("list")
-        lists, ids, typical, roots = (table[k].to_numpy() for k in ("list", "id", "typical", "root"))
-        values = np.frombuffer(b"".join(table["brief"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        lists, ids = table["list"].to_numpy(), table["id"].to_numpy()
+        values = b"".join(table["values"].to_pylist())
+        values = np.frombuffer(values, f"u{len(values) // len(ids) // COORDINATES}").reshape(len(ids), -1)
         ends = np.append(np.flatnonzero(np.diff(lists)) + 1, len(lists))
         found = [(ids[i], ids[others]) for start, end in zip(np.append(0, ends[:-1]), ends)
-                 for i, others in choose(start, end, values, typical, roots) if len(others)]
+                 for i, others in choose(start, end, values, table) if len(others)]
         none = [np.zeros(0, np.int64)]
         return pa.table({"a": np.concatenate(none + [np.full(len(x), i) for i, x in found]),
                          "b": np.concatenate(none + [x for _, x in found])})
@@ -174,7 +184,7 @@ def _pairs(members: DataFrame, size: int, choose: Callable) -> DataFrame:
            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
            .withColumn("list", F.xxhash64("token", F.least("mine", "other"), F.greatest("mine", "other")))
            .withColumn("batch", F.pmod("list", F.lit(1 + size // LIST_BLOCK))))
-    cut = cut.select("batch", "list", "id", "typical", "root", "brief")
+    cut = cut.drop("n", "mine", "other")
     pairs = cut.groupBy("batch").applyInArrow(compare, "a long, b long")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -206,8 +216,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lists = store(posted.join(shared, "token"), "lists")
     size = lists.count()
     # One byte of each value will do here: chance agreement only adds pairs to confirm.
-    brief = sets.select("id", "signature").mapInArrow(_briefs, "id long, brief binary")
-    stars = store(_pairs(lists.withColumn("root", F.col("id")).join(brief, "id"), size, _stars), "stars")
+    brief = sets.select("id", "signature").mapInArrow(_briefs, "id long, values binary")
+    stars = store(_pairs(lists.join(brief, "id"), size, _stars), "stars")
 
     def content(rows: pa.RecordBatch, block: Block) -> dict:
         found, bounds = shingles(block)
@@ -226,7 +236,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     split = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     # A set without a pair so far has none.
     members = rooted.join(contents.select("id"), "id", "left_semi").join(split.select("token"), "token", "left_semi")
-    more = store(_confirmed(_pairs(members.join(brief, "id"), size, _bridges), contents), "bridges")
+    coordinate = F.shiftright("token", 32).cast("int")
+    bit = F.expr("shiftleft(1L, cast(shiftright(token, 32) as int) % 64)")
+    posted = members.groupBy("id").agg(F.coalesce(F.bit_or(F.when(coordinate < 64, bit)), F.lit(0)).alias("low"),
+                                       F.coalesce(F.bit_or(F.when(coordinate >= 64, bit)), F.lit(0)).alias("high"))
+    members = members.drop("typical").join(posted, "id").join(sets.select("id", F.col("signature").alias("values")), "id")
+    more = store(_confirmed(_pairs(members, size, _bridges), contents), "bridges")
     roots = components(links.union(more)).withColumnRenamed("node", "id")
     roots = sets.select("id", "node").join(roots, "id", "left").select("node", F.coalesce("root", "id").alias("root"))
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from gatewatch.llm.frames import by_range, store
+from gatewatch.llm.frames import by_range
 from gatewatch.llm.words import SPACES, Block, Words, blocks, covered, split_words, window_hashes, window_starts, word_hashes
 
 WINDOW = 20
@@ -123,6 +123,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pa.concat_tables(out)
 
     cells = laid.groupBy("part").applyInArrow(ask, "part long, bucket long, hashes binary")
-    answers = store(cells.groupBy("bucket").applyInArrow(answer, "part long, bucket long, repeated binary"), "repeats")
+    answers = cells.groupBy("bucket").applyInArrow(answer, "part long, bucket long, repeated binary")
     return laid.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
         remove, "doc_id long, text string, n_words long, n_removed long, removed array<struct<first: long, end: long>>")

@@ -29,8 +29,13 @@ def to_points(df: DataFrame, metric_cols: dict[str, str], time_col: str = "time"
 
 
 def metric_points(requests: DataFrame, threshold: int = settings.ABNORMAL_THRESHOLD) -> DataFrame:
-    """All points of every minute with requests: pv_min, errcounts, errs<code> per code seen,
-    uv_Min, abnormalIPCounts (0 included), uvTotal and the four latency percentiles."""
+    """All points of every minute with requests: those of ``minute_points``, and uvTotal."""
+    return minute_points(requests, threshold).unionByName(to_points(visitors.daily_visitors(requests), {"uv": "uvTotal"}))
+
+
+def minute_points(requests: DataFrame, threshold: int = settings.ABNORMAL_THRESHOLD) -> DataFrame:
+    """Points that depend on one minute's requests alone: pv_min, errcounts, errs<code> per code
+    seen, uv_Min, abnormalIPCounts (0 included) and the four latency percentiles."""
     summary = traffic.request_summary(requests, codes=())
     base = to_points(summary, {"pv_minute": "pv_min", "errs_minute": "errcounts", "uv_minute": "uv_Min"})
     codes = traffic.errors_by_status(requests).select(
@@ -42,10 +47,9 @@ def metric_points(requests: DataFrame, threshold: int = settings.ABNORMAL_THRESH
         F.lit(settings.METRIC_COUNTER_TYPE).alias("counterType"), F.lit(settings.METRIC_TAGS).alias("tags"))
     abnormal = to_points(traffic.abnormal_ip_counts(traffic.requests_by_ip(requests), threshold),
                          {"n": "abnormalIPCounts"})
-    daily = to_points(visitors.daily_visitors(requests), {"uv": "uvTotal"})
     lat = latency.exact_percentiles(traffic.with_window(requests, 60), ["time"])
     pens = to_points(lat, {name: name for _, name in settings.LEVELS})
-    return base.unionByName(codes).unionByName(abnormal).unionByName(daily).unionByName(pens)
+    return base.unionByName(codes).unionByName(abnormal).unionByName(pens)
 
 
 def metric_bodies(points: DataFrame) -> DataFrame:

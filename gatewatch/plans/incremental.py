@@ -1,13 +1,11 @@
-"""Batch jobs that write stored result tables, runnable repeatedly over growing input.
+"""Batch jobs that correct stored result tables: from archived log files, and after late requests.
 
-``run_minute_report`` is the batch form of the streaming application's first report: it reads
-only records after the last processed offset of each partition, quarantines rejects, appends
-requests_minute rows whose minute is not stored yet, and then records the processed offsets, so
-a stopped job resumes from offset + 1 and a replay adds nothing.
+``streaming.app`` with the trigger ``availableNow`` is the job that appends new minutes.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,38 +15,10 @@ from gatewatch import settings
 from gatewatch.functions.timeutil import local_day
 from gatewatch.operators import parse, traffic, visitors
 from gatewatch.operators.restate import late_minutes
+from gatewatch.plans import reports
 from gatewatch.sinks import tables
 from gatewatch.sources.files import log_file_lines, read_log_folder
 
-PARTITION = ["topic", "partition"]
-
-
-def unprocessed(records: DataFrame, ledger_path: str) -> DataFrame:
-    """Records after each partition's last processed offset (all records of new partitions)."""
-    spark = records.sparkSession
-    if not tables.exists(spark, ledger_path):
-        return records
-    done = spark.read.parquet(ledger_path).groupBy(*PARTITION).agg(F.max("offset").alias("_done"))
-    joined = records.join(done, PARTITION, "left")
-    return joined.filter(F.col("_done").isNull() | (F.col("offset") > F.col("_done"))).drop("_done")
-
-
-def run_minute_report(records: DataFrame, store: str) -> dict[str, int]:
-    """Process new records into ``<store>/requests_minute``, ``<store>/rejected_lines`` and the
-    offset ledger ``<store>/offsets``; return row counts written."""
-    spark = records.sparkSession
-    ledger = os.path.join(store, "offsets")
-    fresh = unprocessed(records, ledger)
-    classified = settings.materialize(parse.classify_records(fresh))
-    rejects = parse.rejected_lines(classified).withColumn("quarantined_at", F.current_timestamp())
-    n_rejects = _append_keyed(rejects, os.path.join(store, "rejected_lines"), ["topic", "partition", "offset"])
-    summary = traffic.request_summary(parse.typed_requests(classified))
-    n_rows = tables.append_new_rows(summary, os.path.join(store, "requests_minute"), ["time"])
-    progress = fresh.groupBy(*PARTITION).agg(F.max("offset").alias("offset"))
-    progress.write.mode("append").parquet(ledger)
-    return {"requests_minute": n_rows, "rejected_lines": n_rejects}
-
-
 def _append_keyed(df: DataFrame, path: str, keys: list[str]) -> int:
     spark = df.sparkSession
     if tables.exists(spark, path):
@@ -63,6 +33,20 @@ def _append_keyed(df: DataFrame, path: str, keys: list[str]) -> int:
         df.unpersist()
 
 
+# Midnight of 2025-03-15 in the reports' zone.
+CUTOFF = dt.datetime(2025, 3, 14, 16, 0, tzinfo=dt.timezone.utc)
+
+
+def result_table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored requests_minute table after a job that had written the minutes before ``CUTOFF``
+    appends the whole report, twice: each minute is there once."""
+    report = settings.stored(reports.minute_request_report(spark, tables_dir), "report")
+    path = settings.run_dir(spark, "requests_minute")
+    for rows in (report.filter(F.col("time") < F.lit(CUTOFF)), report, report):
+        tables.append_new_rows(rows, path, ["time"])
+    return tables.read_table(spark, path).select(*reports.SUMMARY_COLUMNS)
+
+
 def backfill_from_folder(spark: SparkSession, folder: str, store: str) -> DataFrame:
     """Rebuild requests_minute rows from archived log files and replace the covered minutes.
 
@@ -85,7 +69,6 @@ def restate_late(requests: DataFrame, store: str, delay_seconds: int = 600) -> D
     affected = settings.materialize(late_minutes(requests, delay_seconds))
     tables.replace_windows(affected.drop("late"), os.path.join(store, "requests_minute"))
     days = affected.select(local_day(F.col("time"), settings.ZONE_OFFSET_SECONDS).alias("day")).distinct()
-    daily = visitors.daily_visitors(requests).withColumn("day", local_day(F.col("time"), settings.ZONE_OFFSET_SECONDS))
-    restated_days = daily.join(days, "day", "left_semi").drop("day")
-    tables.replace_windows(restated_days, os.path.join(store, "uv_day"))
+    of_days = requests.withColumn("day", local_day(F.col("ts"), settings.ZONE_OFFSET_SECONDS)).join(days, "day", "left_semi")
+    tables.replace_windows(visitors.daily_visitors(of_days.drop("day")), os.path.join(store, "uv_day"))
     return affected

@@ -102,9 +102,9 @@ def time_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _metric_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The request columns the five metric reports read, parsed once and checkpointed."""
+    """The request columns the five metric reports read, parsed once and stored by column."""
     req = inputs.requests(spark, tables_dir, ("ts", "ip", "status", "device_id", "latency"))
-    return settings.materialize(req)
+    return settings.stored(req, "metric_requests")
 
 
 def metric_push_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,80 +10,70 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gatewatch import settings
-from gatewatch.operators import geo
+from gatewatch.operators import geo, metrics
 from gatewatch.plans import inputs
 from gatewatch.sources import tables
-from gatewatch.streaming import jobs
+from gatewatch.streaming import app, jobs
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.stored_topic_stream(spark, tables.table_path(tables_dir, "log_messages"))
 
 
-def _run(spark: SparkSession, name: str, stream: jobs.StateStream) -> str:
+def _lines(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Stream the stored topic into a table of lines; return its folder."""
     root = settings.run_dir(spark, name)
-    jobs.start(stream, root).awaitTermination()
+    jobs.start_lines(_records(spark, tables_dir), root, copies=True).awaitTermination()
     return root
 
 
+def _run(stream: jobs.StateStream, root: str) -> None:
+    jobs.start(stream, root).awaitTermination()
+
+
 def stream_request_summary(spark: SparkSession, tables_dir: str, delay: str = "30 hours") -> DataFrame:
-    """Per-minute request summary kept as (minute, device) state; rejects quarantined alongside."""
-    root = settings.run_dir(spark, "stream_request_summary")
-    records = _records(spark, tables_dir)
-    summary = jobs.start(jobs.StateStream("summary", jobs.summary_state(jobs.request_stream(records, delay)),
-                                          ["time", "device_id"]), root)
-    quarantine = jobs.start_quarantine(jobs.reject_stream(records, delay), root)
-    summary.awaitTermination()
-    quarantine.awaitTermination()
+    """Per-minute request summary kept as (minute, device) state; rejects are stored alongside."""
+    root = _lines(spark, tables_dir, "stream_request_summary")
+    _run(jobs.StateStream("summary", jobs.summary_state(jobs.request_stream(spark, root, delay)), ["time", "device_id"]), root)
     return jobs.final_summary(spark, root)
 
 
 def stream_daily_visitors(spark: SparkSession, tables_dir: str, delay: str = "30 hours") -> DataFrame:
     """Approximate distinct devices per local day, kept as one sketch per day in state."""
-    req = jobs.request_stream(_records(spark, tables_dir), delay)
-    root = _run(spark, "stream_daily_visitors", jobs.StateStream("day_sketch", jobs.day_sketch_state(req), ["day_start"]))
+    root = _lines(spark, tables_dir, "stream_daily_visitors")
+    _run(jobs.StateStream("day_sketch", jobs.day_sketch_state(jobs.request_stream(spark, root, delay)), ["day_start"]), root)
     return jobs.final_daily_visitors(spark, root)
 
 
 def stream_abnormal_ips(spark: SparkSession, tables_dir: str, delay: str = "30 hours") -> DataFrame:
     """Addresses above the per-minute threshold, from (minute, ip) counts kept in state."""
-    req = jobs.request_stream(_records(spark, tables_dir), delay)
-    root = _run(spark, "stream_abnormal_ips", jobs.StateStream("by_ip", jobs.ip_state(req), ["time", "ip"]))
+    root = _lines(spark, tables_dir, "stream_abnormal_ips")
+    _run(jobs.StateStream("by_ip", jobs.ip_state(jobs.request_stream(spark, root, delay)), ["time", "ip"]), root)
     return jobs.final_abnormal(spark, root)
 
 
 def stream_latency_percentiles(spark: SparkSession, tables_dir: str, delay: str = "30 hours") -> DataFrame:
     """Exact per-minute percentiles from a per-minute latency histogram kept in state."""
-    req = jobs.request_stream(_records(spark, tables_dir), delay)
-    root = _run(spark, "stream_latency_percentiles", jobs.StateStream("latency", jobs.latency_state(req),
-                                                                      ["time", "latency"]))
+    root = _lines(spark, tables_dir, "stream_latency_percentiles")
+    _run(jobs.StateStream("latency", jobs.latency_state(jobs.request_stream(spark, root, delay)), ["time", "latency"]), root)
     return jobs.final_latency(spark, root)
 
 
 def stream_traffic_by_location(spark: SparkSession, tables_dir: str, delay: str = "30 hours") -> DataFrame:
-    """Requests per minute and location: a stream-static join with the resolved range segments."""
-    lookup, small = geo.prepare_lookup(inputs.ranges(spark, tables_dir))
-    req = jobs.request_stream(_records(spark, tables_dir), delay)
-    state = jobs.ip_state(req, lookup, broadcast=small)
-    root = _run(spark, "stream_traffic_by_location", jobs.StateStream("by_location", state, ["time", "ip", "location"]))
-    return jobs.final_locations(spark, root)
-
-
-def stream_rejected_lines(spark: SparkSession, tables_dir: str, delay: str = "30 hours") -> DataFrame:
-    """Rejected lines appended to a quarantine table as they arrive, once per record."""
-    root = settings.run_dir(spark, "stream_rejected_lines")
-    jobs.start_quarantine(jobs.reject_stream(_records(spark, tables_dir), delay), root).awaitTermination()
-    return jobs.final_rejects(spark, root)
+    """Requests per minute and location: (minute, ip) counts, located when the report is read."""
+    root = _lines(spark, tables_dir, "stream_traffic_by_location")
+    _run(jobs.StateStream("by_ip", jobs.ip_state(jobs.request_stream(spark, root, delay)), ["time", "ip"]), root)
+    return jobs.final_locations(spark, root, inputs.ranges(spark, tables_dir))
 
 
-def streaming_log_metrics(spark: SparkSession, tables_dir: str, delay: str = "30 hours") -> DataFrame:
-    """Run the whole application over the stored topic: every report from one parsed stream,
-    the quarantine, and the metric publisher. Returns the published JSON bodies per minute.
+def stream_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines, stored as they arrive, once per record."""
+    return app.rejects(spark, _lines(spark, tables_dir, "stream_rejected_lines"))
 
-    The delay exceeds the stored topic's worst lateness, so nothing is left to restatement."""
-    from gatewatch.streaming import app
 
+def streaming_log_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole application over the stored topic; return the published JSON body of each minute."""
     root = settings.run_dir(spark, "streaming_log_metrics")
     lookup, small = geo.prepare_lookup(inputs.ranges(spark, tables_dir))
-    app.run_until_done(_records(spark, tables_dir), root, lookup, small, delay=delay)
-    return spark.read.parquet(f"{root}/published").drop("batch_id")
+    app.start_pipeline(_records(spark, tables_dir), root, lookup, small, copies=True).awaitTermination()
+    return metrics.metric_bodies(app.published(spark, root))

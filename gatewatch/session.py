@@ -11,11 +11,13 @@ from pyspark.sql import SparkSession
 _MB = 1 << 20
 
 
-def scale_settings(input_bytes: int, cores: int, target_partition_mb: int = 256) -> dict[str, str]:
+def scale_settings(input_bytes: int, cores: int, target_partition_mb: int = 256,
+                   max_shuffle_partitions: int = 100_000) -> dict[str, str]:
     """Settings sized for ``input_bytes`` of raw input on ``cores`` executor cores.
 
     * Scan splits of ``target_partition_mb`` keep a task's input in executor memory.
-    * Shuffles start with one partition per split (at least three per core, at most 100,000)
+    * Shuffles start with one partition per split (at least three per core, at most
+      ``max_shuffle_partitions``, since blocks grow with their square; beyond it, partitions grow)
       and AQE coalesces them to the advisory size after partial aggregation shrinks the data.
     * AQE splits skewed partitions of joins and rebalances skewed aggregation inputs, so a key
       holding a large share of rows is spread over several tasks.
@@ -23,7 +25,7 @@ def scale_settings(input_bytes: int, cores: int, target_partition_mb: int = 256)
       spills to local disk and restarts replay only recent changes.
     """
     splits = max(1, input_bytes // (target_partition_mb * _MB))
-    shuffle = int(min(100_000, max(3 * cores, splits)))
+    shuffle = int(min(max_shuffle_partitions, max(3 * cores, splits)))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -42,7 +42,7 @@ def append_new_rows(df: DataFrame, path: str, keys: list[str], time_col: str = "
     batch = _with_day(df, time_col, offset_seconds).persist()
     try:
         if exists(spark, path):
-            stored = spark.read.parquet(path)
+            stored = spark.read.schema(batch.schema).parquet(path)
             days = batch.select("day").distinct()
             stored_keys = stored.join(days, "day", "left_semi").select(*keys, "day")
             new = batch.join(stored_keys, [*keys, "day"], "left_anti")
@@ -66,7 +66,7 @@ def replace_windows(df: DataFrame, path: str, time_col: str = "time",
     spark = df.sparkSession
     batch = _with_day(df, time_col, offset_seconds)
     if exists(spark, path):
-        stored = spark.read.parquet(path)
+        stored = spark.read.schema(batch.schema).parquet(path)  # a table without rows has no schema
         days = batch.select("day").distinct()
         kept = stored.join(days, "day", "left_semi").join(batch.select(time_col), time_col, "left_anti")
         rebuilt = kept.unionByName(batch.select(*kept.columns))
@@ -74,12 +74,8 @@ def replace_windows(df: DataFrame, path: str, time_col: str = "time",
         rebuilt = batch
     staging = staging or settings.run_dir(spark, "staging")
     rebuilt.write.mode("overwrite").partitionBy("day").parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.parquet(staging).write.mode("overwrite").partitionBy("day").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (spark.read.schema(rebuilt.schema).parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,12 +31,14 @@ def kafka_options(
     max_per_trigger: int | None = None,
     starting_offsets: str | None = None,
     min_partitions: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> dict[str, str]:
     """Options of Spark's Kafka source for one topic.
 
     Without a checkpoint the stream starts at the earliest offsets when ``from_start`` is set,
-    else at the latest, or at ``starting_offsets`` (Kafka source JSON) when given. An offset that
-    is no longer on the broker is skipped rather than failing the job. ``min_partitions`` splits
+    else at the latest, or at ``starting_offsets`` (Kafka source JSON, see ``starting_offsets_json``)
+    when given. Offsets that are no longer on the broker fail the job, unless ``fail_on_data_loss``
+    is off: then they are skipped. ``min_partitions`` splits
     large offset ranges into more tasks than there are Kafka partitions, so a hot partition is
     read by several tasks.
     """
@@ -42,7 +46,7 @@ def kafka_options(
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets or ("earliest" if from_start else "latest"),
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     if max_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
@@ -51,6 +55,14 @@ def kafka_options(
     return opts
 
 
+def starting_offsets_json(offsets: DataFrame) -> str:
+    """``starting_offsets`` for ``kafka_options`` from rows (topic, partition, next_offset), one for each partition."""
+    start: dict[str, dict[str, int]] = {}
+    for r in offsets.select("topic", "partition", "next_offset").collect():
+        start.setdefault(r["topic"], {})[str(r["partition"])] = r["next_offset"]
+    return json.dumps(start)
+
+
 def read_kafka(spark: SparkSession, servers: str, topic: str, **kw) -> DataFrame:
     """Batch read of a Kafka topic (needs the spark-sql-kafka connector on the classpath)."""
     return spark.read.format("kafka").options(**kafka_options(servers, topic, **kw)).load()

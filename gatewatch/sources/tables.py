@@ -14,19 +14,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over all cores when its scan yields fewer tasks than cores.
-
-    A large input already scans in many tasks and is returned unchanged, so filters keep being
-    pushed into the scan. Only a small input held in few files or row groups is round-robined
-    and checkpointed to the shared folder: the checkpoint stops the optimizer from pushing the
-    parsing filters back below the exchange into the single scan task.
-    """
-    from gatewatch import settings
-
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return settings.materialize(df.repartition(cores))
-    return df

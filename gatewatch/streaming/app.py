@@ -1,15 +1,13 @@
-"""The whole streaming application: one parsed stream fanned out to every report.
-
-``start_pipeline`` starts an ingest query that parses and de-duplicates the topic once into a
-typed request table (exactly-once file sink), the reject quarantine, and one query per report
-streaming that table, each with its own checkpoint below ``root``: per-minute summary, error
-codes, per-address counts, location counts, latency histogram, minute and day sketches.
-
-A publisher query follows the summary changelog as a file stream; for each batch of changed
-minutes (and the later minutes of their days, whose running device estimate they change) it
-rebuilds the metric points from the latest state of every report and delivers them. Metrics
-trail the reports by one trigger and are eventually consistent; a restart resumes from the
-checkpoints.
+"""The live application: one stream that keeps every result table and metric up to date.
+
+Each micro-batch of records is parsed once and stored. Then every report recomputes the minutes
+that the batch touched, from the stored requests, and replaces them in its result table; the
+points of those minutes are published. So a late request corrects its own minute however late it
+is, no watermark drops anything, and a batch that runs again after a failure leaves the same tables.
+With the trigger ``availableNow`` the same stream is a batch job that resumes where it stopped.
+
+Tables below ``root``, partitioned by local day: lines (requests and rejects), requests_minute,
+latency, abnormal_ip, uv_province, minute_sketches, uv_day, and points as they were published.
 """
 
 from __future__ import annotations
@@ -17,161 +15,122 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatewatch import settings
-from gatewatch.functions.timeutil import local_day
-from gatewatch.operators import latency, metrics, traffic
+from gatewatch.functions.ip import ip_to_number
+from gatewatch.functions.timeutil import local_day, minute_start
+from gatewatch.operators import geo, latency, metrics, traffic, visitors
+from gatewatch.operators.parse import classify, decode_payload, filter_methods
+from gatewatch.sinks import tables
 from gatewatch.sinks.http import push_metrics
-from gatewatch.streaming import jobs
-from gatewatch.streaming.changelog import ensure_dir
-
-
-def start_reports(spark: SparkSession, root: str, lookup: DataFrame | None = None, broadcast: bool = True,
-                  delay: str = jobs.DEFAULT_DELAY, trigger: dict | None = None) -> dict[str, StreamingQuery]:
-    """Start one query per report, each streaming the typed request table under ``root``."""
-    req = jobs.request_table_stream(spark, root, delay)
-    streams = [
-        jobs.StateStream("summary", jobs.summary_state(req), ["time", "device_id"]),
-        jobs.StateStream("errors", jobs.errors_state(req), ["time", "status"]),
-        jobs.StateStream("by_ip", jobs.ip_state(req), ["time", "ip"]),
-        jobs.StateStream("latency", jobs.latency_state(req), ["time", "latency"]),
-        jobs.StateStream("minute_sketch", jobs.minute_sketch_state(req), ["time"]),
-        jobs.StateStream("day_sketch", jobs.day_sketch_state(req), ["day_start"]),
-    ]
-    if lookup is not None:
-        streams.append(jobs.StateStream("by_location", jobs.ip_state(req, lookup, broadcast),
-                                        ["time", "ip", "location"]))
-    return {s.name: jobs.start(s, root, trigger) for s in streams}
+from gatewatch.sources.kafka import RECORD_ID
 
 
-def start_pipeline(records: DataFrame, root: str, lookup: DataFrame | None = None, broadcast: bool = True,
-                   delay: str = jobs.DEFAULT_DELAY, trigger: dict | None = None) -> dict[str, StreamingQuery]:
-    """Start the whole application on a live trigger: the request table, the quarantine and every
-    report. The topic is read twice (requests and rejects) and parsed once per record for reports."""
+def store_lines(records: DataFrame, root: str, batch_id: int, copies: bool) -> DataFrame:
+    """Parse a batch of records, store its requests and rejects, and return them.
+
+    A Kafka source reads each offset once. A stored copy of a topic (``copies``) may hold records
+    twice; those carry the same arrival time, so only stored lines of the batch's own span of
+    arrival times are searched for them.
+    """
     spark = records.sparkSession
-    queries = {
-        "requests": jobs.start_request_table(records, root, delay, trigger),
-        "rejected_lines": jobs.start_quarantine(jobs.reject_stream(records, delay), root, trigger),
+    decoded = decode_payload(records.filter("value IS NOT NULL"), keep=(*RECORD_ID, "timestamp"))
+    lines = classify(filter_methods(decoded))
+    lines = lines.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    lines = lines.withColumn("day", local_day(F.coalesce("ts", "arrival"), settings.ZONE_OFFSET_SECONDS))
+    folder = os.path.join(root, "lines")
+    if copies:
+        lines = lines.distinct()
+        if tables.exists(spark, folder):
+            first, last = records.agg(F.min("timestamp"), F.max("timestamp")).first()
+            stored = spark.read.parquet(folder).where(F.col("batch_id") != batch_id)
+            stored = stored.where(F.col("arrival").between(F.lit(first), F.lit(last)))
+            lines = lines.join(stored.select(*RECORD_ID), RECORD_ID, "left_anti")
+    path = os.path.join(folder, f"batch_id={batch_id}")
+    lines.write.mode("overwrite").partitionBy("day").parquet(path)
+    return spark.read.schema(lines.schema).parquet(path)
+
+
+def requests(spark: SparkSession, root: str) -> DataFrame:
+    """All stored requests, with their local day."""
+    return spark.read.parquet(os.path.join(root, "lines")).where("reason IS NULL").drop("reason", "line", "batch_id")
+
+
+def rejects(spark: SparkSession, root: str) -> DataFrame:
+    """All quarantined lines with their reasons."""
+    lines = spark.read.parquet(os.path.join(root, "lines")).where("reason IS NOT NULL")
+    return lines.select(*RECORD_ID, "line", "reason")
+
+
+def _of_minutes(spark: SparkSession, root: str, minutes: DataFrame) -> DataFrame:
+    """Stored requests of ``minutes``; the bounds let the scan skip other days and row groups."""
+    first, last = minutes.agg(F.min("time"), F.max("time")).first()
+    days = [r[0] for r in minutes.select(local_day(F.col("time"), settings.ZONE_OFFSET_SECONDS)).distinct().collect()]
+    found = requests(spark, root).where(F.col("day").isin(days) & (F.col("ts") >= F.lit(first)))
+    found = found.where(F.col("ts") < F.lit(last) + F.expr("INTERVAL 1 MINUTE")).withColumn("time", minute_start(F.col("ts")))
+    return found.join(minutes, "time", "left_semi").drop("time", "day")
+
+
+def update_tables(spark: SparkSession, root: str, minutes: DataFrame, lookup: DataFrame | None = None,
+                  broadcast: bool = True) -> DataFrame:
+    """Recompute ``minutes`` (time) in every result table; return the metric points that changed."""
+    touched = settings.stored(_of_minutes(spark, root, minutes), "touched")
+    by_ip = settings.stored(traffic.requests_by_ip(touched), "by_ip")
+    reports = {
+        "requests_minute": traffic.request_summary(touched),
+        "latency": latency.exact_percentiles(traffic.with_window(touched, 60), ["time"]),
+        "abnormal_ip": traffic.abnormal_ips(by_ip),
+        "minute_sketches": visitors.window_sketches(touched, 60),
     }
-    queries.update(start_reports(spark, root, lookup, broadcast, delay, trigger))
-    return queries
+    if lookup is not None:
+        located = geo.locate(by_ip.withColumn("ip_num", ip_to_number(F.col("ip"))), lookup, broadcast=broadcast)
+        reports["uv_province"] = located.groupBy("time", F.col("location").alias("province")).agg(
+            F.sum("frequency").alias("uv"), F.count(F.lit(1)).alias("distinct_ips"))
+    for name, rows in reports.items():
+        tables.replace_windows(rows, os.path.join(root, name))
+
+    # A day's running estimate changes from its first touched minute on, but often not at all.
+    days = minutes.select(local_day(F.col("time"), settings.ZONE_OFFSET_SECONDS).alias("day")).distinct()
+    sketches = spark.read.parquet(os.path.join(root, "minute_sketches")).join(F.broadcast(days), "day", "left_semi")
+    daily, path = visitors.running_daily_estimate(sketches).drop("day"), os.path.join(root, "uv_day")
+    if tables.exists(spark, path):
+        daily = daily.join(tables.read_table(spark, path), daily.columns, "left_anti")
+    daily = settings.stored(daily, "uv_day")
+    tables.replace_windows(daily, path)
+    return metrics.minute_points(touched).unionByName(metrics.to_points(daily, {"uv": "uvTotal"}))
+
+
+def published(spark: SparkSession, root: str) -> DataFrame:
+    """The latest published value of every metric and minute."""
+    points = spark.read.parquet(os.path.join(root, "points"))
+    values = [c for c in metrics.POINT_COLUMNS if c not in ("metric", "timestamp")]
+    newest = points.groupBy("metric", "timestamp").agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+    return newest.select("metric", "timestamp", "v.*").select(*metrics.POINT_COLUMNS)
 
 
-def points_for(spark: SparkSession, root: str, minutes: DataFrame | None = None,
-               threshold: int = settings.ABNORMAL_THRESHOLD) -> DataFrame:
-    """Metric points from the latest report state, for ``minutes`` (all minutes when None).
+def start_pipeline(records: DataFrame, root: str, lookup: DataFrame | None = None, broadcast: bool = True,
+                   url: str | None = None, transport: Callable[[str, str], int] | None = None,
+                   copies: bool = False, trigger: dict | None = None) -> StreamingQuery:
+    """Start the application on a stream of Kafka ``records``.
 
-    Reports that have not written any state yet (just after start) contribute no points.
+    ``lookup`` and ``broadcast`` come from ``geo.prepare_lookup``; without them there is no
+    uv_province. Changed points go to ``url`` (or ``transport``), at least once.
     """
-
-    def only(df: DataFrame, col: str = "time") -> DataFrame:
-        return df if minutes is None else df.join(minutes.withColumnRenamed("time", col), col, "left_semi")
-
-    def ready(name: str) -> bool:
-        return jobs.has_output(spark, root, name)
-
-    frames = []
-    if ready("summary"):
-        summary = traffic.summarize_partials(only(jobs.latest(spark, root, "summary", ["time", "device_id"])),
-                                             ["time"], codes=())
-        frames.append(metrics.to_points(summary, {"pv_minute": "pv_min", "errs_minute": "errcounts",
-                                                  "uv_minute": "uv_Min"}))
-    if ready("errors"):
-        frames.append(_code_points(only(jobs.latest(spark, root, "errors", ["time", "status"]))))
-    if ready("by_ip"):
-        by_ip = only(jobs.latest(spark, root, "by_ip", ["time", "ip"]))
-        frames.append(metrics.to_points(traffic.abnormal_ip_counts(by_ip, threshold), {"n": "abnormalIPCounts"}))
-    if ready("latency"):
-        hist = only(jobs.latest(spark, root, "latency", ["time", "latency"]))
-        frames.append(metrics.to_points(latency.percentiles_from_histogram(hist, ["time"]),
-                                        {name: name for _, name in settings.LEVELS}))
-    if ready("minute_sketch"):
-        frames.append(metrics.to_points(_running_daily(spark, root, minutes), {"uv": "uvTotal"}))
-    if not frames:
-        schema = "endpoint string, metric string, timestamp bigint, step int, value double, counterType string, tags string"
-        return spark.createDataFrame([], schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def _code_points(errors: DataFrame) -> DataFrame:
-    wide = errors.select("time", F.concat(F.lit("errs"), F.col("status").cast("string")).alias("metric"),
-                         F.col("n").cast("double").alias("value"))
-    return wide.select(
-        F.lit(settings.METRIC_ENDPOINT).alias("endpoint"), "metric",
-        F.floor(F.unix_micros("time") / 1_000_000).cast("long").alias("timestamp"),
-        F.lit(settings.METRIC_STEP).alias("step"), "value",
-        F.lit(settings.METRIC_COUNTER_TYPE).alias("counterType"), F.lit(settings.METRIC_TAGS).alias("tags"))
-
-
-def _running_daily(spark: SparkSession, root: str, minutes: DataFrame | None) -> DataFrame:
-    """Estimated devices of each minute's local day up to its end, from the minute sketches."""
-    sketches = jobs.latest(spark, root, "minute_sketch", ["time"]).withColumn(
-        "day", local_day(F.col("time"), settings.ZONE_OFFSET_SECONDS))
-    if minutes is not None:
-        days = minutes.select(local_day(F.col("time"), settings.ZONE_OFFSET_SECONDS).alias("day")).distinct()
-        sketches = sketches.join(days, "day", "left_semi")
-    so_far = Window.partitionBy("day").orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = sketches.select("time", F.hll_sketch_estimate(F.hll_union_agg("sketch", True).over(so_far)).alias("uv"))
-    return out if minutes is None else out.join(minutes, "time", "left_semi")
-
-
-def affected_minutes(changes: DataFrame, root: str) -> DataFrame:
-    """Minutes whose points may have changed: the touched minutes, plus every later stored minute
-    of the same local day, since the day's running device estimate of those depends on them."""
-    spark = changes.sparkSession
-    touched = changes.select("time").distinct()
-    if not jobs.has_output(spark, root, "minute_sketch"):
-        return touched
-    day = local_day(F.col("time"), settings.ZONE_OFFSET_SECONDS)
-    first = touched.groupBy(day.alias("day")).agg(F.min("time").alias("first"))
-    stored = jobs.latest(spark, root, "minute_sketch", ["time"]).select("time", day.alias("day"))
-    later = stored.join(first, "day").filter(F.col("time") >= F.col("first")).select("time")
-    return touched.unionByName(later).distinct()
-
-
-def start_publisher(spark: SparkSession, root: str, url: str | None,
-                    transport: Callable[[str, str], int] | None = None,
-                    trigger: dict | None = None) -> StreamingQuery:
-    """Follow the summary changelog and deliver the changed minutes' metric points."""
-    changelog = os.path.join(root, "summary", "changelog")
-    ensure_dir(spark, changelog)  # the publisher may start before the first summary batch
-    changes = spark.readStream.schema(jobs.summary_changelog_schema()).parquet(changelog)
-    published = os.path.join(root, "published")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        bodies = metrics.metric_bodies(points_for(batch.sparkSession, root, affected_minutes(batch, root)))
-        bodies.write.mode("overwrite").parquet(os.path.join(published, f"batch_id={batch_id}"))
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        lines = store_lines(batch, root, batch_id, copies)
+        minutes = lines.where("reason IS NULL").select(minute_start(F.col("ts")).alias("time")).distinct()
+        minutes = settings.stored(minutes, "minutes")
+        if minutes.isEmpty():
+            return
+        path = os.path.join(root, "points", f"batch_id={batch_id}")
+        update_tables(spark, root, minutes, lookup, broadcast).write.mode("overwrite").parquet(path)
         if url is not None or transport is not None:
-            push_metrics(batch.sparkSession.read.parquet(os.path.join(published, f"batch_id={batch_id}")),
-                         url or "", transport)
+            push_metrics(metrics.metric_bodies(spark.read.parquet(path)), url or "", transport)
 
-    return (changes.writeStream.foreachBatch(publish)
-            .option("checkpointLocation", os.path.join(root, "publisher", "checkpoint"))
+    return (records.writeStream.foreachBatch(process)
+            .option("checkpointLocation", os.path.join(root, "checkpoint"))
             .trigger(**(trigger or {"availableNow": True})).start())
-
-
-def run_until_done(records: DataFrame, root: str, lookup: DataFrame | None = None, broadcast: bool = True,
-                   url: str | None = None, transport=None, delay: str = jobs.DEFAULT_DELAY) -> dict[str, StreamingQuery]:
-    """Consume the available input: build the request table and quarantine, then run every
-    report over it, then publish the changed minutes."""
-    spark = records.sparkSession
-    queries = {
-        "requests": jobs.start_request_table(records, root, delay),
-        "rejected_lines": jobs.start_quarantine(jobs.reject_stream(records, delay), root),
-    }
-    for q in queries.values():
-        q.awaitTermination()
-    reports = start_reports(spark, root, lookup, broadcast, delay)
-    for q in reports.values():
-        q.awaitTermination()
-    queries.update(reports)
-    pub = start_publisher(spark, root, url, transport)
-    pub.awaitTermination()
-    queries["publisher"] = pub
-    return queries

@@ -4,11 +4,6 @@ Streaming aggregates run in update mode: every micro-batch emits the current val
 it touched. ``write_batch`` stores those rows under ``batch_id=<n>``, overwriting that folder if
 the batch is replayed after a failure, so the sink is idempotent and the stream exactly-once.
 ``latest`` keeps, per key, the row of the highest batch, which is the key's current value.
-
-``compact`` writes the latest view up to a batch as a snapshot beside the changelog; readers then
-take that snapshot plus only the later batches (partition pruning on ``batch_id`` skips the
-rest), so reading cost follows the live keys, not the stream's age. Old batch folders are left
-for the storage's retention policy.
 """
 
 from __future__ import annotations
@@ -19,15 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
 def ensure_dir(spark: SparkSession, path: str) -> None:
     """Create ``path`` (and parents) on its file system if it does not exist."""
     jvm = spark.sparkContext._jvm
@@ -38,7 +24,6 @@ def ensure_dir(spark: SparkSession, path: str) -> None:
 class Changelog:
     def __init__(self, root: str):
         self.root = root
-        self.snapshots = root.rstrip("/") + "_snapshots"
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(os.path.join(self.root, f"batch_id={batch_id}"))
@@ -46,40 +31,9 @@ class Changelog:
     def rows(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.root)
 
-    def _snapshot(self, spark: SparkSession) -> int | None:
-        done = [int(n.split("=", 1)[1]) for n in _list_dirs(spark, self.snapshots)
-                if n.startswith("upto=") and n.split("=", 1)[1].isdigit()]
-        return max(done) if done else None
-
     def latest(self, spark: SparkSession, keys: list[str]) -> DataFrame:
         """Current value per key: the row from the latest batch that touched it."""
         df = self.rows(spark)
-        upto = self._snapshot(spark)
-        if upto is not None:
-            snap = spark.read.parquet(os.path.join(self.snapshots, f"upto={upto}"))
-            df = snap.withColumn("batch_id", F.lit(upto)).unionByName(
-                df.filter(F.col("batch_id") > upto), allowMissingColumns=True)
         values = [c for c in df.columns if c not in keys and c != "batch_id"]
         best = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-    def compact(self, spark: SparkSession, keys: list[str]) -> int | None:
-        """Snapshot the latest view as of the newest written batch; return that batch id."""
-        batches = [int(n.split("=", 1)[1]) for n in _list_dirs(spark, self.root) if n.startswith("batch_id=")]
-        if not batches:
-            return None
-        upto = max(batches)
-        done = self._snapshot(spark)
-        if done is not None and done >= upto:
-            return done
-        source = self.rows(spark)
-        prior = (spark.read.parquet(os.path.join(self.snapshots, f"upto={done}")).withColumn("batch_id", F.lit(done))
-                 if done is not None else None)
-        upto_rows = source.filter(F.col("batch_id") <= upto)
-        if prior is not None:
-            upto_rows = prior.unionByName(upto_rows.filter(F.col("batch_id") > done), allowMissingColumns=True)
-        values = [c for c in upto_rows.columns if c not in keys and c != "batch_id"]
-        snap = upto_rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")).select(
-            *keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-        snap.write.mode("overwrite").parquet(os.path.join(self.snapshots, f"upto={upto}"))
-        return upto

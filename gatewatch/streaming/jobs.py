@@ -1,8 +1,8 @@
 """Streaming report jobs.
 
-Records are parsed with the batch operators, then de-duplicated by record id within an
-event-time watermark (redelivered copies carry the same logged time), so one watermark on the
-request time serves both the de-duplication and the windowed aggregates.
+``start_lines`` parses a topic into a table of requests; each report streams that table with a
+watermark on the logged time. Use these for one report at a time. ``streaming.app`` keeps all result
+tables, and has no watermark.
 
 State is kept at the finest grain each report needs, e.g. (minute, device) for the request
 summary: update mode then emits exact running values for every touched key, and the per-minute
@@ -24,12 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 from gatewatch import settings
 from gatewatch.functions.timeutil import local_day
 from gatewatch.operators import geo, latency, traffic
-from gatewatch.operators.parse import classify, decode_payload, filter_methods
-from gatewatch.sources.kafka import RECORD_ID, normalize_records
-from gatewatch.streaming.changelog import Changelog
+from gatewatch.functions.text import strip_controls, strip_line_ends
+from gatewatch.operators.parse import decode_payload
+from gatewatch.sources.kafka import normalize_records
+from gatewatch.streaming.app import store_lines
+from gatewatch.streaming.changelog import Changelog, ensure_dir
 
 # Event-time watermark. State is kept for every open window up to this delay, so it bounds state
-# size; requests later than this are left to the batch restatement (plans.incremental.restate_late).
+# size; a request later than this stays in the table of requests, but out of the report.
 # Pass a delay above the input's worst lateness to make a stream equal a full batch recomputation.
 DEFAULT_DELAY = "10 minutes"
 
@@ -49,25 +51,6 @@ def stored_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return normalize_records(reader.parquet(path))
 
 
-def classified_stream(records: DataFrame, mode: str = "substring") -> DataFrame:
-    lines = decode_payload(records.filter(F.col("value").isNotNull()),
-                           keep=("topic", "partition", "offset", "timestamp"))
-    return classify(filter_methods(lines, mode))
-
-
-def request_stream(records: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Typed requests, once per record id, with an event-time watermark of ``delay``."""
-    req = classified_stream(records).filter(F.col("reason").isNull()).drop("reason", "line")
-    return req.withWatermark("ts", delay).dropDuplicatesWithinWatermark(RECORD_ID)
-
-
-def reject_stream(records: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Rejected lines, once per record id (watermark on arrival, since bad lines may lack a time)."""
-    deduped = records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID)
-    rejects = classified_stream(deduped).filter(F.col("reason").isNotNull())
-    return rejects.select(*RECORD_ID, "line", "reason")
-
-
 def _window(seconds: int = 60, start: str | None = None):
     """Tumbling event-time window of ``seconds`` on ``ts`` (epoch-aligned unless ``start``)."""
     if start:
@@ -90,16 +73,10 @@ def errors_state(req: DataFrame) -> DataFrame:
     return out.select(F.col("w.start").alias("time"), "status", "n")
 
 
-def ip_state(req: DataFrame, lookup: DataFrame | None = None, broadcast: bool = True) -> DataFrame:
-    """Running counts per (minute, ip), with the address location when a lookup is given."""
-    keys = ["ip"]
-    if lookup is not None:
-        from gatewatch.functions.ip import ip_to_number
-
-        req = geo.locate(req.withColumn("ip_num", ip_to_number(F.col("ip"))), lookup, broadcast=broadcast)
-        keys.append("location")
-    out = req.groupBy(_window().alias("w"), *keys).agg(F.count(F.lit(1)).alias("frequency"))
-    return out.select(F.col("w.start").alias("time"), *keys, "frequency")
+def ip_state(req: DataFrame) -> DataFrame:
+    """Running counts per (minute, ip)."""
+    out = req.groupBy(_window().alias("w"), "ip").agg(F.count(F.lit(1)).alias("frequency"))
+    return out.select(F.col("w.start").alias("time"), "ip", "frequency")
 
 
 def latency_state(req: DataFrame) -> DataFrame:
@@ -138,34 +115,10 @@ def start(stream: StateStream, root: str, trigger: dict | None = None) -> Stream
     return writer.start()
 
 
-def start_quarantine(rejects: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append rejected lines to a Parquet quarantine table; the file sink's log makes it
-    exactly-once across restarts."""
-    return (rejects.writeStream.format("parquet").outputMode("append")
-            .option("path", os.path.join(root, "rejected_lines", "table"))
-            .option("checkpointLocation", os.path.join(root, "rejected_lines", "checkpoint"))
-            .trigger(**(trigger or {"availableNow": True})).start())
-
-
 def latest(spark: SparkSession, root: str, stream_name: str, keys: list[str]) -> DataFrame:
     return Changelog(os.path.join(root, stream_name, "changelog")).latest(spark, keys)
 
 
-def has_output(spark: SparkSession, root: str, stream_name: str) -> bool:
-    """Whether the stream has written at least one batch to its changelog."""
-    from gatewatch.streaming.changelog import _list_dirs
-
-    return any(n.startswith("batch_id=") for n in _list_dirs(spark, os.path.join(root, stream_name, "changelog")))
-
-
-def summary_changelog_schema() -> T.StructType:
-    """Schema of the summary changelog files (state rows plus the batch id partition column)."""
-    fields = [T.StructField("time", T.TimestampType()), T.StructField("device_id", T.StringType()),
-              T.StructField("pv", T.LongType()), T.StructField("errs", T.LongType())]
-    fields += [T.StructField(f"errs_{c}", T.LongType()) for c in settings.ERROR_CODES]
-    return T.StructType(fields + [T.StructField("batch_id", T.IntegerType())])
-
-
 def final_summary(spark: SparkSession, root: str) -> DataFrame:
     partials = latest(spark, root, "summary", ["time", "device_id"])
     return traffic.summarize_partials(partials, ["time"])
@@ -179,9 +132,9 @@ def final_latency(spark: SparkSession, root: str) -> DataFrame:
     return latency.percentiles_from_histogram(latest(spark, root, "latency", ["time", "latency"]), ["time"])
 
 
-def final_locations(spark: SparkSession, root: str) -> DataFrame:
-    by_ip = latest(spark, root, "by_location", ["time", "ip", "location"])
-    return by_ip.groupBy("time", F.col("location").alias("province")).agg(
+def final_locations(spark: SparkSession, root: str, ranges: DataFrame) -> DataFrame:
+    located = geo.locate_rows(latest(spark, root, "by_ip", ["time", "ip"]), ranges)
+    return located.groupBy("time", F.col("location").alias("province")).agg(
         F.sum("frequency").alias("uv"), F.count(F.lit(1)).alias("distinct_ips"))
 
 
@@ -190,62 +143,41 @@ def final_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
     return sketches.select(F.col("day_key").alias("day"), F.hll_sketch_estimate("sketch").alias("uv"))
 
 
-def final_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "rejected_lines", "table"))
-
-
-def minute_sketch_state(req: DataFrame, lg_k: int = settings.SKETCH_LG_K) -> DataFrame:
-    """One distinct-device sketch per minute, for running daily estimates."""
-    out = req.groupBy(_window().alias("w")).agg(F.hll_sketch_agg("device_id", lg_k).alias("sketch"))
-    return out.select(F.col("w.start").alias("time"), "sketch")
-
-
-def line_stream_union(records: DataFrame, file_lines: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def line_stream_union(records: DataFrame, file_lines: DataFrame) -> DataFrame:
     """One stream of (source, origin, line) from a Kafka record stream and an archive line
-    stream (``sources.files.read_log_folder(..., streaming=True)``). Redelivered Kafka copies
-    count once (within the watermark on arrival); a line present in both sources appears twice."""
-    from gatewatch.sources.files import log_file_lines
-
-    deduped = records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID)
-    kafka_lines = decode_payload(deduped.filter(F.col("value").isNotNull())).select(
+    stream (``sources.files.stream_log_folder``). A line present in both sources appears twice."""
+    kafka_lines = decode_payload(records.filter(F.col("value").isNotNull())).select(
         F.lit("kafka").alias("source"),
         F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("origin"),
         "line")
-    files = log_file_lines(file_lines).select(
+    files = file_lines.filter(strip_controls(F.col("value")) != "").select(
         F.lit("file").alias("source"), F.concat_ws(":", "file", F.col("line_no").cast("string")).alias("origin"),
-        "line")
+        strip_line_ends(F.col("value")).alias("line"))
     return kafka_lines.unionByName(files)
 
 
-REQUEST_TABLE_SCHEMA = T.StructType([
+LINE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("ts", T.TimestampType()),
     T.StructField("ip", T.StringType()), T.StructField("method", T.StringType()),
     T.StructField("path", T.StringType()), T.StructField("status", T.IntegerType()),
     T.StructField("device_id", T.StringType()), T.StructField("latency", T.DoubleType()),
-    T.StructField("arrival", T.TimestampType()),
+    T.StructField("arrival", T.TimestampType()), T.StructField("reason", T.StringType()),
 ])
 
 
-def start_request_table(records: DataFrame, root: str, delay: str = DEFAULT_DELAY,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Parse the topic once into a typed request table at ``<root>/requests``.
+def start_lines(records: DataFrame, root: str, copies: bool = False, trigger: dict | None = None) -> StreamingQuery:
+    """Parse a topic once into the table ``<root>/lines`` of requests and rejects, each record once."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        store_lines(batch, root, batch_id, copies)
 
-    Copies are dropped within a watermark on arrival; the file sink's log makes the table
-    exactly-once, and report streams read only its committed files.
-    """
-    deduped = records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID)
-    req = classified_stream(deduped).filter(F.col("reason").isNull()).select(*REQUEST_TABLE_SCHEMA.fieldNames())
-    return (req.writeStream.format("parquet").outputMode("append")
-            .option("path", os.path.join(root, "requests"))
-            .option("checkpointLocation", os.path.join(root, "requests_checkpoint"))
+    return (records.writeStream.foreachBatch(process).option("checkpointLocation", os.path.join(root, "lines_checkpoint"))
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def request_table_stream(spark: SparkSession, root: str, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Stream of the typed request table, with the event-time watermark of the reports."""
-    from gatewatch.streaming.changelog import ensure_dir
-
-    path = os.path.join(root, "requests")
+def request_stream(spark: SparkSession, root: str, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Stream the requests of ``<root>/lines``, with the event-time watermark of the reports."""
+    path = os.path.join(root, "lines")
     ensure_dir(spark, path)
-    return spark.readStream.schema(REQUEST_TABLE_SCHEMA).parquet(path).withWatermark("ts", delay)
+    lines = spark.readStream.schema(LINE_SCHEMA).parquet(path)
+    return lines.filter("reason IS NULL").drop("reason").withWatermark("ts", delay)

@@ -2,17 +2,9 @@ from gatewatch import settings
 from gatewatch.streaming.changelog import Changelog
 
 
-def test_latest_value_per_key_across_compaction(spark):
+def test_latest_value_per_key_after_a_replay(spark):
     log = Changelog(settings.run_dir(spark, "changelog"))
-    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7), ("c", 6)], [("a", 9)]]
-    for i, rows in enumerate(batches[:3]):
+    for i, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)]]):
         log.write_batch(spark.createDataFrame(rows, "k string, v long"), i)
-    assert sorted(tuple(r) for r in log.latest(spark, ["k"]).collect()) == [("a", 2), ("b", 1), ("c", 5)]
-    assert log.compact(spark, ["k"]) == 2
-    for i, rows in enumerate(batches[3:], start=3):
-        log.write_batch(spark.createDataFrame(rows, "k string, v long"), i)
-    assert sorted(tuple(r) for r in log.latest(spark, ["k"]).collect()) == [("a", 9), ("b", 7), ("c", 6)]
-    # replaying a batch overwrites it: still one value per key
-    log.write_batch(spark.createDataFrame([("a", 9)], "k string, v long"), 4)
-    assert log.compact(spark, ["k"]) == 4
-    assert sorted(tuple(r) for r in log.latest(spark, ["k"]).collect()) == [("a", 9), ("b", 7), ("c", 6)]
+    log.write_batch(spark.createDataFrame([("a", 3)], "k string, v long"), 1)
+    assert sorted(tuple(r) for r in log.latest(spark, ["k"]).collect()) == [("a", 3), ("b", 1), ("c", 5)]

@@ -15,29 +15,6 @@ def _rows(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_minute_report_replay_and_resume(spark, odd):
-    store = settings.run_dir(spark, "incremental")
-    records = inputs.records(spark, odd)
-    cut = records.groupBy("partition").agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY offset)").alias("cut"))
-    first_half = records.join(cut, "partition").filter("offset <= cut").drop("cut")
-    incremental.run_minute_report(first_half, store)
-    ledger = spark.read.parquet(os.path.join(store, "offsets"))
-    assert ledger.count() == records.select("partition").distinct().count()
-    assert incremental.unprocessed(first_half, os.path.join(store, "offsets")).count() == 0
-    rest = incremental.unprocessed(records, os.path.join(store, "offsets"))
-    assert rest.count() == records.count() - first_half.count()
-    incremental.run_minute_report(records, store)
-    again = incremental.run_minute_report(records, store)
-    assert again == {"requests_minute": 0, "rejected_lines": 0}
-    stored = tables.read_table(spark, os.path.join(store, "requests_minute"))
-    want = reports.minute_request_report(spark, odd)
-    assert stored.count() == want.count()
-    assert stored.select("time").distinct().count() == want.count()
-    quarantined = spark.read.parquet(os.path.join(store, "rejected_lines"))
-    assert quarantined.count() == reports.reject_counts(spark, odd).filter(
-        F.col("reason").isin("short", "bad_status", "bad_time")).agg(F.sum("n")).first()[0]
-
-
 def test_backfill_from_log_folder(spark, odd, tmp_path):
     folder = tmp_path / "archive"
     folder.mkdir()
@@ -71,4 +48,7 @@ def test_restatement_makes_stored_minutes_match_full_report(spark, odd):
     stored = tables.read_table(spark, os.path.join(store, "requests_minute"))
     assert _rows(stored, want.columns) == _rows(want, want.columns)
     days = tables.read_table(spark, os.path.join(store, "uv_day"))
-    assert days.count() > 0
+    daily = reports.daily_visitor_report(spark, odd)
+    changed = restated.select(F.to_date(F.col("time") + F.expr("INTERVAL 8 HOURS")).alias("d")).distinct()
+    want = daily.withColumn("d", F.to_date(F.col("time") + F.expr("INTERVAL 8 HOURS"))).join(changed, "d", "left_semi")
+    assert _rows(days, ["time", "uv"]) == _rows(want, ["time", "uv"])

@@ -22,3 +22,13 @@ def test_python_transformation_failures_are_quarantined(spark):
     mapped, quarantined = map_payload(recs, unzip, reason="not_gzip")
     assert [r.value for r in mapped.collect()] == ["POST /b"]
     assert [(r.offset, r.reason, bytes(r.value)) for r in quarantined.collect()] == [(1, "not_gzip", b"not gzip")]
+
+
+def test_every_record_is_mapped_or_quarantined(spark, odd):
+    from gatewatch.plans import parsing
+
+    rows = parsing.map_payload(spark, odd).collect()
+    assert len(rows) == parsing.read_log_records(spark, odd).count()
+    failed = [r for r in rows if r.reason is not None]
+    assert failed and all(r.text is None and r.value is not None for r in failed)
+    assert all(r.text is not None and r.value is None for r in rows if r.reason is None)

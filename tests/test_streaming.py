@@ -2,9 +2,13 @@
 
 import os
 
+import pytest
+
 from gatewatch import settings
-from gatewatch.plans import reports, streams
-from gatewatch.streaming import jobs
+from gatewatch.operators import geo
+from gatewatch.plans import inputs, parsing, reports, streams
+from gatewatch.sinks import tables
+from gatewatch.streaming import app, jobs
 from tests.compare import normalized
 
 
@@ -25,39 +29,7 @@ def test_stream_latency_and_locations_equal_batch(spark, odd):
         assert _rows(s(spark, odd), want.columns) == _rows(want, want.columns)
 
 
-def test_restart_from_checkpoint(spark, odd, tmp_path):
-    # Split the stored topic into four files in arrival order, as a live topic delivers it, so
-    # the stream sees several batches and no record falls behind the watermark.
-    src = str(tmp_path / "topic")
-    spark.read.parquet(os.path.join(odd, "log_messages.parquet")).repartitionByRange(4, "timestamp").write.parquet(src)
-    files = sorted(f for f in os.listdir(src) if f.endswith(".parquet"))
-    for i, f in enumerate(files):
-        os.utime(os.path.join(src, f), (1_700_000_000 + i, 1_700_000_000 + i))
-    root = settings.run_dir(spark, "restart")
-    live = str(tmp_path / "live")
-    os.makedirs(live)
-
-    def run():
-        records = jobs.stored_topic_stream(spark, live, max_files_per_trigger=1)
-        req = jobs.request_stream(records, "30 hours")  # above the stored topic's worst lateness
-        jobs.start(jobs.StateStream("summary", jobs.summary_state(req), ["time", "device_id"]), root).awaitTermination()
-
-    for f in files[:2]:
-        os.link(os.path.join(src, f), os.path.join(live, f))
-    run()
-    first = jobs.final_summary(spark, root).count()
-    for f in files[2:]:
-        os.link(os.path.join(src, f), os.path.join(live, f))
-    run()
-    want = reports.minute_request_report(spark, odd)
-    got = jobs.final_summary(spark, root)
-    assert first < want.count()
-    assert _rows(got, want.columns) == _rows(want, want.columns)
-
-
 def test_stream_rejects_and_day_sketch(spark, odd):
-    from gatewatch.plans import parsing
-
     want = parsing.rejected_lines(spark, odd)
     assert _rows(streams.stream_rejected_lines(spark, odd), want.columns) == _rows(want, want.columns)
     exact = {r.day: r.uv for r in reports.exact_daily_visitors(spark, odd).collect()}
@@ -83,59 +55,40 @@ def test_stream_union_of_topic_and_archive(spark, odd, tmp_path):
     folder.mkdir()
     # A made-up archive file of two log lines.
     (folder / "a.log").write_text("10.0.0.1 ^^A x\n10.0.0.2 ^^A y\n")
-    from gatewatch.sources.files import read_log_folder
+    from gatewatch.sources.files import stream_log_folder
 
     records = jobs.stored_topic_stream(spark, os.path.join(odd, "log_messages.parquet"))
-    union = jobs.line_stream_union(records, read_log_folder(spark, str(folder), streaming=True))
     root = settings.run_dir(spark, "union")
-    q = (union.writeStream.format("parquet").option("path", os.path.join(root, "out"))
-         .option("checkpointLocation", os.path.join(root, "ck")).trigger(availableNow=True).start())
-    q.awaitTermination()
+    (jobs.line_stream_union(records, stream_log_folder(spark, str(folder))).writeStream.format("parquet")
+     .option("path", os.path.join(root, "out")).option("checkpointLocation", os.path.join(root, "ck"))
+     .trigger(availableNow=True).start().awaitTermination())
     out = spark.read.parquet(os.path.join(root, "out"))
-    kafka_rows = (spark.read.parquet(os.path.join(odd, "log_messages.parquet")).filter("value IS NOT NULL")
-                  .select("topic", "partition", "offset").distinct().count())
-    assert out.filter("source = 'kafka'").count() == kafka_rows
+    stored = spark.read.parquet(os.path.join(odd, "log_messages.parquet"))
+    assert out.filter("source = 'kafka'").count() == stored.filter("value IS NOT NULL").count()
     assert out.filter("source = 'file'").count() == 2
 
 
-def test_publisher_can_start_before_any_report(spark, odd):
-    from gatewatch.streaming import app
-
-    root = settings.run_dir(spark, "early_publisher")
-    q = app.start_publisher(spark, root, url=None)
-    q.awaitTermination()
-    assert app.points_for(spark, root).count() == 0
-
-
-def test_application_restart_publishes_the_batch_metric_points(spark, odd, tmp_path):
-    import json
-
-    from gatewatch.operators import geo
-    from gatewatch.plans import inputs
-    from gatewatch.streaming import app
-    from gatewatch.streaming.changelog import Changelog
-
-    src = str(tmp_path / "topic")
-    spark.read.parquet(os.path.join(odd, "log_messages.parquet")).repartitionByRange(4, "timestamp").write.parquet(src)
+@pytest.mark.parametrize("order", ["partition", "timestamp"])
+def test_application_tables_equal_the_batch_reports(spark, odd, tmp_path, order):
+    """Whichever way the topic arrives, and across stops, every table and metric ends up exact."""
+    src, live = str(tmp_path / "topic"), str(tmp_path / "live")
+    spark.read.parquet(os.path.join(odd, "log_messages.parquet")).repartitionByRange(4, order).write.parquet(src)
+    os.makedirs(live)
+    root = settings.run_dir(spark, "application")
+    lookup, small = geo.prepare_lookup(inputs.ranges(spark, odd))
     files = sorted(f for f in os.listdir(src) if f.endswith(".parquet"))
     for i, f in enumerate(files):
         os.utime(os.path.join(src, f), (1_700_000_000 + i, 1_700_000_000 + i))
-    live = str(tmp_path / "live")
-    os.makedirs(live)
-    root = settings.run_dir(spark, "app_restart")
-    lookup, small = geo.prepare_lookup(inputs.ranges(spark, odd))
-
-    def run():
-        records = jobs.stored_topic_stream(spark, live, max_files_per_trigger=1)
-        app.run_until_done(records, root, lookup, small, delay="30 hours")
-
-    for f in files[:2]:
-        os.link(os.path.join(src, f), os.path.join(live, f))
-    run()
-    for f in files[2:]:
         os.link(os.path.join(src, f), os.path.join(live, f))
-    run()
-    bodies = Changelog(os.path.join(root, "published")).latest(spark, ["timestamp"]).collect()
-    streamed = sorted((p["timestamp"], p["metric"], round(p["value"], 6)) for b in bodies for p in json.loads(b.body))
-    batch = sorted((r.timestamp, r.metric, round(r.value, 6)) for r in reports.metric_push_report(spark, odd).collect())
-    assert streamed == batch
+        if i % 2:
+            records = jobs.stored_topic_stream(spark, live, max_files_per_trigger=1)
+            app.start_pipeline(records, root, lookup, small, copies=True).awaitTermination()
+    for name, report in [("requests_minute", reports.minute_request_report), ("latency", reports.minute_latency_report),
+                         ("abnormal_ip", reports.abnormal_ip_report), ("uv_province", reports.province_traffic_report),
+                         ("uv_day", reports.daily_visitor_report)]:
+        want = report(spark, odd)
+        assert _rows(tables.read_table(spark, os.path.join(root, name)), want.columns) == _rows(want, want.columns), name
+    want = reports.metric_push_report(spark, odd)
+    assert _rows(app.published(spark, root), want.columns) == _rows(want, want.columns)
+    want = parsing.typed_requests(spark, odd)
+    assert _rows(app.requests(spark, root), want.columns) == _rows(want, want.columns)

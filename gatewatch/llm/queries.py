@@ -15,6 +15,7 @@ from gatewatch.llm.multiset import add_fingerprints, likeness
 from gatewatch.llm.near_dedup import near_duplicates
 from gatewatch.llm.repeats import remove_repeats
 from gatewatch.llm.sharding import assign_shards
+from gatewatch.llm.suffix_merge import remove_shared_strings
 from gatewatch.llm.token_counts import count_tokens
 from gatewatch.sources.tables import load
 
@@ -84,3 +85,9 @@ def compare_edits(texts: DataFrame) -> DataFrame:
     return rows.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                        likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
                        likeness("fingerprint", "next_fingerprint").alias("near_next"))
+
+
+def unshared_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 50 bytes that an earlier document holds."""
+    rows = remove_shared_strings(load(spark, tables_dir, "documents"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

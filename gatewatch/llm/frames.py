@@ -15,7 +15,7 @@ from gatewatch import settings
 from gatewatch.llm.words import Block, blocks
 
 # Rows that one task numbers at a time.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 5_000
 
 
 def map_texts(df: DataFrame, fn: Callable[[pa.RecordBatch, Block], dict], schema: str) -> DataFrame:

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gatewatch.llm.words import Block, blocks, mix
+from gatewatch.llm.words import Block, blocks
 
 BITS = 31
-FEATURES = 1 << 15
+FEATURE_BITS = 15
+FEATURES = 1 << FEATURE_BITS
 GRAMS = (1, 2, 3, 4)
 
 # About how many labelled texts of each language the classifiers learn from.
@@ -27,7 +28,8 @@ SAMPLE = 1000
 
 UNKNOWN = "und"
 
-# N-grams whose weights are summed at a time.
+# Texts, and bytes of them, whose n-grams are counted at a time.
+_TEXTS = 16
 _SLICE = 1 << 16
 
 _LETTERS = np.zeros(256, bool)
@@ -35,18 +37,32 @@ _LETTERS[0x41:0x5B] = _LETTERS[0x61:0x7B] = _LETTERS[0x80:] = True
 _FOLD = np.where(_LETTERS, np.arange(256), 0x20).astype(np.uint8)
 _FOLD[0x41:0x5B] += 0x20
 
+_SPREAD = np.uint32(0x9E3779B1)
 
-def _grams(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Feature and text of each n-gram of letters; everything else counts as a space."""
-    data = _FOLD[block.data].astype(np.uint64)
-    owner = np.repeat(np.arange(len(block), dtype=np.int64), np.diff(block.offsets))
-    value = np.zeros(len(data), np.uint64)
-    for n in range(1, max(GRAMS) + 1):
-        value = value[: max(0, len(data) - n + 1)] << np.uint64(8) | data[n - 1:]
-        if n in GRAMS:
-            inside = (owner[: len(value)] == owner[n - 1:]) & (value != 0x20) & (value & np.uint64(0xFFFF) != 0x2020)
-            feature = mix(value[inside] + np.uint64(n << 40)) % np.uint64(FEATURES)
-            yield feature.astype(np.int64), owner[: len(value)][inside]
+
+def _counts(block: Block) -> Iterator[tuple[int, np.ndarray]]:
+    """How often a few texts have each feature: the first of these texts, and a row for each.
+
+    Features are hashed n-grams of letters; everything else counts as a space.
+    """
+    for first in range(0, len(block), _TEXTS):
+        bounds = block.offsets[first: first + _TEXTS + 1]
+        counts = np.zeros((len(bounds) - 1) * FEATURES, np.int64)
+        for at in range(int(bounds[0]), int(bounds[-1]), _SLICE):
+            end = min(at + _SLICE + max(GRAMS) - 1, int(bounds[-1]))
+            data = _FOLD[block.data[at:end]].astype(np.uint32)
+            owner = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint32), np.diff(np.clip(bounds, at, end)))
+            value, found = np.zeros(len(data), np.uint32), []
+            for n in range(1, max(GRAMS) + 1):
+                value = value[: max(0, len(data) - n + 1)] << np.uint32(8) | data[n - 1:]
+                if n in GRAMS:
+                    starts = min(_SLICE, len(value))
+                    here, text = value[:starts], owner[:starts]
+                    inside = (text == owner[n - 1: n - 1 + starts]) & (here != 0x20) & (here & np.uint32(0xFFFF) != 0x2020)
+                    feature = (here + np.uint32(n << 28)) * _SPREAD >> np.uint32(32 - FEATURE_BITS)
+                    found.append((text * np.uint32(FEATURES) + feature)[inside])
+            counts += np.bincount(np.concatenate(found), minlength=len(counts))
+        yield first, counts.reshape(-1, FEATURES)
 
 
 def codewords(n: int, bits: int = BITS) -> np.ndarray:
@@ -71,11 +87,12 @@ class Model:
     def predict(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Index of the best language, its score from 0 to 1, and whether the text has letters."""
         margins, sizes = np.zeros((len(block), self.codes.shape[1])), np.zeros(len(block))
-        for feature, owner in _grams(block):
-            sizes += np.bincount(owner, minlength=len(block))
-            for at in range(0, len(owner), _SLICE):
-                texts, first = np.unique(owner[at: at + _SLICE], return_index=True)
-                margins[texts] += np.add.reduceat(self.weights[feature[at: at + _SLICE]], first, axis=0)
+        # Bits that set the same languages apart have the same classifier.
+        _, own, same = np.unique(self.codes, axis=1, return_index=True, return_inverse=True)
+        weights = np.ascontiguousarray(self.weights[:, own])
+        for first, counts in _counts(block):
+            sizes[first: first + len(counts)] = counts.sum(axis=1)
+            margins[first: first + len(counts)] = (counts.astype(np.float32) @ weights)[:, same.ravel()]
         margins /= np.maximum(sizes, 1)[:, None]
         # Loss-weighted decoding: the exponential loss of each bit of a codeword under its margin.
         loss = np.exp(-4 * margins[:, None, :] * self.codes[None]).mean(axis=2)
@@ -100,15 +117,16 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     drawn = known.where(F.pmod(order, F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams = {}
         for batch in batches:
             names = batch["lang"].to_pylist()
             for block in blocks(batch["text"]):
-                for feature, owner in _grams(block):
-                    own = np.array(names[block.first: block.first + len(block)], object)[owner]
-                    for name in set(own):
-                        n = np.bincount(feature[own == name], minlength=FEATURES)
-                        at = np.flatnonzero(n)
-                        yield pa.RecordBatch.from_pydict({"lang": [name] * len(at), "feature": at, "n": n[at]})
+                for first, counts in _counts(block):
+                    for name, own in zip(names[block.first + first:], counts):
+                        grams[name] = grams.get(name, 0) + own
+        for name, n in grams.items():
+            at = np.flatnonzero(n)
+            yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(at), pa.string()), "feature": at, "n": n[at]})
 
     counted = (drawn.select("text", "lang").mapInArrow(count, "lang string, feature long, n long")
                .groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas())

@@ -38,6 +38,11 @@ def _field(fields: Column, i: int) -> Column:
     return strip_controls(F.get(fields, i))
 
 
+def line_field(line: Column, position: int) -> Column:
+    """One field of a log line as stripped text, counted from 0."""
+    return _field(_fields(line), position)
+
+
 def method_filter(line: Column, mode: str = "substring", methods=settings.METHODS) -> Column:
     """Predicate of the request filter.
 

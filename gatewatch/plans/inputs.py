@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatewatch.operators.parse import classify, decode_payload, dedupe_records, filter_methods, typed_requests
+from gatewatch.operators.parse import classify, decode_payload, dedupe_records, filter_methods, line_field, typed_requests
 from gatewatch.sources import kafka, tables
 from gatewatch.sources.files import log_file_lines
 from gatewatch.sources.ranges import ip_range_table
@@ -40,16 +40,20 @@ REQUEST_FIELDS = ("ts", "ip", "method", "path", "status", "device_id", "latency"
 
 
 def requests(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = REQUEST_FIELDS,
-             keep_id: bool = False) -> DataFrame:
+             keep_id: bool = False, fields: dict[str, int] | None = None) -> DataFrame:
     """Typed requests of the Kafka topic (the rows every report counts), with ``columns``.
 
+    ``fields`` adds further log fields as text: column name to position in the line.
+
     Copies of a record are exact, so de-duplicating the record id together with the requested
     columns is a hash ``distinct``: partial aggregation map-side, a shuffle of only those columns,
     and no sort.
     """
-    parsed = typed_requests(classify(filter_methods(raw_lines(spark, tables_dir))))
-    ids = ["topic", "partition", "offset"]
-    out = parsed.select(*ids, *columns).distinct()
+    ids, fields = ["topic", "partition", "offset"], fields or {}
+    lines = filter_methods(raw_lines(spark, tables_dir))
+    lines = lines.select("*", *[line_field(lines["line"], at).alias(name) for name, at in fields.items()])
+    parsed = typed_requests(classify(lines, keep=(*ids, *fields)))
+    out = parsed.select(*ids, *columns, *fields).distinct()
     return out if keep_id else out.drop(*ids)
 
 

@@ -141,6 +141,13 @@ def hourly_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
     return latency.exact_percentiles(req, ["time", "path"], levels, count_col="n")
 
 
+def hourly_latency_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact latency percentiles per hour and device model, to find slow client models."""
+    req = inputs.requests(spark, tables_dir, ("ts", "latency"), fields={"model": 8})
+    levels = ((0.99, "p99"), (0.95, "p95"), (0.75, "p75"), (0.50, "p50"))
+    return latency.exact_percentiles(traffic.with_window(req, 3600), ["time", "model"], levels, count_col="n")
+
+
 def approx_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate per-minute latency percentiles with bounded rank error."""
     req = traffic.with_window(inputs.requests(spark, tables_dir, ("ts", "latency")), 60)

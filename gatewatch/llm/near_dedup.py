@@ -8,7 +8,8 @@ That order puts rare values first, so passages that many documents share open no
 
 Large groups don't become all their pairs. Each posting list first links its members to its most
 typical one, then those that differ too much from it to theirs. Only members that this leaves in
-different components are compared further.
+different components are compared further, and most of their pairs are ruled out by parity sketches,
+which give a number of shingles that two sets differ in at least.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ COUNTERS = 1 << 20
 # Members of a posting list that are compared at a time; longer lists are compared in blocks.
 LIST_BLOCK = 4000
 
+# 64-bit words of a parity sketch. Fewer rule out fewer pairs, but never a link.
+SKETCH_WORDS = 32
+
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -68,6 +72,25 @@ def _set_keys(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return (sums[:, bounds[1:]] - sums[:, bounds[:-1]]).T
 
 
+def parity_sketches(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A row of bits for each set; each shingle flips one of them.
+
+    Shingles that two sets share flip the same bits, so the sets differ in as many shingles as
+    their sketches do in bits, or more.
+    """
+    words = np.zeros((len(bounds) - 1) * SKETCH_WORDS, np.uint64)
+    own = np.repeat(np.arange(len(bounds) - 1) * SKETCH_WORDS, np.diff(bounds))
+    word = (found >> np.uint64(6)) % np.uint64(SKETCH_WORDS)
+    np.bitwise_xor.at(words, own + word.astype(np.int64), np.uint64(1) << (found & np.uint64(63)))
+    return words.reshape(-1, SKETCH_WORDS)
+
+
+def may_overlap(size: int, sizes: np.ndarray, sketch: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """Whether a set can overlap by 85 % with each of several others, by their sizes and sketches."""
+    apart = np.bitwise_count(sketches ^ sketch).sum(axis=1, dtype=np.int64)
+    return 15 * (size + sizes) >= 185 * apart
+
+
 def _signatures(rows: pa.RecordBatch, block: Block) -> dict:
     found, bounds = shingles(block)
     sizes = np.diff(bounds)
@@ -149,15 +172,19 @@ def _stars(start: int, end: int, values: np.ndarray, rows: pa.Table) -> Iterator
 
 
 def _bridges(start: int, end: int, values: np.ndarray, rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    """All pairs of a list whose members belong to different components.
+    """All pairs of a list whose members belong to different components and may overlap enough.
 
     Two sets may meet in many lists; the one of the first coordinate under which both are posted counts.
     """
     roots, here = rows["root"].to_numpy()[start:end], rows["token"][start].as_py() >> 32
     posted = np.stack([rows[x].to_numpy()[start:end] for x in ("low", "high")], axis=1)
     posted = np.unpackbits(np.ascontiguousarray(posted).view(np.uint8), axis=1, bitorder="little").astype(bool)
+    sizes = rows["n_shingles"].to_numpy()[start:end]
+    sketches = np.frombuffer(b"".join(rows["sketch"][start:end].to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
     for i in range(end - start - 1):
-        others = _agreeing(start + i, start + i + 1 + np.flatnonzero(roots[i + 1:] != roots[i]), values)
+        others = i + 1 + np.flatnonzero(roots[i + 1:] != roots[i])
+        others = others[may_overlap(sizes[i], sizes[others], sketches[i], sketches[others])]
+        others = _agreeing(start + i, start + others, values)
         own = np.flatnonzero(posted[i, :here])
         met = (values[others][:, own] == values[start + i, own]) & posted[others - start][:, own]
         yield start + i, others[~met.any(axis=1)]
@@ -224,11 +251,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         # Another row may have the same doc_id and another text.
         same = pa.array([a == b for a, b in zip(_bytes(_set_keys(found, bounds)).to_pylist(), rows["node"].to_pylist())], pa.bool_())
         lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found.view(np.int64)))
-        return {"id": rows["id"].filter(same), "shingles": lists.filter(same)}
+        return {"id": rows["id"].filter(same), "shingles": lists.filter(same), "n_shingles": pa.array(np.diff(bounds), pa.int64()).filter(same),
+                "sketch": _bytes(parity_sketches(found, bounds)).filter(same)}
 
     paired = stars.select(F.col("a").alias("id")).union(stars.select("b")).distinct()
     paired = sets.select("id", "doc_id", "node").join(paired, "id")
-    contents = map_texts(docs.join(paired, "doc_id"), content, "id long, shingles array<long>")
+    contents = map_texts(docs.join(paired, "doc_id"), content, "id long, shingles array<long>, n_shingles long, sketch binary")
     contents = store(contents.dropDuplicates(["id"]), "contents")
 
     links = store(_confirmed(stars, contents), "links")
@@ -240,7 +268,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     bit = F.expr("shiftleft(1L, cast(shiftright(token, 32) as int) % 64)")
     posted = members.groupBy("id").agg(F.coalesce(F.bit_or(F.when(coordinate < 64, bit)), F.lit(0)).alias("low"),
                                        F.coalesce(F.bit_or(F.when(coordinate >= 64, bit)), F.lit(0)).alias("high"))
-    members = members.drop("typical").join(posted, "id").join(sets.select("id", F.col("signature").alias("values")), "id")
+    members = (members.drop("typical").join(posted, "id").join(sets.select("id", F.col("signature").alias("values")), "id")
+               .join(contents.select("id", "n_shingles", "sketch"), "id"))
     more = store(_confirmed(_pairs(members, size, _bridges), contents), "bridges")
     roots = components(links.union(more)).withColumnRenamed("node", "id")
     roots = sets.select("id", "node").join(roots, "id", "left").select("node", F.coalesce("root", "id").alias("root"))

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,3 +164,19 @@ def test_language_of_held_out_texts(spark, sf001):
     assert {(r.lang_pred, r.score) for r in identify(odd, model).collect()} == {("und", 0.0)}
     untaught = fit(table.limit(0))
     assert identify(odd, untaught).count() == 3
+
+
+def test_sketches_rule_out_no_link():
+    rng = np.random.default_rng(3)
+    common = rng.integers(0, 1 << 63, 5000, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([common[:n], rng.integers(0, 1 << 63, own, dtype=np.uint64)]))
+            for n in (0, 1, 20, 300, 5000) for own in (0, 1, 3, 25, 60, 400)]
+    sizes = np.array([len(x) for x in sets])
+    sketches = near_dedup.parity_sketches(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)]))
+    ruled_out = 0
+    for a, size, sketch in zip(sets, sizes, sketches):
+        may = near_dedup.may_overlap(size, sizes, sketch, sketches)
+        both = np.array([len(np.intersect1d(a, b)) for b in sets])
+        assert may[100 * both >= 85 * (size + sizes - both)].all()
+        ruled_out += (~may).sum()
+    assert ruled_out > len(sets)

@@ -1,21 +1,25 @@
-"""Token counts of a unigram tokenizer, without building the tokens.
-
-An Aho-Corasick automaton finds every vocabulary piece in a word, and dynamic programming carries
-the best score and its number of pieces to each place. Of equal scores the one whose last piece
-starts first wins, as in the tokenizer itself. Words are counted one by one and remembered, which
-gives the whole text's count because no piece reaches from one word into the next.
+"""Token counts of a SentencePiece tokenizer, byte-pair or unigram.
+
+The scores of a byte-pair vocabulary order its merges: of all neighbours that form a piece, those
+with the best score are joined first, until none are left. Those of a unigram vocabulary add up: an
+Aho-Corasick automaton finds every piece in a word, and dynamic programming carries the best score
+and its number of pieces to each place. Of equal scores the one whose last piece starts first wins,
+as in the tokenizer itself. Words are counted one by one and remembered, which gives the whole
+text's count because no piece reaches from one word into the next.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from heapq import heapify, heappop, heappush
 
 import ahocorasick
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from sentencepiece import sentencepiece_model_pb2 as proto
 
 SPACE = "\u2581"
 
@@ -27,7 +31,7 @@ REMEMBERED = 200_000
 
 
 class Counter:
-    """Counts the pieces of texts under the vocabulary and scores of the SentencePiece model ``path``."""
+    """Counts the pieces into which the SentencePiece model ``path`` cuts texts."""
 
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -35,6 +39,8 @@ class Counter:
                if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         pieces = {model.id_to_piece(i): model.get_score(i) for i in ids}
         self.bytes = any(model.is_byte(i) for i in range(model.get_piece_size()))
+        self.word = self._word_counter(proto.ModelProto.FromString(model.serialized_model_proto()))
+        self.scores = pieces
         self.unknown = min(pieces.values()) - UNKNOWN_PENALTY
         self.found = ahocorasick.Automaton()
         for piece, score in pieces.items():
@@ -46,8 +52,39 @@ class Counter:
         self.words = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+") if not any(inner.search(x) or "\n" in x for x in pieces) else re.compile(r"(?s).+")
         self.known: dict[str, int] = {}
 
-    def word(self, word: str) -> int:
-        """Pieces of the best segmentation of ``word``."""
+    def _word_counter(self, model: proto.ModelProto) -> Callable[[str], int]:
+        kind = model.trainer_spec.model_type
+        if kind == proto.TrainerSpec.UNIGRAM:
+            return self.best
+        special = {proto.ModelProto.SentencePiece.USER_DEFINED, proto.ModelProto.SentencePiece.UNUSED}
+        if kind != proto.TrainerSpec.BPE or not self.bytes or any(x.type in special for x in model.pieces):
+            raise ValueError("only unigram models and byte-pair models with byte fallback and without user-defined or unused pieces can be counted")
+        return self.merged
+
+    def merged(self, word: str) -> int:
+        """Pieces that are left of ``word`` after all merges, the best score first and of equal ones the leftmost."""
+        scores, parts, size = self.scores, list(word), len(word)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        waiting = [(-scores[x], i, x) for i, x in enumerate(map(str.__add__, parts, parts[1:])) if x in scores]
+        heapify(waiting)
+        while waiting:
+            _, i, piece = heappop(waiting)
+            j = after[i]
+            # One of the two may have been merged with another neighbour since.
+            if j == size or not parts[i] or parts[i] + parts[j] != piece:
+                continue
+            parts[i], parts[j] = piece, ""
+            after[i] = k = after[j]
+            if k < size:
+                before[k] = i
+                if (x := piece + parts[k]) in scores:
+                    heappush(waiting, (-scores[x], i, x))
+            if (h := before[i]) >= 0 and (x := parts[h] + piece) in scores:
+                heappush(waiting, (-scores[x], h, x))
+        return sum(1 if x in scores else len(x.encode()) for x in parts if x)
+
+    def best(self, word: str) -> int:
+        """Pieces of the segmentation of ``word`` with the best sum of scores."""
         best = [(0.0, 0)] + [(float("-inf"), 0)] * len(word)
         matches: list[list[tuple[int, float]]] = [[] for _ in word]
         for end, match in self.found.iter(word):
@@ -84,7 +121,7 @@ _counters: dict[str, Counter] = {}
 def count_tokens(docs: DataFrame, model: str) -> DataFrame:
     """``docs`` (text and others) with n_tokens, under the SentencePiece file ``model``, which every executor can read.
 
-    The model's pieces and scores are taken as a unigram vocabulary. Null and empty texts have no tokens.
+    Null and empty texts have no tokens.
     """
     rest = docs.drop("n_tokens")
 

@@ -51,6 +51,18 @@ def test_likeness_falls_with_the_share_of_common_paragraphs():
 
 
 def test_token_counts_equal_the_tokenizers(spark, sf001):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    tokenizer, counter = sentencepiece.SentencePieceProcessor(model_file=path), Counter(path)
+    texts = [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").limit(150).collect()]
+    # Made-up texts with runs of spaces, characters outside the vocabulary and long words.
+    odd = [" " * n + "a" + " " * n for n in range(40)] + ["\n\n  a\n b \n", "information", "日本\n𒀀𒀁 á\t▁x", "<s> </s> <0x0A>", "x" * 999, "abab" * 99]
+    for text in texts + odd:
+        assert counter.text(text) == len(tokenizer.encode(text)), text
+    table = spark.createDataFrame([(None,), ("",), ("the cat",)], "text string")
+    assert [r.n_tokens for r in count_tokens(table, path).collect()] == [0, 0, len(tokenizer.encode("the cat"))]
+
+
+def test_token_counts_equal_a_unigram_tokenizers(spark, sf001, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     from sentencepiece import sentencepiece_model_pb2 as proto
 
@@ -58,7 +70,10 @@ def test_token_counts_equal_the_tokenizers(spark, sf001):
     with open(path, "rb") as f:
         model.ParseFromString(f.read())
     model.trainer_spec.model_type = 1  # the same pieces and scores as a unigram model
-    tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
+    path = str(tmp_path / "unigram.model")
+    with open(path, "wb") as f:
+        f.write(model.SerializeToString())
+    tokenizer = sentencepiece.SentencePieceProcessor(model_file=path)
     words = {w for r in spark.read.parquet(f"{sf001}/documents.parquet").limit(50).collect() for w in r.text.split()}
     counter = Counter(path)
     for word in [*sorted(words)[:2000], "日本", "á", "x" * 40]:

@@ -27,8 +27,8 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
+    """Keep one document of each group of near duplicates, which share four fifths of their shingles or more."""
+    kept = near_duplicates(docs, similarity=0.8).where("kept").select("doc_id").distinct()
     docs = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
     # Rows that repeat a document come with its doc_id.
     return docs.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")

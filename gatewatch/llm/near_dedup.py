@@ -1,10 +1,11 @@
 """Near-duplicate documents by an inverted join on the coordinates of their MinHash signatures.
 
-Two documents are linked if their sets of five-word shingles overlap by 85 % or more. Each
-distinct set gets a signature of ``COORDINATES`` values; sets this similar agree in ``MATCHES``
-coordinates or more (but for one pair in 100,000 right at the threshold). So they must meet under
-one of any ``COORDINATES - MATCHES + 1`` coordinates, if all sets choose theirs in the same order.
-That order puts rare values first, so passages that many documents share open no long lists.
+Two documents are linked if their sets of five-word shingles are similar enough: by default, if they
+overlap by 85 % or more. Each distinct set gets a signature of ``COORDINATES`` values; sets this
+similar agree in ``least_matches`` coordinates or more (but for a share of ``LOST`` of the pairs right
+at the threshold). So they must meet under one of any ``COORDINATES - matches + 1`` coordinates, if
+all sets choose theirs in the same order. That order puts rare values first, so passages that many
+documents share open no long lists.
 
 Large groups don't become all their pairs. Each posting list first links its members to its most
 typical one, then those that differ too much from it to theirs. Only members that this leaves in
@@ -14,7 +15,10 @@ which give a number of shingles that two sets differ in at least.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +29,11 @@ from gatewatch.llm.frames import components, map_texts, store
 from gatewatch.llm.words import LOWER, SPACES, Block, mix, sorted_within, split_words, window_hashes, window_starts, word_hashes
 
 COORDINATES = 128
-MATCHES = 92
 SHINGLE = 5
 
+# Share of the pairs right at the threshold that may be missed; more similar ones are missed less.
+LOST = 5e-5
+
 # Counters that estimate how many sets share a signature value. They only order the values, so
 # too few of them cost time but no links.
 COUNTERS = 1 << 20
@@ -41,6 +47,12 @@ SKETCH_WORDS = 32
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def least_matches(similarity: float) -> int:
+    """Coordinates in which all but ``LOST`` of the pairs of this similarity agree."""
+    chances = [math.comb(COORDINATES, k) * similarity ** k * (1 - similarity) ** (COORDINATES - k) for k in range(COORDINATES + 1)]
+    return int(np.searchsorted(np.cumsum(chances), LOST, "right"))
+
+
 def shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct shingles of each text, sorted within it, and the first of each text.
 
@@ -85,10 +97,11 @@ def parity_sketches(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return words.reshape(-1, SKETCH_WORDS)
 
 
-def may_overlap(size: int, sizes: np.ndarray, sketch: np.ndarray, sketches: np.ndarray) -> np.ndarray:
-    """Whether a set can overlap by 85 % with each of several others, by their sizes and sketches."""
+def may_overlap(size: int, sizes: np.ndarray, sketch: np.ndarray, sketches: np.ndarray, similarity: float = 0.85) -> np.ndarray:
+    """Whether a set can overlap by ``similarity`` with each of several others, by their sizes and sketches."""
+    part, whole = Fraction(str(similarity)).as_integer_ratio()
     apart = np.bitwise_count(sketches ^ sketch).sum(axis=1, dtype=np.int64)
-    return 15 * (size + sizes) >= 185 * apart
+    return (whole - part) * (size + sizes) >= (whole + part) * apart
 
 
 def _signatures(rows: pa.RecordBatch, block: Block) -> dict:
@@ -134,10 +147,10 @@ def _list_lengths(sets: DataFrame) -> np.ndarray:
     return out
 
 
-def _postings(sets: DataFrame) -> DataFrame:
+def _postings(sets: DataFrame, matches: int) -> DataFrame:
     """Each set under its rarest coordinate values; ``typical`` is higher the more common all its values are."""
     lengths = _list_lengths(sets)
-    kept = COORDINATES - MATCHES + 1
+    kept = COORDINATES - matches + 1
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -156,22 +169,22 @@ def _postings(sets: DataFrame) -> DataFrame:
     return sets.select("id", "signature").mapInArrow(post, "token long, id long, typical long")
 
 
-def _agreeing(i: int, others: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return others[(values[others] == values[i]).sum(axis=1) >= MATCHES]
+def _agreeing(i: int, others: np.ndarray, values: np.ndarray, matches: int) -> np.ndarray:
+    return others[(values[others] == values[i]).sum(axis=1) >= matches]
 
 
-def _stars(start: int, end: int, values: np.ndarray, rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+def _stars(start: int, end: int, values: np.ndarray, rows: pa.Table, matches: int) -> Iterator[tuple[int, np.ndarray]]:
     """Link the members of a list to its most typical one, and those left over to each other likewise."""
     order = start + np.argsort(-rows["typical"].to_numpy()[start:end], kind="stable")
     linked = np.zeros(end - start, bool)
     for i in order:
         if not linked[i - start]:
-            others = _agreeing(i, order[order != i], values)
+            others = _agreeing(i, order[order != i], values, matches)
             linked[others - start] = True
             yield i, others
 
 
-def _bridges(start: int, end: int, values: np.ndarray, rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+def _bridges(start: int, end: int, values: np.ndarray, rows: pa.Table, matches: int, similarity: float) -> Iterator[tuple[int, np.ndarray]]:
     """All pairs of a list whose members belong to different components and may overlap enough.
 
     Two sets may meet in many lists; the one of the first coordinate under which both are posted counts.
@@ -183,16 +196,16 @@ def _bridges(start: int, end: int, values: np.ndarray, rows: pa.Table) -> Iterat
     sketches = np.frombuffer(b"".join(rows["sketch"][start:end].to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
     for i in range(end - start - 1):
         others = i + 1 + np.flatnonzero(roots[i + 1:] != roots[i])
-        others = others[may_overlap(sizes[i], sizes[others], sketches[i], sketches[others])]
-        others = _agreeing(start + i, start + others, values)
+        others = others[may_overlap(sizes[i], sizes[others], sketches[i], sketches[others], similarity)]
+        others = _agreeing(start + i, start + others, values, matches)
         own = np.flatnonzero(posted[i, :here])
         met = (values[others][:, own] == values[start + i, own]) & posted[others - start][:, own]
         yield start + i, others[~met.any(axis=1)]
 
 
 def _pairs(members: DataFrame, size: int, choose: Callable) -> DataFrame:
-    """Pairs (a, b) of ``members`` (token, n, id, values and others; about ``size`` rows) that agree in
-    ``MATCHES`` coordinates or more, of those that ``choose`` compares in each list."""
+    """Pairs (a, b) of ``members`` (token, n, id, values and others; about ``size`` rows) that ``choose``
+    finds in each list."""
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("list")
         lists, ids = table["list"].to_numpy(), table["id"].to_numpy()
@@ -216,35 +229,37 @@ def _pairs(members: DataFrame, size: int, choose: Callable) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _confirmed(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) whose whole shingle sets overlap by 85 % or more."""
+def _confirmed(pairs: DataFrame, contents: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (a, b) whose whole shingle sets overlap by ``similarity`` or more."""
+    part, whole = Fraction(str(similarity)).as_integer_ratio()
     a = contents.select(F.col("id").alias("a"), F.col("shingles").alias("in_a"))
     b = contents.select(F.col("id").alias("b"), F.col("shingles").alias("in_b"))
     return (pairs.join(a, "a").join(b, "b").withColumn("both", F.size(F.array_intersect("in_a", "in_b")))
-            .where(100 * F.col("both") >= 85 * (F.size("in_a") + F.size("in_b") - F.col("both"))).select("a", "b"))
+            .where(whole * F.col("both") >= part * (F.size("in_a") + F.size("in_b") - F.col("both"))).select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
 
+    Documents are linked if the shingles they share are ``similarity`` or more of all that they have.
     ``component_id`` is the least doc_id that links lead to, and ``kept`` marks its row. A row with
     a null doc_id stays by itself: it is kept, and its component_id is null. So does an empty or
     null text, but its component_id is its doc_id. Of several rows with one doc_id each is
     compared; all are kept if that doc_id is the least.
     """
-    docs = docs.select("doc_id", "text")
+    docs, matches = docs.select("doc_id", "text"), least_matches(similarity)
     signed = store(map_texts(docs, _signatures, "doc_id long, n_shingles long, node binary, signature binary"), "signatures")
     linkable = signed.where("n_shingles > 0 and doc_id is not null")
     sets = linkable.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
     sets = store(sets.withColumn("id", F.monotonically_increasing_id()), "sets")
 
-    posted = _postings(sets)
+    posted = _postings(sets, matches)
     shared = posted.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
     lists = store(posted.join(shared, "token"), "lists")
     size = lists.count()
     # One byte of each value will do here: chance agreement only adds pairs to confirm.
     brief = sets.select("id", "signature").mapInArrow(_briefs, "id long, values binary")
-    stars = store(_pairs(lists.join(brief, "id"), size, _stars), "stars")
+    stars = store(_pairs(lists.join(brief, "id"), size, partial(_stars, matches=matches)), "stars")
 
     def content(rows: pa.RecordBatch, block: Block) -> dict:
         found, bounds = shingles(block)
@@ -259,7 +274,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     contents = map_texts(docs.join(paired, "doc_id"), content, "id long, shingles array<long>, n_shingles long, sketch binary")
     contents = store(contents.dropDuplicates(["id"]), "contents")
 
-    links = store(_confirmed(stars, contents), "links")
+    links = store(_confirmed(stars, contents, similarity), "links")
     rooted = lists.join(components(links).withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     split = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     # A set without a pair so far has none.
@@ -270,7 +285,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                        F.coalesce(F.bit_or(F.when(coordinate >= 64, bit)), F.lit(0)).alias("high"))
     members = (members.drop("typical").join(posted, "id").join(sets.select("id", F.col("signature").alias("values")), "id")
                .join(contents.select("id", "n_shingles", "sketch"), "id"))
-    more = store(_confirmed(_pairs(members, size, _bridges), contents), "bridges")
+    more = _pairs(members, size, partial(_bridges, matches=matches, similarity=similarity))
+    more = store(_confirmed(more, contents, similarity), "bridges")
     roots = components(links.union(more)).withColumnRenamed("node", "id")
     roots = sets.select("id", "node").join(roots, "id", "left").select("node", F.coalesce("root", "id").alias("root"))
 

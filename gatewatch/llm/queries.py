@@ -52,7 +52,7 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, and the one of each to keep."""
-    return near_duplicates(load(spark, tables_dir, "documents"))
+    return near_duplicates(load(spark, tables_dir, "documents"), similarity=0.85)
 
 
 def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

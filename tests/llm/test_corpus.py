@@ -95,6 +95,14 @@ def test_near_duplicate_groups(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_of_another_similarity(spark):
+    words = [f"w{i}" for i in range(104)]
+    # 90 of 110 shingles are in both texts.
+    table = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:94] + [f"x{i}" for i in range(10)]))], "doc_id long, text string")
+    assert {r.component_id for r in near_dedup.near_duplicates(table, similarity=0.8).collect()} == {1}
+    assert {r.component_id for r in near_dedup.near_duplicates(table, similarity=0.85).collect()} == {1, 2}
+
+
 def test_contamination(spark, docs, empty):
     texts = {r.doc_id: r.text for r in docs.collect()}
     items = [(1, texts[20][40:190]), (2, "Two, THREE! four"), (3, None), (4, ""), (5, texts[30]), (5, texts[30])]

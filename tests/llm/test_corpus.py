@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gatewatch.llm import near_dedup, repeats, suffix_merge
+from gatewatch.llm import mixing, near_dedup, repeats, suffix_merge
 from gatewatch.llm.decontaminate import contamination
 from gatewatch.llm.language import fit, identify
 from gatewatch.llm.mixing import mix_sources, schedule, whole_shares
@@ -152,6 +152,21 @@ def test_schedule_stays_within_one_block_of_the_weights():
     assert sent == shares
 
 
+def test_mixture_stays_within_one_block_of_the_exact_weights(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "STRETCH", 700)
+    source = F.when(F.col("id") < 20, "tiny").when(F.col("id") % 3 == 0, "small").otherwise("large")
+    table = spark.range(120_000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"), source.alias("source"))
+    weights = mixing.tempered({r["source"]: r["count"] for r in table.groupBy("source").count().collect()}, 0.9)
+    for most in (mixing.BROADCAST_POSITIONS, 0):
+        monkeypatch.setattr(mixing, "BROADCAST_POSITIONS", most)
+        rows = mix_sources(table).select("position", "source").distinct().orderBy("position").collect()
+        sent = dict.fromkeys(weights, 0)
+        for at, r in enumerate(rows, 1):
+            sent[r.source] += 1
+            assert r.position == at - 1 and all(abs(sent[k] - at * weights[k]) < 1 for k in weights)
+        assert len(rows) > 7000 and sent["tiny"] >= 2
+
+
 def test_mixture_sends_every_row(docs, empty):
     rows = mix_sources(docs, {"s0": 0.6, "s1": 0.2, "s2": 0.1, "": 0.1}).collect()
     assert {r.doc_id for r in rows} == {r.doc_id for r in docs.collect()}

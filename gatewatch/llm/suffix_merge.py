@@ -91,7 +91,7 @@ def merge(before: list[np.ndarray], depth: int) -> np.ndarray:
     ``before`` holds each shard's transform: the symbols before its sorted suffixes.
     """
     symbols = np.concatenate(before)
-    shard = np.repeat(np.arange(len(before), dtype=np.uint16), [len(x) for x in before])
+    shard = np.repeat(np.arange(len(before), dtype=np.uint32), [len(x) for x in before])
     here = np.empty_like(symbols)
     for _ in range(depth):
         here[np.argsort(shard, kind="stable")] = symbols

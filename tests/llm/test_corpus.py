@@ -203,3 +203,9 @@ def test_sketches_rule_out_no_link():
         assert may[100 * both >= 85 * (size + sizes - both)].all()
         ruled_out += (~may).sum()
     assert ruled_out > len(sets)
+
+
+def test_more_shards_than_sixteen_bits_number():
+    before = [np.array([1 + i % 3], np.uint16) for i in range((1 << 16) + 10)]
+    shard = suffix_merge.merge(before, 2)
+    assert sorted(shard.tolist()) == list(range(len(before)))

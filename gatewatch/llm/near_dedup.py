@@ -32,7 +32,7 @@ COORDINATES = 128
 SHINGLE = 5
 
 # Share of the pairs right at the threshold that may be missed; more similar ones are missed less.
-LOST = 5e-5
+LOST = 1e-5
 
 # Counters that estimate how many sets share a signature value. They only order the values, so
 # too few of them cost time but no links.

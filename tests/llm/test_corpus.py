@@ -209,3 +209,10 @@ def test_more_shards_than_sixteen_bits_number():
     before = [np.array([1 + i % 3], np.uint16) for i in range((1 << 16) + 10)]
     shard = suffix_merge.merge(before, 2)
     assert sorted(shard.tolist()) == list(range(len(before)))
+
+
+def test_few_pairs_at_the_threshold_are_missed():
+    rng = np.random.default_rng(5)
+    for similarity in (0.8, 0.85, 0.9):
+        agreeing = rng.binomial(near_dedup.COORDINATES, similarity, 4_000_000)
+        assert (agreeing < near_dedup.least_matches(similarity)).mean() < 1.5e-5

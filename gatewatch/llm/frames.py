@@ -32,16 +32,18 @@ def map_texts(df: DataFrame, fn: Callable[[pa.RecordBatch, Block], dict], schema
     return df.mapInArrow(run, schema)
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, *folders: str) -> DataFrame:
     """Write ``df`` as Parquet to the cluster's shared folder and read it back.
 
+    Its last columns may be given as ``folders``: then each of their values has a folder of its own.
+
     Later steps reread the table instead of repeating the work, also after executors are lost.
     The shuffles behind it are of no more use; Spark deletes their files once the driver has
     collected the objects that stand for them, which on a large heap may otherwise take hours.
     """
     spark = df.sparkSession
     path = settings.run_dir(spark, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     gc.collect()
     spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)

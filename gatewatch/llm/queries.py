@@ -13,10 +13,12 @@ from gatewatch.llm.language import fit, identify
 from gatewatch.llm.mixing import mix_sources
 from gatewatch.llm.multiset import add_fingerprints, likeness
 from gatewatch.llm.near_dedup import near_duplicates
+from gatewatch.llm.phrases import collocations
 from gatewatch.llm.repeats import remove_repeats
 from gatewatch.llm.sharding import assign_shards
 from gatewatch.llm.suffix_merge import remove_shared_strings
 from gatewatch.llm.token_counts import count_tokens
+from gatewatch.llm.top_k import most_similar, whole_numbers
 from gatewatch.sources.tables import load
 
 SHARDS = 40
@@ -91,3 +93,14 @@ def unshared_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the strings of 50 bytes that an earlier document holds."""
     rows = remove_shared_strings(load(spark, tables_dir, "documents"))
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(load(spark, tables_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors most similar to every hundredth one, by exact inner product."""
+    vectors = whole_numbers(load(spark, tables_dir, "embeddings"))
+    return most_similar(vectors, vectors.where(F.col("vec_id") % 100 == 0))

@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatewatch import settings
+from gatewatch.functions.timeutil import bucket_start
+
+# Size of the latency sketches: ranks are off by about 0.3 %.
+SKETCH_K = 1000
 
 
 def latency_histogram(requests: DataFrame, keys: list[str]) -> DataFrame:
@@ -63,6 +67,23 @@ def exact_percentiles(requests: DataFrame, keys: list[str], levels=settings.LEVE
     return percentiles_from_histogram(latency_histogram(requests, keys), keys, levels, count_col)
 
 
+def latency_sketches(requests: DataFrame, seconds: int = 60, k: int = SKETCH_K) -> DataFrame:
+    """One mergeable summary of the latencies of each window that has any: time, sketch."""
+    windowed = requests.where(F.col("latency").isNotNull()).select(bucket_start(F.col("ts"), seconds).alias("time"), "latency")
+    return windowed.groupBy("time").agg(F.kll_sketch_agg_double("latency", k).alias("sketch"))
+
+
+def percentiles_from_sketches(sketches: DataFrame, keys: list[str], levels=settings.LEVELS, k: int = SKETCH_K) -> DataFrame:
+    """Number of latencies and approximate percentiles per key, from ``sketches`` alone.
+
+    Each result is one of the latencies, whose rank is off by less than a hundredth of their number.
+    """
+    merged = sketches.groupBy(*keys).agg(F.kll_merge_agg_double("sketch", k).alias("_all"))
+    found = F.kll_sketch_get_quantile_double("_all", F.array(*[F.lit(float(p)) for p, _ in levels]))
+    return merged.select(*keys, F.kll_sketch_get_n_double("_all").alias("n"), found.alias("_q")).select(
+        *keys, "n", *[F.col("_q")[i].alias(name) for i, (_, name) in enumerate(levels)])
+
+
 def approx_percentiles(requests: DataFrame, keys: list[str], levels=settings.LEVELS,
                        accuracy: int = 10000) -> DataFrame:
     """Approximate percentiles (Greenwald-Khanna summaries merged map-side); each result is an

@@ -38,11 +38,6 @@ def _field(fields: Column, i: int) -> Column:
     return strip_controls(F.get(fields, i))
 
 
-def line_field(line: Column, position: int) -> Column:
-    """One field of a log line as stripped text, counted from 0."""
-    return _field(_fields(line), position)
-
-
 def method_filter(line: Column, mode: str = "substring", methods=settings.METHODS) -> Column:
     """Predicate of the request filter.
 
@@ -66,8 +61,8 @@ def filter_methods(lines: DataFrame, mode: str = "substring", methods=settings.M
 
 
 def parse_access_log(lines: DataFrame, positions: dict[str, int] | None = None,
-                     keep: tuple[str, ...] = tuple(KAFKA_ID)) -> DataFrame:
-    """Split ``line`` on the delimiter; project the configured positions as stripped text.
+                     keep: tuple[str, ...] = tuple(KAFKA_ID), more: dict[str, int] | None = None) -> DataFrame:
+    """Split ``line`` on the delimiter; project the configured positions, and ``more``, as stripped text.
 
     A position beyond the last field gives null; ``n_fields`` counts the fields. The split is
     projected once and the fields are read from it, so each line is split a single time.
@@ -81,6 +76,7 @@ def parse_access_log(lines: DataFrame, positions: dict[str, int] | None = None,
         _field(fields, pos["device"]).alias("device"),
         _field(fields, pos["latency"]).alias("latency"),
         F.size(fields).alias("n_fields"),
+        *[_field(fields, i).alias(name) for name, i in (more or {}).items()],
     )
 
 
@@ -118,32 +114,37 @@ def _latency(text: Column) -> Column:
 
 
 def classify(lines: DataFrame, keep: tuple[str, ...] = tuple(KAFKA_ID), arrival: str | None = "timestamp",
-             positions: dict[str, int] | None = None) -> DataFrame:
+             positions: dict[str, int] | None = None, more: dict[str, int] | None = None) -> DataFrame:
     """Parsed, typed columns plus ``reason`` (null for a valid request) for method-filtered lines.
 
+    ``more`` adds further fields as text, by name and position.
+
     One pass computes both the typed requests and the rejects, so a caller that needs both can
     persist this frame once and split it with two filters.
     """
     cols = list(keep) + ["line"] + ([arrival] if arrival and arrival not in keep else [])
-    parsed = parse_access_log(lines, positions, keep=tuple(cols))
-    ts = parse_log_time(F.col("time"))
     method, path, _ = split_request(F.col("request"))
-    reason = reject_reason({"n_fields": F.col("n_fields"), "status": F.col("status"), "ts": ts})
-    device = F.when(F.col("device") == "", F.lit("-")).otherwise(F.col("device"))
-    out = [
-        *keep,
-        F.col("line"),
-        ts.alias("ts"),
-        F.col("ip"),
+    fields = parse_access_log(lines, positions, tuple(cols), more).select(
+        *cols,
+        parse_log_time(F.col("time")).alias("ts"),
+        "ip",
         method.alias("method"),
         path.alias("path"),
-        F.when(reason.isNull(), F.col("status").try_cast("int")).alias("status"),
-        device.alias("device_id"),
+        "status",
+        F.when(F.col("device") == "", F.lit("-")).otherwise(F.col("device")).alias("device_id"),
         _latency(F.col("latency")).alias("latency"),
-    ]
+        "n_fields",
+        *(more or {}),
+    )
+    # A filter on a plain column would be moved below the parsing and repeat it; one on the output of
+    # a generator stays above.
+    reason = reject_reason({c: F.col(c) for c in ("n_fields", "status", "ts")})
+    judged = fields.select("*", F.inline(F.array(F.struct(reason.alias("reason")))))
+    out = [*keep, "line", "ts", "ip", "method", "path",
+           F.when(F.col("reason").isNull(), F.col("status").try_cast("int")).alias("status"), "device_id", "latency", *(more or {})]
     if arrival:
         out.append(F.col(arrival).alias("arrival"))
-    return parsed.select(*out, reason.alias("reason"))
+    return judged.select(*out, "reason")
 
 
 REQUEST_COLUMNS = ["ts", "ip", "method", "path", "status", "device_id", "latency"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatewatch.operators import ingest
 from gatewatch.plans import inputs
-from gatewatch.sources import tables
+from gatewatch.sources import kafka, tables
 
 
 def ingest_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,3 +33,9 @@ def resume_offsets(spark: SparkSession, tables_dir: str, group_id: str = "weblog
                                  tables.load(spark, tables_dir, "offset_commits"),
                                  tables.load(spark, tables_dir, "partition_end_offsets"),
                                  group_id, from_start)
+
+
+def resume_topic_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records that are still to be processed after a stop, read from the computed offsets on."""
+    start = kafka.starting_offsets_json(resume_offsets(spark, tables_dir))
+    return kafka.read_log_records(kafka.read_from(inputs.records(spark, tables_dir), start))

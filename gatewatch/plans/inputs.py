@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatewatch.operators.parse import classify, decode_payload, dedupe_records, filter_methods, line_field, typed_requests
+from gatewatch.operators.parse import classify, decode_payload, dedupe_records, filter_methods, typed_requests
 from gatewatch.sources import kafka, tables
 from gatewatch.sources.files import log_file_lines
 from gatewatch.sources.ranges import ip_range_table
@@ -50,9 +50,7 @@ def requests(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = RE
     and no sort.
     """
     ids, fields = ["topic", "partition", "offset"], fields or {}
-    lines = filter_methods(raw_lines(spark, tables_dir))
-    lines = lines.select("*", *[line_field(lines["line"], at).alias(name) for name, at in fields.items()])
-    parsed = typed_requests(classify(lines, keep=(*ids, *fields)))
+    parsed = typed_requests(classify(filter_methods(raw_lines(spark, tables_dir)), more=fields))
     out = parsed.select(*ids, *columns, *fields).distinct()
     return out if keep_id else out.drop(*ids)
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from gatewatch import settings
 from gatewatch.functions.text import path_without_query
-from gatewatch.functions.timeutil import epoch_seconds, local_day, local_label, minute_start
-from gatewatch.operators import geo, latency, metrics, traffic, visitors
+from gatewatch.functions.timeutil import bucket_start, epoch_seconds, local_day, local_label, minute_start
+from gatewatch.operators import geo, latency, metrics, releases, traffic, visitors, visits
 from gatewatch.operators.parse import typed_requests
 from gatewatch.plans import inputs
+from gatewatch.sinks import tables
 
 SUMMARY_COLUMNS = ["time", "pv_minute", "errs_minute", "errs_400", "errs_404", "errs_405", "errs_408",
                    "errs_499", "errs_502", "errs_503", "uv_minute"]
@@ -198,3 +199,44 @@ def ip_bursts(spark: SparkSession, tables_dir: str, threshold: int = settings.AB
     """Bursts of more than ``threshold`` requests from one address with gaps of at most
     ``gap_seconds``: separates crawlers' short bursts from steady gateways."""
     return traffic.ip_bursts(inputs.requests(spark, tables_dir, ("ts", "ip", "device_id")), threshold, gap_seconds)
+
+
+def device_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of each device, with pauses of up to half an hour: how long people use the app, where they
+    enter and where they leave."""
+    columns = ("ts", "path", "status", "device_id", "arrival")
+    return visits.device_visits(inputs.requests(spark, tables_dir, columns, keep_id=True))
+
+
+def device_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the devices first seen on each local day return on later days."""
+    days = settings.stored(visits.active_days(inputs.requests(spark, tables_dir, ("ts", "device_id"))), "active_days")
+    return visits.device_retention(days, settings.stored(visits.first_sightings(days), "first_sightings"))
+
+
+def release_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, errors, devices and 95th percentile of latency by day and app release, to catch a bad release."""
+    req = inputs.requests(spark, tables_dir, ("ts", "status", "device_id", "latency"), fields={"attributes": 10})
+    named = req.withColumns({"os": releases.attribute(F.col("attributes"), "os"), "app_version": releases.attribute(F.col("attributes"), "appver")})
+    return releases.release_health(settings.stored(named.drop("attributes"), "releases"))
+
+
+def latency_by_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate latency percentiles of every hour, every local day and the whole time.
+
+    The requests are read once, for a stored table of one summary per minute that answers every span.
+    """
+    path = settings.run_dir(spark, "latency_sketches")
+    tables.replace_windows(latency.latency_sketches(inputs.requests(spark, tables_dir, ("ts", "latency"))), path)
+    minutes = tables.read_table(spark, path)
+    levels = ((0.99, "p99"), (0.95, "p95"), (0.75, "p75"), (0.50, "p50"))
+    offset = F.expr(f"INTERVAL {settings.ZONE_OFFSET_SECONDS} SECONDS")
+    midnight = bucket_start(F.col("time") + offset, 86400) - offset
+    spans = []
+    for name, start, seconds in (("hour", bucket_start(F.col("time"), 3600), 3600), ("day", midnight, 86400)):
+        found = latency.percentiles_from_sketches(minutes.withColumn("start", start), ["start"], levels)
+        spans.append(found.select(F.lit(name).alias("span"), "start", (F.col("start") + F.expr(f"INTERVAL {seconds} SECONDS")).alias("end"),
+                                  "n", *[x for _, x in levels]))
+    ends = minutes.agg(F.min("time").alias("start"), (F.max("time") + F.expr("INTERVAL 1 MINUTE")).alias("end"), F.lit("all").alias("span"))
+    whole = latency.percentiles_from_sketches(minutes.withColumn("span", F.lit("all")), ["span"], levels).join(ends, "span")
+    return spans[0].unionByName(spans[1]).unionByName(whole)

@@ -21,6 +21,7 @@ def scale_settings(input_bytes: int, cores: int, target_partition_mb: int = 256,
       and AQE coalesces them to the advisory size after partial aggregation shrinks the data.
     * AQE splits skewed partitions of joins and rebalances skewed aggregation inputs, so a key
       holding a large share of rows is spread over several tasks.
+    * Visits merge within a task before they are shuffled.
     * Streaming state lives in RocksDB with changelog checkpoints, so state larger than memory
       spills to local disk and restarts replay only recent changes.
     """
@@ -34,6 +35,7 @@ def scale_settings(input_bytes: int, cores: int, target_partition_mb: int = 256,
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
         "spark.sql.files.maxPartitionBytes": f"{target_partition_mb}m",
         "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.sessionWindow.merge.sessions.in.local.partition": "true",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

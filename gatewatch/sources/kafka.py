@@ -56,13 +56,28 @@ def kafka_options(
 
 
 def starting_offsets_json(offsets: DataFrame) -> str:
-    """``starting_offsets`` for ``kafka_options`` from rows (topic, partition, next_offset), one for each partition."""
+    """``starting_offsets`` for ``kafka_options`` from rows (topic, partition, start_offset), one for each partition.
+
+    ``operators.ingest.resume_offsets`` computes such rows.
+    """
     start: dict[str, dict[str, int]] = {}
-    for r in offsets.select("topic", "partition", "next_offset").collect():
-        start.setdefault(r["topic"], {})[str(r["partition"])] = r["next_offset"]
+    for r in offsets.select("topic", "partition", "start_offset").collect():
+        start.setdefault(r["topic"], {})[str(r["partition"])] = r["start_offset"]
     return json.dumps(start)
 
 
+def read_from(records: DataFrame, starting_offsets: str) -> DataFrame:
+    """The records of a stored topic from ``starting_offsets`` on, as the Kafka source would read them.
+
+    Takes the same text as the Kafka source (see ``starting_offsets_json``), with offsets of 0 or more.
+    Partitions that it doesn't name are not read. The least offset reaches the scan as a filter.
+    """
+    rows = [(topic, int(partition), offset) for topic, own in json.loads(starting_offsets).items() for partition, offset in own.items()]
+    starts = records.sparkSession.createDataFrame(rows, "topic string, partition int, start_offset long")
+    wanted = records.where(F.col("offset") >= min((x[2] for x in rows), default=0)).join(F.broadcast(starts), ["topic", "partition"])
+    return wanted.where("offset >= start_offset").select(*records.columns)
+
+
 def read_kafka(spark: SparkSession, servers: str, topic: str, **kw) -> DataFrame:
     """Batch read of a Kafka topic (needs the spark-sql-kafka connector on the classpath)."""
     return spark.read.format("kafka").options(**kafka_options(servers, topic, **kw)).load()

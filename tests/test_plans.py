@@ -26,3 +26,8 @@ def test_scan_reads_only_needed_columns(spark, odd):
         plan = _plan(df)
         assert "ReadSchema" in plan and "key:binary" not in plan and "timestamp_type" not in plan
     assert "value:binary" not in _plan(ingest.ingest_progress(spark, odd))
+
+
+def test_lines_are_parsed_once(spark, odd):
+    plan = _plan(reports.minute_request_report(spark, odd))
+    assert plan.count("split(") == plan.count("gettimestamp(") == 1

@@ -51,5 +51,5 @@ def test_kafka_source_options():
 def test_starting_offsets_from_a_table(spark):
     from gatewatch.sources.kafka import starting_offsets_json
 
-    offsets = spark.createDataFrame([("weblog", 0, 5), ("weblog", 1, 17)], "topic string, partition int, next_offset long")
+    offsets = spark.createDataFrame([("weblog", 0, 5), ("weblog", 1, 17)], "topic string, partition int, start_offset long")
     assert starting_offsets_json(offsets) == '{"weblog": {"0": 5, "1": 17}}'

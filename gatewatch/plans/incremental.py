@@ -13,24 +13,12 @@ from pyspark.sql import functions as F
 
 from gatewatch import settings
 from gatewatch.functions.timeutil import local_day
-from gatewatch.operators import parse, traffic, visitors
+from gatewatch.operators import visitors
 from gatewatch.operators.restate import late_minutes
 from gatewatch.plans import reports
 from gatewatch.sinks import tables
-from gatewatch.sources.files import log_file_lines, read_log_folder
-
-def _append_keyed(df: DataFrame, path: str, keys: list[str]) -> int:
-    spark = df.sparkSession
-    if tables.exists(spark, path):
-        df = df.join(spark.read.parquet(path).select(*keys), keys, "left_anti")
-    df = df.persist()
-    try:
-        n = df.count()
-        if n:
-            df.write.mode("append").parquet(path)
-        return n
-    finally:
-        df.unpersist()
+from gatewatch.sources.files import new_log_files
+from gatewatch.streaming import app
 
 
 # Midnight of 2025-03-15 in the reports' zone.
@@ -48,19 +36,13 @@ def result_table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_from_folder(spark: SparkSession, folder: str, store: str) -> DataFrame:
-    """Rebuild requests_minute rows from archived log files and replace the covered minutes.
+    """Add the archived log files that are new in ``folder`` to ``<store>/requests_minute``, and return it.
 
-    Lines are read per file with exact line numbers; rejects go to ``<store>/file_rejects`` with
-    file, line number and reason. Returns the rebuilt rows.
+    Minutes are rebuilt from all lines stored so far, so they may be spread over files and runs. Rejected
+    lines are kept too: ``streaming.lines.rejects`` gives them with file, line number and reason.
     """
-    lines = log_file_lines(read_log_folder(spark, folder))
-    classified = settings.materialize(parse.classify(parse.filter_methods(lines), keep=("file", "line_no"),
-                                                     arrival=None))
-    rejects = parse.rejected_lines(classified, keep=("file", "line_no"))
-    _append_keyed(rejects, os.path.join(store, "file_rejects"), ["file", "line_no"])
-    rebuilt = settings.materialize(traffic.request_summary(parse.typed_requests(classified)))
-    tables.replace_windows(rebuilt, os.path.join(store, "requests_minute"))
-    return rebuilt
+    app.start_file_backfill(new_log_files(spark, folder), store).awaitTermination()
+    return tables.read_table(spark, os.path.join(store, "requests_minute"))
 
 
 def restate_late(requests: DataFrame, store: str, delay_seconds: int = 600) -> DataFrame:

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gatewatch import settings
 from gatewatch.operators import geo, metrics
 from gatewatch.plans import inputs
+from gatewatch.sinks import tables as results
 from gatewatch.sources import tables
-from gatewatch.streaming import app, jobs
+from gatewatch.sources.files import LINE_ID
+from gatewatch.sources.kafka import RECORD_ID
+from gatewatch.streaming import app, jobs, lines
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,18 +34,18 @@ def _run(stream: jobs.StateStream, root: str) -> None:
     jobs.start(stream, root).awaitTermination()
 
 
-def stream_request_summary(spark: SparkSession, tables_dir: str, delay: str = "30 hours") -> DataFrame:
-    """Per-minute request summary kept as (minute, device) state; rejects are stored alongside."""
-    root = _lines(spark, tables_dir, "stream_request_summary")
-    _run(jobs.StateStream("summary", jobs.summary_state(jobs.request_stream(spark, root, delay)), ["time", "device_id"]), root)
-    return jobs.final_summary(spark, root)
+def stream_request_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute request summary; every batch replaces the minutes that its requests belong to."""
+    root = settings.run_dir(spark, "stream_request_summary")
+    app.start_summary(_records(spark, tables_dir), root, lines.of_records, RECORD_ID, copies=True).awaitTermination()
+    return results.read_table(spark, f"{root}/requests_minute")
 
 
-def stream_daily_visitors(spark: SparkSession, tables_dir: str, delay: str = "30 hours") -> DataFrame:
-    """Approximate distinct devices per local day, kept as one sketch per day in state."""
-    root = _lines(spark, tables_dir, "stream_daily_visitors")
-    _run(jobs.StateStream("day_sketch", jobs.day_sketch_state(jobs.request_stream(spark, root, delay)), ["day_start"]), root)
-    return jobs.final_daily_visitors(spark, root)
+def stream_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct devices per local day, from one stored sketch for each day."""
+    root = settings.run_dir(spark, "stream_daily_visitors")
+    app.start_daily_visitors(_records(spark, tables_dir), root).awaitTermination()
+    return app.daily_visitors(spark, root)
 
 
 def stream_abnormal_ips(spark: SparkSession, tables_dir: str, delay: str = "30 hours") -> DataFrame:
@@ -68,12 +71,35 @@ def stream_traffic_by_location(spark: SparkSession, tables_dir: str, delay: str
 
 def stream_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected lines, stored as they arrive, once per record."""
-    return app.rejects(spark, _lines(spark, tables_dir, "stream_rejected_lines"))
+    return lines.rejects(spark, _lines(spark, tables_dir, "stream_rejected_lines"), RECORD_ID)
 
 
-def streaming_log_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the whole application over the stored topic; return the published JSON body of each minute."""
-    root = settings.run_dir(spark, "streaming_log_metrics")
-    lookup, small = geo.prepare_lookup(inputs.ranges(spark, tables_dir))
+def _application(spark: SparkSession, tables_dir: str, name: str, located: bool = True) -> str:
+    """Run the whole application over the stored topic; return the folder of its tables."""
+    root = settings.run_dir(spark, name)
+    lookup, small = geo.prepare_lookup(inputs.ranges(spark, tables_dir)) if located else (None, True)
     app.start_pipeline(_records(spark, tables_dir), root, lookup, small, copies=True).awaitTermination()
-    return metrics.metric_bodies(app.published(spark, root))
+    return root
+
+
+def streaming_log_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The JSON body that the application published last for each minute."""
+    return metrics.metric_bodies(app.published(spark, _application(spark, tables_dir, "streaming_log_metrics")))
+
+
+def stream_metric_push(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The metric points that the application published last, with zeros for minutes without requests."""
+    return app.published(spark, _application(spark, tables_dir, "stream_metric_push", located=False))
+
+
+def stream_result_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All numbers in the five result tables that the application keeps."""
+    return app.stored_values(spark, _application(spark, tables_dir, "stream_result_tables"))
+
+
+def stream_file_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """requests_minute as rebuilt from archived lines that arrive as a stream, in any order and more than once."""
+    root = settings.run_dir(spark, "stream_file_backfill")
+    archive = jobs.parquet_stream(spark, tables.table_path(tables_dir, "access_lines"))
+    app.start_summary(archive, root, lines.of_files, LINE_ID, copies=True).awaitTermination()
+    return results.read_table(spark, f"{root}/requests_minute")

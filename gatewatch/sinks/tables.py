@@ -10,6 +10,7 @@ partitions rewritten by a restatement, are only those of the days the batch touc
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,27 @@ from gatewatch import settings
 from gatewatch.functions.timeutil import local_day
 
 
+def _matches(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders that ``path``, maybe a pattern, stands for on its file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hadoop_path)
+    return [x.getPath().getName() for x in found or []]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    """Whether ``path`` exists (local, HDFS, object store); a pattern exists if anything matches it."""
+    return bool(_matches(spark, path))
+
+
+def stored_days(spark: SparkSession, path: str) -> list[dt.date]:
+    """The days that a table partitioned by day has rows for, in order."""
+    return sorted(dt.date.fromisoformat(x.removeprefix("day=")) for x in _matches(spark, os.path.join(path, "day=*")))
+
+
+def read_days(spark: SparkSession, path: str, days: list[dt.date]) -> DataFrame | None:
+    """The rows of ``days``, whose folders alone are opened; None if there are none."""
+    folders = [os.path.join(path, f"day={d}") for d in sorted(set(days) & set(stored_days(spark, path)))]
+    return spark.read.option("basePath", path).parquet(*folders) if folders else None
 
 
 def _with_day(df: DataFrame, time_col: str, offset_seconds: int) -> DataFrame:

@@ -10,8 +10,8 @@ from gatewatch.functions.text import strip_controls, strip_line_ends
 LINE_ID = ["file", "line_no"]
 
 
-def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files below ``path`` as (file, line_no, value) rows.
+def read_log_folder(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read text files below ``path``, or several paths, as (file, line_no, value) rows.
 
     Large files are read in splits: each split numbers its own lines and adds the lines of the
     file's earlier splits.
@@ -27,6 +27,14 @@ def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
         "split.file", (F.col("before") + F.col("place")).alias("line_no"), "value")
 
 
+def new_log_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the paths of files as they arrive below ``path``, to be read with ``read_log_folder``."""
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(path).select("path")  # leaves the files closed
+
+
 def stream_log_folder(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the same rows from files as they arrive. A stream can't number lines across splits,
     so one task reads a whole file: keep rotated files below 2 GB."""

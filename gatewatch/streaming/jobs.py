@@ -4,9 +4,9 @@
 watermark on the logged time. Use these for one report at a time. ``streaming.app`` keeps all result
 tables, and has no watermark.
 
-State is kept at the finest grain each report needs, e.g. (minute, device) for the request
-summary: update mode then emits exact running values for every touched key, and the per-minute
-roll-up (sums and a device count) is a cheap batch step over the changelog. Nothing in the state
+State is kept at the finest grain each report needs, e.g. (minute, ip) for abnormal addresses:
+update mode then emits exact running values for every touched key, and the per-minute
+roll-up is a cheap batch step over the changelog. Nothing in the state
 grows with the number of requests of one minute, only with its distinct keys, and the watermark
 evicts closed minutes.
 """
@@ -22,12 +22,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gatewatch import settings
-from gatewatch.functions.timeutil import local_day
 from gatewatch.operators import geo, latency, traffic
 from gatewatch.functions.text import strip_controls, strip_line_ends
 from gatewatch.operators.parse import decode_payload
-from gatewatch.sources.kafka import normalize_records
-from gatewatch.streaming.app import store_lines
+from gatewatch.sources.kafka import RECORD_ID, normalize_records
+from gatewatch.streaming import app, lines
 from gatewatch.streaming.changelog import Changelog, ensure_dir
 
 # Event-time watermark. State is kept for every open window up to this delay, so it bounds state
@@ -36,11 +35,11 @@ from gatewatch.streaming.changelog import Changelog, ensure_dir
 DEFAULT_DELAY = "10 minutes"
 
 
-def stored_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of Kafka-shaped records from Parquet files of a stored topic.
+def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the rows of Parquet files.
 
     ``path`` is a folder or a glob; a single file is turned into a one-file glob, since the file
-    source lists folders and patterns. Use ``sources.kafka.read_kafka_stream`` for a live topic.
+    source lists folders and patterns.
     """
     schema = spark.read.parquet(path).schema
     if os.path.isfile(path):
@@ -48,23 +47,20 @@ def stored_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return normalize_records(reader.parquet(path))
+    return reader.parquet(path)
 
 
-def _window(seconds: int = 60, start: str | None = None):
-    """Tumbling event-time window of ``seconds`` on ``ts`` (epoch-aligned unless ``start``)."""
-    if start:
-        return F.window("ts", f"{seconds} seconds", f"{seconds} seconds", start)
-    return F.window("ts", f"{seconds} seconds")
+def stored_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of Kafka-shaped records from Parquet files of a stored topic.
+
+    Use ``sources.kafka.read_kafka_stream`` for a live topic.
+    """
+    return normalize_records(parquet_stream(spark, path, max_files_per_trigger))
 
 
-def summary_state(req: DataFrame) -> DataFrame:
-    """Running counts per (minute, device)."""
-    partial = req.groupBy(_window().alias("w"), "device_id").agg(
-        F.count(F.lit(1)).alias("pv"),
-        F.count_if(F.col("status") >= settings.ERROR_FLOOR).alias("errs"),
-        *[F.count_if(F.col("status") == c).alias(f"errs_{c}") for c in settings.ERROR_CODES])
-    return partial.select(F.col("w.start").alias("time"), "*").drop("w")
+def _window(seconds: int = 60):
+    """Tumbling event-time window of ``seconds`` on ``ts``."""
+    return F.window("ts", f"{seconds} seconds")
 
 
 def errors_state(req: DataFrame) -> DataFrame:
@@ -86,16 +82,6 @@ def latency_state(req: DataFrame) -> DataFrame:
     return out.select(F.col("w.start").alias("time"), "latency", "cnt")
 
 
-def day_sketch_state(req: DataFrame, offset_seconds: int = settings.ZONE_OFFSET_SECONDS,
-                     lg_k: int = settings.SKETCH_LG_K) -> DataFrame:
-    """One distinct-device sketch per local day (day windows aligned to local midnight)."""
-    start = f"{(-offset_seconds) % 86400} seconds"
-    out = req.groupBy(_window(86400, start).alias("w")).agg(
-        F.hll_sketch_agg("device_id", lg_k).alias("sketch"))
-    return out.select(local_day(F.col("w.start"), offset_seconds).alias("day_key"),
-                      F.col("w.start").alias("day_start"), "sketch")
-
-
 @dataclass
 class StateStream:
     """A running aggregate written to a changelog, with the keys of its latest-value view."""
@@ -119,11 +105,6 @@ def latest(spark: SparkSession, root: str, stream_name: str, keys: list[str]) ->
     return Changelog(os.path.join(root, stream_name, "changelog")).latest(spark, keys)
 
 
-def final_summary(spark: SparkSession, root: str) -> DataFrame:
-    partials = latest(spark, root, "summary", ["time", "device_id"])
-    return traffic.summarize_partials(partials, ["time"])
-
-
 def final_abnormal(spark: SparkSession, root: str, threshold: int = settings.ABNORMAL_THRESHOLD) -> DataFrame:
     return traffic.abnormal_ips(latest(spark, root, "by_ip", ["time", "ip"]), threshold)
 
@@ -138,11 +119,6 @@ def final_locations(spark: SparkSession, root: str, ranges: DataFrame) -> DataFr
         F.sum("frequency").alias("uv"), F.count(F.lit(1)).alias("distinct_ips"))
 
 
-def final_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
-    sketches = latest(spark, root, "day_sketch", ["day_start"])
-    return sketches.select(F.col("day_key").alias("day"), F.hll_sketch_estimate("sketch").alias("uv"))
-
-
 def line_stream_union(records: DataFrame, file_lines: DataFrame) -> DataFrame:
     """One stream of (source, origin, line) from a Kafka record stream and an archive line
     stream (``sources.files.stream_log_folder``). A line present in both sources appears twice."""
@@ -169,15 +145,13 @@ LINE_SCHEMA = T.StructType([
 def start_lines(records: DataFrame, root: str, copies: bool = False, trigger: dict | None = None) -> StreamingQuery:
     """Parse a topic once into the table ``<root>/lines`` of requests and rejects, each record once."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        store_lines(batch, root, batch_id, copies)
+        lines.store(lines.of_records(batch), root, batch_id, RECORD_ID, copies)
 
-    return (records.writeStream.foreachBatch(process).option("checkpointLocation", os.path.join(root, "lines_checkpoint"))
-            .trigger(**(trigger or {"availableNow": True})).start())
+    return app.start(records, root, process, trigger)
 
 
 def request_stream(spark: SparkSession, root: str, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Stream the requests of ``<root>/lines``, with the event-time watermark of the reports."""
     path = os.path.join(root, "lines")
     ensure_dir(spark, path)
-    lines = spark.readStream.schema(LINE_SCHEMA).parquet(path)
-    return lines.filter("reason IS NULL").drop("reason").withWatermark("ts", delay)
+    return spark.readStream.schema(LINE_SCHEMA).parquet(path).filter("reason IS NULL").drop("reason").withWatermark("ts", delay)

@@ -9,6 +9,8 @@ from gatewatch.operators.restate import is_late
 from gatewatch.operators import traffic
 from gatewatch.plans import incremental, inputs, reports
 from gatewatch.sinks import tables
+from gatewatch.sources.files import LINE_ID
+from gatewatch.streaming import lines
 
 
 def _rows(df, cols):
@@ -18,9 +20,9 @@ def _rows(df, cols):
 def test_backfill_from_log_folder(spark, odd, tmp_path):
     folder = tmp_path / "archive"
     folder.mkdir()
-    lines = spark.read.parquet(os.path.join(odd, "access_lines.parquet")).dropDuplicates(["file", "line_no"])
+    archive = spark.read.parquet(os.path.join(odd, "access_lines.parquet")).dropDuplicates(["file", "line_no"])
     by_file = {}
-    for r in lines.collect():
+    for r in archive.collect():
         by_file.setdefault(r.file, []).append((r.line_no, r.value))
     for name, rows in by_file.items():
         rows.sort()
@@ -33,8 +35,8 @@ def test_backfill_from_log_folder(spark, odd, tmp_path):
     assert _rows(rebuilt, want.columns) == _rows(want, want.columns)
     stored = tables.read_table(spark, os.path.join(store, "requests_minute"))
     assert _rows(stored, want.columns) == _rows(want, want.columns)
-    rejects = spark.read.parquet(os.path.join(store, "file_rejects"))
-    assert rejects.count() > 0 and set(rejects.columns) >= {"file", "line_no", "reason"}
+    rejected = lines.rejects(spark, store, LINE_ID)
+    assert rejected.count() > 0 and rejected.columns == ["file", "line_no", "line", "reason"]
 
 
 def test_restatement_makes_stored_minutes_match_full_report(spark, odd):

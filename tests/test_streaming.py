@@ -3,12 +3,17 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from gatewatch import settings
-from gatewatch.operators import geo
+from gatewatch.functions.timeutil import minute_start
+from gatewatch.operators import geo, metrics
 from gatewatch.plans import inputs, parsing, reports, streams
 from gatewatch.sinks import tables
-from gatewatch.streaming import app, jobs
+from gatewatch.sources import kafka
+from gatewatch.sources.files import LINE_ID
+from gatewatch.sources.kafka import RECORD_ID
+from gatewatch.streaming import app, jobs, lines
 from tests.compare import normalized
 
 
@@ -38,6 +43,13 @@ def test_stream_rejects_and_day_sketch(spark, odd):
     assert all(abs(approx[d] - exact[d]) <= 0.03 * exact[d] for d in exact)
 
 
+def _with_silence(spark, tables_dir):
+    """The batch report's points, with those of minutes without requests."""
+    dense = reports.dense_request_summary(spark, tables_dir).where("pv_minute = 0")
+    zeros = {"pv_minute": "pv_min", "errs_minute": "errcounts", "uv_minute": "uv_Min", "none": "abnormalIPCounts", "uv_day": "uvTotal"}
+    return reports.metric_push_report(spark, tables_dir).unionByName(metrics.to_points(dense.withColumn("none", F.lit(0)), zeros))
+
+
 def test_application_publishes_the_batch_metric_points(spark, odd):
     import json
 
@@ -45,7 +57,7 @@ def test_application_publishes_the_batch_metric_points(spark, odd):
     streamed = sorted((p["timestamp"], p["metric"], round(p["value"], 6))
                       for b in bodies for p in json.loads(b.body))
     batch = sorted((r.timestamp, r.metric, round(r.value, 6))
-                   for r in reports.metric_push_report(spark, odd).collect())
+                   for r in _with_silence(spark, odd).collect())
     assert streamed == batch
     assert all(b.n_points == len(json.loads(b.body)) for b in bodies)
 
@@ -68,18 +80,23 @@ def test_stream_union_of_topic_and_archive(spark, odd, tmp_path):
     assert out.filter("source = 'file'").count() == 2
 
 
+def _arriving(table, tmp_path, order, parts=4):
+    """Write ``table`` in the given order as files that arrive one by one; yields the folder after each."""
+    src, live = str(tmp_path / "all"), str(tmp_path / "live")
+    table.repartitionByRange(parts, order).write.parquet(src)
+    os.makedirs(live)
+    for i, f in enumerate(sorted(f for f in os.listdir(src) if f.endswith(".parquet"))):
+        os.utime(os.path.join(src, f), (1_700_000_000 + i, 1_700_000_000 + i))
+        os.link(os.path.join(src, f), os.path.join(live, f))
+        yield i, live
+
+
 @pytest.mark.parametrize("order", ["partition", "timestamp"])
 def test_application_tables_equal_the_batch_reports(spark, odd, tmp_path, order):
     """Whichever way the topic arrives, and across stops, every table and metric ends up exact."""
-    src, live = str(tmp_path / "topic"), str(tmp_path / "live")
-    spark.read.parquet(os.path.join(odd, "log_messages.parquet")).repartitionByRange(4, order).write.parquet(src)
-    os.makedirs(live)
     root = settings.run_dir(spark, "application")
     lookup, small = geo.prepare_lookup(inputs.ranges(spark, odd))
-    files = sorted(f for f in os.listdir(src) if f.endswith(".parquet"))
-    for i, f in enumerate(files):
-        os.utime(os.path.join(src, f), (1_700_000_000 + i, 1_700_000_000 + i))
-        os.link(os.path.join(src, f), os.path.join(live, f))
+    for i, live in _arriving(spark.read.parquet(os.path.join(odd, "log_messages.parquet")), tmp_path, order):
         if i % 2:
             records = jobs.stored_topic_stream(spark, live, max_files_per_trigger=1)
             app.start_pipeline(records, root, lookup, small, copies=True).awaitTermination()
@@ -88,7 +105,44 @@ def test_application_tables_equal_the_batch_reports(spark, odd, tmp_path, order)
                          ("uv_day", reports.daily_visitor_report)]:
         want = report(spark, odd)
         assert _rows(tables.read_table(spark, os.path.join(root, name)), want.columns) == _rows(want, want.columns), name
-    want = reports.metric_push_report(spark, odd)
+    want = _with_silence(spark, odd)
     assert _rows(app.published(spark, root), want.columns) == _rows(want, want.columns)
     want = parsing.typed_requests(spark, odd)
-    assert _rows(app.requests(spark, root), want.columns) == _rows(want, want.columns)
+    assert _rows(lines.requests(spark, root), want.columns) == _rows(want, want.columns)
+
+
+def test_late_requests_count_however_they_arrive(spark, odd, tmp_path):
+    summary, visitors = settings.run_dir(spark, "summary"), settings.run_dir(spark, "visitors")
+    for _, live in _arriving(spark.read.parquet(os.path.join(odd, "log_messages.parquet")), tmp_path, "partition"):
+        records = jobs.stored_topic_stream(spark, live)
+        app.start_summary(records, summary, lines.of_records, RECORD_ID, copies=True).awaitTermination()
+        app.start_daily_visitors(records, visitors).awaitTermination()
+    want = reports.minute_request_report(spark, odd)
+    assert _rows(tables.read_table(spark, os.path.join(summary, "requests_minute")), want.columns) == _rows(want, want.columns)
+    exact = {r.day: r.uv for r in reports.exact_daily_visitors(spark, odd).collect()}
+    approx = {r.day: r.uv for r in app.daily_visitors(spark, visitors).collect()}
+    assert exact.keys() == approx.keys() and all(abs(approx[d] - exact[d]) <= 0.03 * exact[d] for d in exact)
+
+
+def test_archived_files_count_however_they_arrive(spark, odd, tmp_path):
+    root = settings.run_dir(spark, "archive")
+    table = spark.read.parquet(os.path.join(odd, "access_lines.parquet"))
+    # Every line comes twice, and minutes are spread over batches.
+    for _, live in _arriving(table.union(table), tmp_path, "line_no", 3):
+        app.start_summary(jobs.parquet_stream(spark, live), root, lines.of_files, LINE_ID, copies=True).awaitTermination()
+    want = reports.log_file_backfill(spark, odd)
+    assert _rows(tables.read_table(spark, os.path.join(root, "requests_minute")), want.columns) == _rows(want, want.columns)
+
+
+def test_a_batch_that_died_rebuilds_its_days(spark, odd):
+    """Table requests_minute has lost a day while the batch replaced it."""
+    root, parsed = settings.run_dir(spark, "died"), lines.of_records(kafka.normalize_records(spark.read.parquet(os.path.join(odd, "log_messages.parquet"))))
+    lines.store(parsed.where("partition = 0"), root, 0, RECORD_ID, True)
+    some = parsed.where("partition = 1").limit(5)
+    for again in (False, True):
+        added, repeated = lines.store(some, root, 1, RECORD_ID, True)
+        assert repeated == again
+        minutes = lines.touched_minutes(added, root, repeated)
+    days = lines.days_of(added)
+    want = lines.requests(spark, root).where(F.col("day").isin(days)).select(minute_start(F.col("ts")).alias("time")).distinct()
+    assert _rows(minutes, ["time"]) == _rows(want, ["time"]) and want.count() > 5

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gatewatch.llm.frames import map_texts, store
+from gatewatch.llm.frames import map_texts, set_aside, store
 from gatewatch.llm.words import (LOWER, PUNCTUATION, Block, Words, blocks, covered, split_words, window_hashes,
                                  window_starts, word_hashes)
 
@@ -56,7 +56,7 @@ def _item_prints(rows: pa.RecordBatch, block: Block) -> dict:
     n = words.counts[short]
     whole = window_hashes(hashes, words.bounds[short], n) + n.astype(np.uint64)
     length = np.concatenate([np.full(len(found), WINDOW), n])
-    return {"item_id": rows["item_id"].take(pa.array(np.concatenate([owner, short]))),
+    return {"item": rows["item"].take(pa.array(np.concatenate([owner, short]))),
             "print": np.concatenate([found, whole]).view(np.int64), "length": length.astype(np.int64)}
 
 
@@ -78,8 +78,8 @@ def _hits(texts: pa.RecordBatch, block: Block, items: list[list[dict]]) -> tuple
             starts = starts[np.isin(window_hashes(text, starts, n), wanted)]
             if len(starts):
                 hit[first:last] |= covered(len(text), starts, n)
-                names.append(str(item["item_id"]))
-        found.append(sorted(names))
+                names.append(item["item_id"])
+        found.append(sorted({str(x) for x in names if x is not None}))
     return words, hit, found
 
 
@@ -88,11 +88,12 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``n_hit`` counts the words that lie in a run of 13 words of an item of ``items`` (item_id,
     text), or in a whole shorter item. ``item_ids`` lists, as sorted strings, the items that have
-    such runs. A document is contaminated if a twentieth of its words are hit. Null and empty texts
+    such runs; an item without an id is not listed, but its words are hit like others. A document is contaminated if a twentieth of its words are hit. Null and empty texts
     have no words and hit nothing; every row of a repeated doc_id is judged by its own text.
     """
-    items = items.select("item_id", "text").where("item_id is not null and text is not null").distinct()
-    wanted = store(map_texts(items, _item_prints, "item_id long, print long, length long").distinct(), "item_prints")
+    items = items.select("item_id", "text").where("text is not null").distinct()
+    items = items.withColumn("item", F.xxhash64("item_id", "text"))
+    wanted = store(map_texts(items, _item_prints, "item long, print long, length long").distinct(), "item_prints")
     lengths = sorted(r["length"] for r in wanted.where(F.col("length") < WINDOW).select("length").distinct().collect())
 
     def prints(rows: pa.RecordBatch, block: Block) -> dict:
@@ -100,9 +101,9 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
         return {"text_key": rows["text_key"].take(pa.array(owner)), "print": found.view(np.int64)}
 
     keyed = docs.select(F.xxhash64("text").alias("text_key"), "text")
-    met = map_texts(keyed, prints, "text_key long, print long").join(wanted.select("print", "item_id"), "print")
+    met = map_texts(keyed, prints, "text_key long, print long").join(wanted.select("print", "item"), "print")
     # Copies of a text meet the same items, so one row stands for them all.
-    met = met.select("text_key", "item_id").distinct().join(items.withColumnRenamed("text", "item_text"), "item_id")
+    met = met.select("text_key", "item").distinct().join(items.withColumnRenamed("text", "item_text"), "item")
     met = store(met.groupBy("text_key").agg(F.collect_list(F.struct("item_id", F.col("item_text").alias("text"))).alias("met")), "met")
 
     def judge(batches):
@@ -119,10 +120,10 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
                     "contaminated": pa.array((n_hit > 0) & (20 * n_hit >= words.counts))})
 
     added = ["n_words", "n_hit", "item_ids", "contaminated"]
-    kept = docs.drop(*added, "_met")
+    kept, columns = set_aside(docs.drop(*added), "text")
     joined = kept.join(met.select(F.col("text_key").alias("_key"), F.col("met").alias("_met")),
                        F.xxhash64(kept["text"]) == F.col("_key"), "left").drop("_key")
     schema = T.StructType(kept.schema.fields + [
         T.StructField("n_words", T.LongType()), T.StructField("n_hit", T.LongType()),
         T.StructField("item_ids", T.ArrayType(T.StringType())), T.StructField("contaminated", T.BooleanType())])
-    return joined.mapInArrow(judge, schema)
+    return joined.mapInArrow(judge, schema).select(*columns, *added)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -44,9 +45,12 @@ def store(df: DataFrame, name: str, *folders: str) -> DataFrame:
     spark = df.sparkSession
     path = settings.run_dir(spark, name)
     df.write.partitionBy(*folders).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
     gc.collect()
-    spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(df.schema).parquet(path)
+    for _ in range(2):  # what the first round finds holds on to the shuffles until the second
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.1)
+    return stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -109,12 +113,29 @@ def by_range(df: DataFrame, key: str, part_bytes: int) -> DataFrame:
     Null keys come first.
     """
     size = df.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = size // part_bytes + 1
-    bounds = df.approxQuantile(key, [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
+    # Cells of equally many rows, much smaller than parts, are put together by what they hold.
+    cells = 8 * (size // part_bytes) + 1
+    bounds = df.approxQuantile(key, [i / cells for i in range(1, cells)], 0.1 / cells) if cells > 1 else []
     bounds = np.unique(np.array(bounds, np.float64))
 
-    @F.pandas_udf("long")
-    def part(keys: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(bounds, keys.to_numpy().astype(np.float64), "right"))
+    def numbered(numbers: np.ndarray) -> Column:
+        @F.pandas_udf("long")
+        def number(keys: pd.Series) -> pd.Series:
+            return pd.Series(numbers[np.searchsorted(bounds, keys.to_numpy().astype(np.float64), "right")])
 
-    return df.withColumn("part", part(F.coalesce(key, F.lit(-(1 << 63)))))
+        return number(F.coalesce(key, F.lit(-(1 << 63))))
+
+    held = np.zeros(len(bounds) + 1, np.int64)
+    if cells > 1:
+        for cell, n in df.groupBy(numbered(np.arange(len(held)))).agg(F.sum(F.octet_length("text"))).collect():
+            held[cell] = n or 0
+    return df.withColumn("part", numbered((np.cumsum(held) - held) // part_bytes))
+
+
+def set_aside(df: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``df`` with its columns renamed, but for those ``used``, and the expressions that give all their names back.
+
+    So columns that a job adds on the way don't clash with a caller's.
+    """
+    names = [c if c in used else f"other_{i}" for i, c in enumerate(df.columns)]
+    return df.toDF(*names), [F.col(n).alias(c) for n, c in zip(names, df.columns)]

@@ -33,7 +33,9 @@ _TEXTS = 16
 _SLICE = 1 << 16
 
 _LETTERS = np.zeros(256, bool)
-_LETTERS[0x41:0x5B] = _LETTERS[0x61:0x7B] = _LETTERS[0x80:] = True
+_LETTERS[0x41:0x5B] = _LETTERS[0x61:0x7B] = True
+_LATIN = _LETTERS.copy()
+_LETTERS[0x80:] = True  # for n-grams, all other characters count as letters
 _FOLD = np.where(_LETTERS, np.arange(256), 0x20).astype(np.uint8)
 _FOLD[0x41:0x5B] += 0x20
 
@@ -98,8 +100,10 @@ class Model:
         loss = np.exp(-4 * margins[:, None, :] * self.codes[None]).mean(axis=2)
         share = 1 / np.maximum(loss, 1e-12) ** 4
         share /= share.sum(axis=1, keepdims=True)
-        letters = np.concatenate([[0], np.cumsum(_LETTERS[block.data])])[block.offsets]
-        return loss.argmin(axis=1), share.max(axis=1), np.diff(letters) > 0
+        letters = np.diff(np.concatenate([[0], np.cumsum(_LATIN[block.data])])[block.offsets]) > 0
+        for i in np.flatnonzero(~letters):
+            letters[i] = any(map(str.isalpha, bytes(block.data[block.offsets[i]: block.offsets[i + 1]]).decode(errors="replace")))
+        return loss.argmin(axis=1), share.max(axis=1), letters
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:

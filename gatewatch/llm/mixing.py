@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewatch.llm.frames import groups_of, leading, number_rows
+from gatewatch.llm.frames import groups_of, leading, number_rows, set_aside
 
 # Weights are whole shares of this number, far more than a mixture has positions.
 FINENESS = 1 << 60
@@ -89,7 +89,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power:
     with a null source are a source named "". A source missing in ``weights`` is an error.
     """
     docs = docs.drop("epoch", "block", "position", "place")
-    rows = docs.withColumns({"_source": F.coalesce(F.col("source").cast("string"), F.lit("")),
+    renamed, columns = set_aside(docs, "doc_id", "text", "source")
+    rows = renamed.withColumns({"_source": F.coalesce(F.col("source").cast("string"), F.lit("")),
                              "_draw": F.xxhash64(F.lit(seed), "doc_id", "text")})
     counts = {r["_source"]: r["count"] for r in rows.groupBy("_source").count().collect()}
     if not counts:
@@ -129,4 +130,4 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power:
     rows = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), turns - 1)))
     rows = rows.withColumn("block", F.col("epoch") * F.col("_blocks") + first)
     rows = rows.join(positions, ["_source", "block"])
-    return rows.select(*docs.columns, "epoch", "block", "position", F.expr(f"_rank % {BLOCK_ROWS}").alias("place"))
+    return rows.select(*columns, "epoch", "block", "position", F.expr(f"_rank % {BLOCK_ROWS}").alias("place"))

@@ -71,16 +71,19 @@ def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def add_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """``df`` with each text column named in ``columns`` replaced by its fingerprint, under the name given there.
+    """``df`` with each text column named in ``columns`` replaced by its fingerprint, under the name given there,
+    which replaces a column of that name.
 
     A null text has the fingerprint of an empty one.
     """
-    rest = df.drop(*columns)
+    rest = df.drop(*columns, *columns.values())
     schema = T.StructType(rest.schema.fields + [T.StructField(x, T.StringType()) for x in columns.values()])
 
+    rest_names = rest.columns
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = {k: batch[k] for k in batch.schema.names if k not in columns}
+            out = {k: batch[k] for k in rest_names}
             for text, name in columns.items():
                 out[name] = pa.array([x for block in blocks(batch[text]) for x in encode(vectors(block))], pa.string())
             yield pa.RecordBatch.from_pydict(out)

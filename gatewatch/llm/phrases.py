@@ -12,7 +12,7 @@ it counts. Phrases that share a slot start together, which costs some counting b
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -29,8 +29,9 @@ NEVER = 255
 
 UNKNOWN = "und"
 
-# Text that a task counts at a time.
-_BYTES = 4 << 20
+# Text that a task counts at a time, and counted rows that it adds up before they leave it.
+_BYTES = 2 << 20
+_ROWS = 500_000
 
 _BLANKS = np.zeros(256, bool)
 _BLANKS[[0x20, 0x09]] = True
@@ -100,6 +101,24 @@ def tally(block: Block, languages: pa.Array, scan: int, since: list[np.ndarray])
                 "size": np.full(len(at), size, np.int32), "n": n.astype(np.int64)})
 
 
+def merged(counts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same counts with fewer rows, as phrases come back in the texts of a task."""
+    waiting: dict[int, list[pa.RecordBatch]] = {}
+
+    def add_up(size: int) -> Iterator[pa.RecordBatch]:
+        total = pa.Table.from_batches(waiting.pop(size)).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
+        for batch in total.to_batches():
+            yield pa.RecordBatch.from_pydict({"lang": batch["lang"], "phrase": batch["phrase"], "size": np.full(len(batch), size, np.int32), "n": batch["n_sum"]})
+
+    for batch in counts:
+        size = batch["size"][0].as_py()
+        waiting.setdefault(size, []).append(batch)
+        if sum(map(len, waiting[size])) > _ROWS:
+            yield from add_up(size)
+    for size in list(waiting):
+        yield from add_up(size)
+
+
 def _mark(since: np.ndarray, frequent: DataFrame, scan: int) -> None:
     """Note that the phrases of ``frequent`` are known to be frequent from ``scan`` on."""
     size = len(since)
@@ -127,9 +146,8 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     scans, totals = [], []
     for scan in range(longest * SHARDS):
         def count(batches: Iterator[pa.RecordBatch], scan: int = scan) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block in blocks(batch["text"], _BYTES):
-                    yield from tally(block, batch["lang"].slice(block.first, len(block)), scan, since)
+            return merged(found for batch in batches for block in blocks(batch["text"], _BYTES)
+                          for found in tally(block, batch["lang"].slice(block.first, len(block)), scan, since))
 
         shard = texts.where(F.col("shard") == scan % SHARDS).select("lang", "text")
         scans.append(store(shard.mapInArrow(count, "lang string, phrase string, size int, n long"), "scan"))
@@ -138,8 +156,8 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
         if not begun:
             # By now all phrases of this size have been through a full cycle.
             of_size = reduce(DataFrame.union, scans).where(F.col("size") == size)
-            total = of_size.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-            totals.append(store(total, "frequent"))
+            total = of_size.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            totals.append(store(total.select("lang", "phrase", F.lit(size).alias("size"), "n"), "frequent"))
             frequent = frequent.union(totals[-1])
         for m in range(1, longest):
             if size < m or size == m and not begun:

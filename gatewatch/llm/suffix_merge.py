@@ -4,8 +4,9 @@ Two equal strings of 50 bytes have the same least hash among their 20-byte piece
 into segments of neighbouring strings with one least hash, and segments whose hash is nowhere else
 are done. The others meet in buckets by that hash. There each part of the corpus is a shard with its
 own sorted suffixes. The shards' transforms are merged by refining their interleaving 50 times:
-each pass sorts it by one more symbol, without comparing suffixes again. Neighbours in the merged
-order that share 50 bytes then form an interval, and its first document keeps the string.
+each pass sorts it by one more symbol, without comparing suffixes again, and lets go of those that
+share no more with others. What is still together after 50 passes is a repeated interval: one
+string of 50 bytes, which its first document keeps.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def _hashes(data: np.ndarray, n: int) -> np.ndarray:
 class Part:
     """The segments of a part's texts: first and last window, least hash, text, and which are alike."""
 
-    def __init__(self, docs: pa.Table):
+    def __init__(self, docs: pa.Table, buckets: int):
         order = pc.sort_indices(docs, [("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start")
         self.docs = docs.take(order).combine_chunks()
         self.block: Block = next(blocks(self.docs["text"].combine_chunks(), 1 << 60))
@@ -50,7 +51,8 @@ class Part:
         new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
         self.first = windows[new]
         self.last = windows[np.append(np.flatnonzero(new)[1:], len(windows)) - 1] if len(windows) else windows
-        self.key, self.text = key[new], text[new]
+        # The bucket, and 32 bits that tell the keys in it apart; two that they don't only cost time.
+        self.key, self.text = key[new] % np.uint64(buckets) << np.uint64(32) | key[new] >> np.uint64(32), text[new]
 
     def keys(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct least hashes in order, and whether more than one text has them."""
@@ -76,55 +78,91 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
-    """Places of ``symbols``, read as a ring, in the order of the 64 symbols from there."""
-    rank, step = symbols.astype(np.int64), 1
-    while step <= 32:
-        both = rank * (rank.max() + 1) + np.roll(rank, -step)
-        rank, step = np.unique(both, return_inverse=True)[1], 2 * step
+def sorted_suffixes(ring: np.ndarray) -> np.ndarray:
+    """Places of the bytes of ``ring`` in the order of the 64 bytes from there."""
+    n, wide = len(ring), np.zeros(len(ring), np.uint64)
+    for i in range(8):
+        wide = wide << np.uint64(8) | np.roll(ring, -i)
+    order = np.argsort(wide)
+    # A rank is the number of smaller places, so that ties can be broken among themselves.
+    rank = np.empty(n, np.int64)
+    rank[order] = _first_of_equal(wide[order])
+    for step in (8, 16, 32):
+        tied = np.flatnonzero(np.bincount(rank, minlength=n)[rank] > 1)
+        both = rank[tied] * n + rank[(tied + step) % n]
+        order = np.argsort(both)
+        old, both = rank[tied[order]], both[order]
+        rank[tied[order]] = old + _first_of_equal(both) - _first_of_equal(old)
     return np.argsort(rank, kind="stable")
 
 
-def merge(before: list[np.ndarray], depth: int) -> np.ndarray:
-    """Interleave shards by their first ``depth`` symbols: the shard of each place in the merged order.
+def _first_of_equal(values: np.ndarray) -> np.ndarray:
+    """For each of the sorted ``values``, the place of the first that equals it."""
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(new)[np.cumsum(new) - 1]
 
-    ``before`` holds each shard's transform: the symbols before its sorted suffixes.
+
+def merge(before: np.ndarray, back: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the merged transforms that share ``depth`` symbols with others, and which begin a new string.
+
+    ``before`` holds the shards' transforms one after another: the symbol before each sorted suffix. The
+    suffix that starts with that symbol is at place ``back``. Each pass refines the interleaving by one more
+    symbol, from the right to the left. A suffix that parts from all others drops out, as do all that
+    start before it, and so do those that reach the 0 between two strings.
     """
-    symbols = np.concatenate(before)
-    shard = np.repeat(np.arange(len(before), dtype=np.uint32), [len(x) for x in before])
-    here = np.empty_like(symbols)
+    at, new = np.arange(len(before)), np.zeros(len(before), bool)
+    new[:1] = True
     for _ in range(depth):
-        here[np.argsort(shard, kind="stable")] = symbols
-        shard = shard[np.argsort(here, kind="stable")]
-    return shard
+        symbols, group = before[at], np.cumsum(new)
+        inside = symbols > 0
+        order = np.flatnonzero(inside)
+        order = order[np.argsort(symbols[inside], kind="stable")]
+        symbols, group = symbols[order], group[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (symbols[1:] != symbols[:-1]) | (group[1:] != group[:-1])
+        together = ~(new & np.append(new[1:], True))[: len(new)]
+        at, new = back[at[order[together]]], new[together]
+    return at, new
 
 
 def earlier_windows(shards: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[np.ndarray]:
     """For each shard (bytes, segment sizes, texts), which windows a segment of an earlier text holds."""
-    rings, orders, owners, keys, whole = [], [], [], [], []
-    for i, (data, sizes, texts) in enumerate(shards):
-        ring = np.zeros(len(data) + len(sizes), np.uint16)  # a 0 stands before each segment
-        at = _ranges(np.cumsum(sizes + 1) - sizes, sizes)
-        ring[at] = data.astype(np.uint16) + 1
-        rings.append(ring)
-        orders.append(sorted_suffixes(ring))
-        owners.append(np.repeat((i << 32) + texts.astype(np.int64), sizes + 1))
-        inside = np.zeros(len(ring), bool)
-        inside[_ranges(np.cumsum(sizes + 1) - sizes, sizes - WINDOW + 1)] = True
-        whole.append(inside)
-        keys.append(np.append(_hashes(ring, WINDOW), np.zeros(min(WINDOW - 1, len(ring)), np.uint64)))
-    shard = merge([ring[order - 1] for ring, order in zip(rings, orders)], WINDOW)
-    base = np.cumsum([0] + [len(x) for x in rings])
-    place = np.empty(base[-1], np.int64)
-    place[np.argsort(shard, kind="stable")] = np.concatenate([order + b for order, b in zip(orders, base)])
-    inside, owner, key = (np.concatenate(x) for x in (whole, owners, keys))
-    place = place[inside[place]]
-    new = np.ones(len(place), bool)
-    new[1:] = key[place[1:]] != key[place[:-1]]
-    first = np.minimum.reduceat(owner[place], np.flatnonzero(new))
-    gone = np.zeros(len(inside), bool)
-    gone[place] = owner[place] > first[np.cumsum(new) - 1]
-    return [gone[a:b][x] for a, b, x in zip(base[:-1], base[1:], whole)]
+    data, sizes = (np.concatenate([x[i] for x in shards]) for i in (0, 1))
+    owner = np.concatenate([(i << 32) + texts.astype(np.int64) for i, (_, _, texts) in enumerate(shards)])
+    number = np.repeat(np.arange(len(shards)), [len(x[1]) for x in shards])
+    start = np.cumsum(sizes) - sizes
+    # Copies of a segment are judged by the first one.
+    body = run_hashes(data.astype(np.uint64) + np.uint64(1), start, start + sizes, _BASE)
+    order = np.lexsort((owner, body))
+    first = np.empty(len(order), np.int64)
+    first[order] = order[_first_of_equal(body[order])]
+    own = np.flatnonzero(first == np.arange(len(first)))
+
+    befores, backs, places, base = [], [], [], 0
+    for segments in np.split(own, np.flatnonzero(np.diff(number[own])) + 1):
+        at = _ranges(start[segments], sizes[segments])
+        ring = np.zeros(len(at) + len(segments), np.uint8)  # a 0 stands before each segment
+        inside = _ranges(np.cumsum(sizes[segments] + 1) - sizes[segments], sizes[segments])
+        ring[inside] = data[at] + 1  # UTF-8 has no byte 255
+        place = np.zeros(len(ring), np.int64)
+        place[inside] = at
+        suffixes = sorted_suffixes(ring)
+        rank = np.empty(len(ring), np.int64)
+        rank[suffixes] = np.arange(len(ring))
+        befores.append(ring[suffixes - 1])
+        backs.append(base + rank[suffixes - 1])
+        places.append(place[suffixes])
+        base += len(ring)
+    at, new = merge(np.concatenate(befores), np.concatenate(backs), WINDOW)
+    gone = np.zeros(len(data), bool)
+    if len(at):
+        at = np.concatenate(places)[at]
+        text = np.repeat(owner, sizes)[at]
+        gone[at] = text > np.minimum.reduceat(text, np.flatnonzero(new))[np.cumsum(new) - 1]
+    windows = sizes - WINDOW + 1
+    found = gone[_ranges(start[first], windows)] | np.repeat(owner > owner[first], windows)
+    return np.split(found, np.cumsum(np.bincount(number, windows, len(shards)).astype(np.int64))[:-1])
 
 
 def remove_shared_strings(docs: DataFrame) -> DataFrame:
@@ -139,26 +177,33 @@ def remove_shared_strings(docs: DataFrame) -> DataFrame:
     buckets = (laid.selectExpr("sum(octet_length(text))").first()[0] or 0) // BUCKET_BYTES + 1
 
     def bucket_of(key: np.ndarray) -> np.ndarray:
-        return (key % np.uint64(buckets)).astype(np.int64)
+        return (key >> np.uint64(32)).astype(np.int64)
 
     def ask(docs: pa.Table) -> pa.Table:
-        distinct, local = Part(docs).keys()
-        bucket = bucket_of(distinct)
-        cells = [(int(b), distinct[bucket == b].tobytes(), np.packbits(local[bucket == b]).tobytes()) for b in np.unique(bucket)]
+        distinct, local = Part(docs, buckets).keys()
+        bucket = bucket_of(distinct)  # in order, as the keys are
+        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        cells = [(int(bucket[a]), distinct[a:b].astype(np.uint32).tobytes(), np.packbits(local[a:b]).tobytes())
+                 for a, b in zip(starts, np.append(starts[1:], len(bucket)))]
         part = docs["part"][0].as_py()
         return pa.table({"part": pa.array([part] * len(cells), pa.int64()), "bucket": pa.array([x[0] for x in cells], pa.int64()),
                          "keys": pa.array([x[1] for x in cells], pa.binary()), "local": pa.array([x[2] for x in cells], pa.binary())})
 
     def answer(cells: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x, np.uint64) for x in cells["keys"].to_pylist()]
+        keys = [np.frombuffer(x, np.uint32) for x in cells["keys"].to_pylist()]
         local = [np.unpackbits(np.frombuffer(x, np.uint8), count=len(k)) for x, k in zip(cells["local"].to_pylist(), keys)]
         _, which, n = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
         shared = np.split((n[which] > 1) | (np.concatenate(local) > 0), np.cumsum([len(k) for k in keys])[:-1])
-        return pa.table({"part": cells["part"], "shared": pa.array([k[s].tobytes() for k, s in zip(keys, shared)], pa.binary())})
+        return pa.table({"part": cells["part"], "bucket": cells["bucket"], "shared": pa.array([k[s].tobytes() for k, s in zip(keys, shared)], pa.binary())})
+
+    def shared_keys(rows: pa.Table) -> np.ndarray:
+        found = [np.uint64(bucket << 32) | np.frombuffer(keys, np.uint32) for bucket, keys in
+                 zip(rows["bucket"].to_pylist(), rows["shared"].to_pylist()) if keys is not None]
+        return np.concatenate([np.zeros(0, np.uint64), *found])
 
     def send(docs: pa.Table, shared: pa.Table) -> pa.Table:
-        part = Part(docs)
-        one, _, _ = part.distinct(np.frombuffer(b"".join(shared["shared"].to_pylist()), np.uint64))
+        part = Part(docs, buckets)
+        one, _, _ = part.distinct(shared_keys(shared))
         bucket, cells = bucket_of(part.key[one]), []
         for b in np.unique(bucket):
             own = one[bucket == b]
@@ -175,9 +220,8 @@ def remove_shared_strings(docs: DataFrame) -> DataFrame:
         return pa.table({"part": cells["part"], "bucket": cells["bucket"], "gone": pa.array([np.packbits(x).tobytes() for x in gone], pa.binary())})
 
     def remove(key: tuple, docs: pa.Table, judged: pa.Table) -> pa.Table:
-        part = Part(docs)
-        shared = [np.frombuffer(x, np.uint64) for x in judged["shared"].to_pylist() if x is not None]
-        one, which, some = part.distinct(np.concatenate(shared or [np.zeros(0, np.uint64)]))
+        part = Part(docs, buckets)
+        one, which, some = part.distinct(shared_keys(judged))
         bucket, windows = bucket_of(part.key[one]), part.last[one] - part.first[one] + 1
         start, bits = np.cumsum(windows) - windows, np.zeros(windows.sum(), bool)
         for b, gone in zip(judged["bucket"].to_pylist(), judged["gone"].to_pylist()):
@@ -199,7 +243,7 @@ def remove_shared_strings(docs: DataFrame) -> DataFrame:
                          "n_removed": size - np.diff(kept), "n_spans": spans})
 
     asked = laid.groupBy("part").applyInArrow(ask, "part long, bucket long, keys binary, local binary")
-    shared = store(asked.groupBy("bucket").applyInArrow(answer, "part long, shared binary"), "shared_keys")
+    shared = store(asked.groupBy("bucket").applyInArrow(answer, "part long, bucket long, shared binary"), "shared_keys")
     sent = laid.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(
         send, "part long, bucket long, data binary, sizes binary, texts binary")
     judged = store(sent.groupBy("bucket").applyInArrow(judge, "part long, bucket long, gone binary"), "judged_strings")

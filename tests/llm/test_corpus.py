@@ -105,20 +105,20 @@ def test_near_duplicates_of_another_similarity(spark):
 
 def test_contamination(spark, docs, empty):
     texts = {r.doc_id: r.text for r in docs.collect()}
-    items = [(1, texts[20][40:190]), (2, "Two, THREE! four"), (3, None), (4, ""), (5, texts[30]), (5, texts[30])]
+    items = [(1, texts[20][40:190]), (2, "Two, THREE! four"), (3, None), (4, ""), (5, texts[30]), (5, texts[30]), (5, texts[31]), (None, texts[33])]
     split = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
     windows = {}
     for item, text in items:
         words = split((text or "").lower())
         n = min(13, len(words))
         for i in range(len(words) - n + 1 if n else 0):
-            windows.setdefault(tuple(words[i:i + n]), set()).add(str(item))
+            windows.setdefault(tuple(words[i:i + n]), set()).update([] if item is None else [str(item)])
     want = {}
     for i, text in texts.items():
         words, hit, met = split((text or "").lower()), set(), set()
         for n in {len(w) for w in windows}:
             for j in range(len(words) - n + 1):
-                if (found := windows.get(tuple(words[j:j + n]))):
+                if (found := windows.get(tuple(words[j:j + n]))) is not None:
                     met |= found
                     hit.update(range(j, j + n))
         want[i] = (len(words), len(hit), sorted(met), bool(hit) and 20 * len(hit) >= len(words))
@@ -143,6 +143,19 @@ def test_shards_hold_the_same_mixture(docs, empty):
     assert assign_shards(empty, 7).count() == 0
 
 
+def test_small_sources_spread_over_all_shards(spark):
+    source = F.when(F.col("id") < 2000, F.col("id").cast("string")).otherwise("large")
+    table = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"), source.alias("source"))
+    small = assign_shards(table, 8).groupBy("shard").agg(F.count_if(F.col("source") != "large").alias("n")).collect()
+    assert len(small) == 8 and all(190 <= r.n <= 310 for r in small)
+
+
+def test_columns_of_the_caller_stay(docs):
+    named = {"_source": F.lit("a"), "_key": F.lit("b"), "_draw": F.lit("c"), "_met": F.lit("d")}
+    for out in (assign_shards(docs.withColumns(named), 3), mix_sources(docs.withColumns(named)), contamination(docs.withColumns(named), docs.selectExpr("doc_id item_id", "text"))):
+        assert {tuple(r) for r in out.select(*named).collect()} == {("a", "b", "c", "d")}
+
+
 def test_schedule_stays_within_one_block_of_the_weights():
     shares = whole_shares({"a": 0.5, "b": 0.31, "c": 0.17, "d": 0.02}, 1000)
     sent = dict.fromkeys(shares, 0)
@@ -183,10 +196,11 @@ def test_language_of_held_out_texts(spark, sf001):
     model = fit(table.where(~held_out))
     found = identify(table.where(held_out), model)
     assert found.where("lang = lang_pred").count() >= 0.98 * found.count()
-    odd = spark.createDataFrame([(None,), ("",), ("12 34 !",)], "text string")
+    odd = spark.createDataFrame([(None,), ("",), ("12 34 !",), ("— … —",), ("🙂🙂 12",)], "text string")
+    assert identify(spark.createDataFrame([("12 é",), ("日本",)], "text string"), model).where("lang_pred != 'und'").count() == 2
     assert {(r.lang_pred, r.score) for r in identify(odd, model).collect()} == {("und", 0.0)}
     untaught = fit(table.limit(0))
-    assert identify(odd, untaught).count() == 3
+    assert identify(odd, untaught).count() == 5
 
 
 def test_sketches_rule_out_no_link():
@@ -206,9 +220,17 @@ def test_sketches_rule_out_no_link():
 
 
 def test_more_shards_than_sixteen_bits_number():
-    before = [np.array([1 + i % 3], np.uint16) for i in range((1 << 16) + 10)]
-    shard = suffix_merge.merge(before, 2)
-    assert sorted(shard.tolist()) == list(range(len(before)))
+    rng = np.random.default_rng(9)
+    texts = rng.integers(97, 123, ((1 << 16) + 10, 60), dtype=np.uint8)
+    texts[-1][5:] = texts[0][:-5]
+    gone = suffix_merge.earlier_windows([(x, np.array([60]), np.array([0])) for x in texts])
+    assert [x.sum() for x in gone] == [0] * (len(texts) - 1) + [6] and gone[-1][5:].all()
+
+
+def test_suffixes_are_in_order():
+    ring = np.frombuffer(b"\0ababab\0abab\0" + b"a" * 90 + b"b" * 9, np.uint8)
+    keys = [bytes(np.roll(ring, -i)[:64]) for i in suffix_merge.sorted_suffixes(ring)]
+    assert keys == sorted(keys)
 
 
 def test_few_pairs_at_the_threshold_are_missed():

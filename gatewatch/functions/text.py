@@ -32,3 +32,11 @@ def strip_line_ends(col: Column) -> Column:
 def path_without_query(path: Column) -> Column:
     """The request path up to, not including, the first ``?``; case and encoding kept, null stays null."""
     return F.split(path, r"\?", 2).getItem(0)
+
+
+def endpoint(path: Column) -> Column:
+    """The path without its query and with ``{id}`` for each piece of digits only; ``-`` for a null path.
+
+    Requests for different items of one kind so count as one endpoint.
+    """
+    return F.coalesce(F.regexp_replace(path_without_query(path), "(?<![^/])[0-9]+(?![^/])", "{id}"), F.lit("-"))

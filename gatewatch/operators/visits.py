@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatewatch import settings
-from gatewatch.functions.text import path_without_query
-from gatewatch.functions.timeutil import local_day
+from gatewatch.functions.text import endpoint, path_without_query
+from gatewatch.functions.timeutil import hour_start, local_day
 
 # The device id of requests that name no device.
 NO_DEVICE = "-"
@@ -30,6 +30,34 @@ def device_visits(requests: DataFrame, idle_seconds: int = 1800) -> DataFrame:
     return visits.drop("session_window")
 
 
+def endpoint_transitions(requests: DataFrame, idle_seconds: int = 1800) -> DataFrame:
+    """How often, and by how many devices, one endpoint follows another within a visit.
+
+    Visits and the order of their requests are those of ``device_visits``. A visit's first step comes
+    from null and its last one leads to null. Requests are put in order by device and hour; only the
+    first and last ones of these groups are then compared across hours, so a busy device is no bottleneck.
+    """
+    at = F.struct("ts", "arrival", "topic", "partition", "offset").alias("at")
+    rows = requests.where(F.col("device_id") != NO_DEVICE).select("device_id", hour_start(F.col("ts")).alias("hour"), at, endpoint(F.col("path")).alias("endpoint"))
+    here = F.struct("at.ts", "endpoint")
+    in_hour, overall = Window.partitionBy("device_id", "hour").orderBy("at"), Window.partitionBy("device_id").orderBy("at")
+    rows = rows.withColumns({"before": F.lag(here).over(in_hour), "after": F.lead(here).over(in_hour)})
+    at_edge = F.col("before").isNull() | F.col("after").isNull()
+    edges = rows.where(at_edge).withColumns({"before": F.coalesce("before", F.lag(here).over(overall)),
+                                             "after": F.coalesce("after", F.lead(here).over(overall))})
+
+    def same_visit(earlier: Column, later: Column) -> Column:
+        return F.coalesce(F.unix_micros(later) - F.unix_micros(earlier) <= idle_seconds * 1_000_000, F.lit(False))
+
+    step = F.struct(F.when(same_visit(F.col("before.ts"), F.col("at.ts")), F.col("before.endpoint")).alias("from_endpoint"),
+                    F.col("endpoint").alias("to_endpoint"))
+    closing = F.struct(F.col("endpoint").alias("from_endpoint"), F.lit(None).cast("string").alias("to_endpoint"))
+    steps = F.when(same_visit(F.col("at.ts"), F.col("after.ts")), F.array(step)).otherwise(F.array(step, closing))
+    made = rows.where(~at_edge).unionByName(edges).select("device_id", F.inline(steps))
+    by_device = made.groupBy("from_endpoint", "to_endpoint", "device_id").agg(F.count(F.lit(1)).alias("steps"))
+    return by_device.groupBy("from_endpoint", "to_endpoint").agg(F.sum("steps").alias("steps"), F.count(F.lit(1)).alias("devices"))
+
+
 def active_days(requests: DataFrame, offset_seconds: int = settings.ZONE_OFFSET_SECONDS) -> DataFrame:
     """The local days on which each device sent a request: device_id, day."""
     return requests.select("device_id", local_day(F.col("ts"), offset_seconds).alias("day")).distinct()

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewatch import settings
-from gatewatch.functions.text import path_without_query
+from gatewatch.functions.text import endpoint, path_without_query
 from gatewatch.functions.timeutil import bucket_start, epoch_seconds, local_day, local_label, minute_start
-from gatewatch.operators import geo, latency, metrics, releases, traffic, visitors, visits
+from gatewatch.operators import failures, geo, latency, limits, metrics, releases, traffic, visitors, visits
 from gatewatch.operators.parse import typed_requests
 from gatewatch.plans import inputs
 from gatewatch.sinks import tables
@@ -240,3 +240,30 @@ def latency_by_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     ends = minutes.agg(F.min("time").alias("start"), (F.max("time") + F.expr("INTERVAL 1 MINUTE")).alias("end"), F.lit("all").alias("span"))
     whole = latency.percentiles_from_sketches(minutes.withColumn("span", F.lit("all")), ["span"], levels).join(ends, "span")
     return spans[0].unionByName(spans[1]).unionByName(whole)
+
+
+def endpoint_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How users move from one endpoint to the next within a visit: common ways through the app, and where they end."""
+    columns = ("ts", "path", "device_id", "arrival")
+    return visits.endpoint_transitions(inputs.requests(spark, tables_dir, columns, keep_id=True))
+
+
+def error_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors by endpoint, client location, app release and every combination of them, beside the number to expect.
+
+    Requests are counted by address before addresses are located, and by location before the counts are
+    multiplied for the combinations.
+    """
+    req = inputs.requests(spark, tables_dir, ("ts", "ip", "path", "status"), fields={"attributes": 10})
+    counts = req.groupBy(
+        local_day(F.col("ts"), settings.ZONE_OFFSET_SECONDS).alias("day"), endpoint(F.col("path")).alias("endpoint"), "ip",
+        releases.attribute(F.col("attributes"), "appver").alias("app_version")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") >= settings.ERROR_FLOOR).alias("errors"))
+    located = settings.stored(geo.locate_rows(counts, inputs.ranges(spark, tables_dir)), "located")
+    return failures.error_breakdown(located, ["endpoint", "location", "app_version"])
+
+
+def rate_limit_trial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The client addresses that a limit of 50 requests a minute would block, to judge it before it is switched on."""
+    req = inputs.requests(spark, tables_dir, ("ts", "ip", "device_id", "arrival"), keep_id=True)
+    return limits.rate_limit_trial(settings.stored(req, "limited"))

@@ -103,3 +103,13 @@ def stream_file_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive = jobs.parquet_stream(spark, tables.table_path(tables_dir, "access_lines"))
     app.start_summary(archive, root, lines.of_files, LINE_ID, copies=True).awaitTermination()
     return results.read_table(spark, f"{root}/requests_minute")
+
+
+def backfill_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All numbers in the five result tables after archived lines were merged into those of the topic."""
+    root = settings.run_dir(spark, "backfill_all_reports")
+    lookup, small = geo.prepare_lookup(inputs.ranges(spark, tables_dir))
+    app.start_pipeline(_records(spark, tables_dir), root, lookup, small, copies=True).awaitTermination()
+    archive = jobs.parquet_stream(spark, tables.table_path(tables_dir, "access_lines"))
+    app.start_archive_merge(archive, root, lookup, small).awaitTermination()
+    return app.stored_values(spark, root)

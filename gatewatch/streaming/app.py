@@ -138,9 +138,28 @@ def start_pipeline(records: DataFrame, root: str, lookup: DataFrame | None = Non
     return start(records, root, process, trigger)
 
 
-def start(stream: DataFrame, root: str, process: Callable[[DataFrame, int], None], trigger: dict | None = None) -> StreamingQuery:
+def start_archive_merge(archive: DataFrame, root: str, lookup: DataFrame | None = None, broadcast: bool = True,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Merge a stream of archived lines (file, line_no, value) into all result tables of the application.
+
+    The minutes of archived requests are recomputed from these and the application's own. Lines that were
+    merged before, from whatever batch, aren't counted again; ``lines.rejects`` gives the rejected ones. Run
+    it while the application is stopped, since both replace days of the same tables. Published points stay
+    as they are.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        added, again = lines.store(lines.of_files(batch), root, batch_id, LINE_ID, True, lines.ARCHIVE)
+        minutes = lines.touched_minutes(added, root, again, lines.ARCHIVE)
+        if not minutes.isEmpty():
+            update_tables(batch.sparkSession, root, minutes, lookup, broadcast)
+
+    return start(archive, root, process, trigger, "archive_checkpoint")
+
+
+def start(stream: DataFrame, root: str, process: Callable[[DataFrame, int], None], trigger: dict | None = None,
+          checkpoint: str = "checkpoint") -> StreamingQuery:
     """Run ``process`` on each micro-batch, resuming from the checkpoint below ``root``."""
-    return (stream.writeStream.foreachBatch(process).option("checkpointLocation", os.path.join(root, "checkpoint"))
+    return (stream.writeStream.foreachBatch(process).option("checkpointLocation", os.path.join(root, checkpoint))
             .trigger(**(trigger or {"availableNow": True})).start())
 
 

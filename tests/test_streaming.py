@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gatewatch import settings
 from gatewatch.functions.timeutil import minute_start
-from gatewatch.operators import geo, metrics
+from gatewatch.operators import geo, latency, metrics, traffic, visitors
+from gatewatch.operators.parse import rejected_lines, typed_requests
 from gatewatch.plans import inputs, parsing, reports, streams
 from gatewatch.sinks import tables
 from gatewatch.sources import kafka
@@ -134,6 +135,30 @@ def test_archived_files_count_however_they_arrive(spark, odd, tmp_path):
     assert _rows(tables.read_table(spark, os.path.join(root, "requests_minute")), want.columns) == _rows(want, want.columns)
 
 
+def test_archived_lines_merge_into_all_tables(spark, odd, tmp_path):
+    """Each table holds its report over the topic and the archive together, also when files come again."""
+    root = settings.run_dir(spark, "merged")
+    lookup, small = geo.prepare_lookup(inputs.ranges(spark, odd))
+    records = jobs.stored_topic_stream(spark, os.path.join(odd, "log_messages.parquet"))
+    app.start_pipeline(records, root, lookup, small, copies=True).awaitTermination()
+    table = spark.read.parquet(os.path.join(odd, "access_lines.parquet"))
+    for _, live in _arriving(table.union(table), tmp_path, "line_no", 2):
+        app.start_archive_merge(jobs.parquet_stream(spark, live), root, lookup, small).awaitTermination()
+
+    columns = ["ts", "ip", "status", "device_id", "latency"]
+    both = settings.stored(inputs.requests(spark, odd, tuple(columns)).unionByName(
+        typed_requests(inputs.file_classified(spark, odd)).select(*columns)), "both")
+    by_ip = traffic.requests_by_ip(both)
+    located = geo.locate_rows(by_ip, inputs.ranges(spark, odd)).groupBy("time", F.col("location").alias("province")).agg(
+        F.sum("frequency").alias("uv"), F.count("*").alias("distinct_ips"))
+    for name, want in [("requests_minute", traffic.request_summary(both)), ("abnormal_ip", traffic.abnormal_ips(by_ip)),
+                       ("latency", latency.exact_percentiles(traffic.with_window(both, 60), ["time"])),
+                       ("uv_province", located), ("uv_day", visitors.daily_visitors(both))]:
+        assert _rows(tables.read_table(spark, os.path.join(root, name)), want.columns) == _rows(want, want.columns), name
+    rejected = rejected_lines(inputs.file_classified(spark, odd), keep=tuple(LINE_ID))
+    assert _rows(lines.rejects(spark, root, LINE_ID, lines.ARCHIVE), rejected.columns) == _rows(rejected, rejected.columns)
+
+
 def test_a_batch_that_died_rebuilds_its_days(spark, odd):
     """Table requests_minute has lost a day while the batch replaced it."""
     root, parsed = settings.run_dir(spark, "died"), lines.of_records(kafka.normalize_records(spark.read.parquet(os.path.join(odd, "log_messages.parquet"))))

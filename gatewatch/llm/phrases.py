@@ -72,8 +72,16 @@ def _gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[at])).cast(pa.string())
 
 
+def _sums(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct key, and the sum of its ``n``."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.flatnonzero(np.concatenate([np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1]]))
+    return order[new], np.add.reduceat(n[order], new)
+
+
 def tally(block: Block, languages: pa.Array, scan: int, since: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Count the block's phrases that scan number ``scan`` has to count: lang, phrase, size, n.
+    """Count the block's phrases that scan number ``scan`` has to count: lang, phrase, size, n, and a hash of the first two.
 
     ``since[m - 1]`` holds for each slot the scan from which its phrases of ``m`` words are known to be frequent.
     """
@@ -94,11 +102,12 @@ def tally(block: Block, languages: pa.Array, scan: int, since: list[np.ndarray])
         counted = (first <= scan) & (scan < first + SHARDS)
         at = starts[counted]
         if len(at):
-            _, some, n = np.unique(keys[counted] ^ salt[at], return_index=True, return_counts=True)
+            own = keys[counted] ^ salt[at]
+            some, n = _sums(own, np.ones(len(own), np.int64))
             at = at[some]
             yield pa.RecordBatch.from_pydict({
                 "lang": languages.take(pa.array(row[at])), "phrase": _gather(block.data, words.starts[at], words.ends[at + size - 1]),
-                "size": np.full(len(at), size, np.int32), "n": n.astype(np.int64)})
+                "size": np.full(len(at), size, np.int32), "n": n, "key": own[some]})
 
 
 def merged(counts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,9 +115,10 @@ def merged(counts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting: dict[int, list[pa.RecordBatch]] = {}
 
     def add_up(size: int) -> Iterator[pa.RecordBatch]:
-        total = pa.Table.from_batches(waiting.pop(size)).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
-        for batch in total.to_batches():
-            yield pa.RecordBatch.from_pydict({"lang": batch["lang"], "phrase": batch["phrase"], "size": np.full(len(batch), size, np.int32), "n": batch["n_sum"]})
+        found = pa.concat_batches(waiting.pop(size))
+        some, n = _sums(found["key"].to_numpy(), found["n"].to_numpy())
+        yield pa.RecordBatch.from_pydict({"lang": found["lang"].take(pa.array(some)), "phrase": found["phrase"].take(pa.array(some)),
+                                          "size": np.full(len(some), size, np.int32), "n": n})
 
     for batch in counts:
         size = batch["size"][0].as_py()

@@ -30,8 +30,8 @@ NEVER = 255
 UNKNOWN = "und"
 
 # Text that a task counts at a time, and counted rows that it adds up before they leave it.
-_BYTES = 2 << 20
-_ROWS = 500_000
+_BYTES = 1 << 20
+_ROWS = 300_000
 
 _BLANKS = np.zeros(256, bool)
 _BLANKS[[0x20, 0x09]] = True
@@ -156,8 +156,10 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     scans, totals = [], []
     for scan in range(longest * SHARDS):
         def count(batches: Iterator[pa.RecordBatch], scan: int = scan) -> Iterator[pa.RecordBatch]:
-            return merged(found for batch in batches for block in blocks(batch["text"], _BYTES)
-                          for found in tally(block, batch["lang"].slice(block.first, len(block)), scan, since))
+            yield from merged(found for batch in batches for block in blocks(batch["text"], _BYTES)
+                              for found in tally(block, batch["lang"].slice(block.first, len(block)), scan, since))
+            # Idle workers would hold on to this memory while the counts are shuffled.
+            pa.default_memory_pool().release_unused()
 
         shard = texts.where(F.col("shard") == scan % SHARDS).select("lang", "text")
         scans.append(store(shard.mapInArrow(count, "lang string, phrase string, size int, n long"), "scan"))

@@ -168,9 +168,14 @@ def daily_abnormal_ips(spark: SparkSession, tables_dir: str,
 
 
 def hourly_visitors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate devices per hour and from the start up to each hour's end, from hour sketches."""
+    """Approximate devices per hour and from the start up to each hour's end.
+
+    The requests are read once, for a stored table of one sketch per hour that answers any range of hours.
+    """
     sketches = visitors.hourly_sketches(inputs.requests(spark, tables_dir, ("ts", "device_id")))
-    return visitors.hourly_visitors(settings.materialize(sketches))
+    path = settings.run_dir(spark, "hour_sketches")
+    visitors.merge_sketches(sketches, path)
+    return visitors.hourly_visitors(tables.read_table(spark, path, sketches.schema))
 
 
 def log_file_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,8 +232,9 @@ def latency_by_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     The requests are read once, for a stored table of one summary per minute that answers every span.
     """
     path = settings.run_dir(spark, "latency_sketches")
-    tables.replace_windows(latency.latency_sketches(inputs.requests(spark, tables_dir, ("ts", "latency"))), path)
-    minutes = tables.read_table(spark, path)
+    sketches = latency.latency_sketches(inputs.requests(spark, tables_dir, ("ts", "latency")))
+    tables.replace_windows(sketches, path)
+    minutes = tables.read_table(spark, path, sketches.schema)
     levels = ((0.99, "p99"), (0.95, "p95"), (0.75, "p75"), (0.50, "p50"))
     offset = F.expr(f"INTERVAL {settings.ZONE_OFFSET_SECONDS} SECONDS")
     midnight = bucket_start(F.col("time") + offset, 86400) - offset

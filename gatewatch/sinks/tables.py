@@ -15,6 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gatewatch import settings
 from gatewatch.functions.timeutil import local_day
@@ -94,9 +95,10 @@ def replace_windows(df: DataFrame, path: str, time_col: str = "time",
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A stored result table without its partition column."""
-    return spark.read.parquet(path).drop("day")
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A stored result table without its partition column; one without rows needs its ``schema``."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path).drop("day")
 
 
 def table_dir(spark: SparkSession, name: str) -> str:

@@ -46,3 +46,11 @@ def test_stored_hourly_sketches_merge_and_combine(spark, odd):
     est = visitors.distinct_between(spark, path, lo, hi).first().uv
     exact = req.filter((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi))).select("device_id").distinct().count()
     assert abs(est - exact) <= 0.03 * exact
+
+
+def test_reports_from_stored_sketches_of_no_requests(spark, odd, tmp_path):
+    from gatewatch.plans import reports
+
+    spark.read.parquet(f"{odd}/log_messages.parquet").limit(0).write.parquet(f"{tmp_path}/log_messages.parquet")
+    assert reports.hourly_visitors_approx(spark, str(tmp_path)).count() == 0
+    assert reports.latency_by_span(spark, str(tmp_path)).where("n > 0").count() == 0

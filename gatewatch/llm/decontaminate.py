@@ -1,15 +1,20 @@
 """Benchmark decontamination by winnowed fingerprints.
 
-Texts are compared by runs of ``WINDOW`` words. Of every ``WINDOW - GRAM + 1`` neighbouring
-``GRAM``-word sequences each side keeps the one with the least hash, so any run of ``WINDOW`` words
-that a document shares with a benchmark item has a kept sequence in common. Only documents and
-items that meet in one are compared word by word.
+Texts are compared by runs of ``WINDOW`` words. The fingerprint of a run is the least hash of its
+``GRAM``-word sequences, which neighbouring runs mostly share, so a text has few of them. Any run that a
+document shares with a benchmark item has the same fingerprint on both sides. Where a document meets a
+fingerprint of the benchmark, its runs around that place are compared whole.
+
+Documents meet runs, not items: a run that many items share is met once, and names its items at the end.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,65 +27,59 @@ WINDOW = 13
 GRAM = 6
 
 
-def _words(block: Block) -> tuple[Words, np.ndarray]:
-    """Lower-cased words of letters and digits, with their hashes."""
+def _words(block: Block) -> Words:
+    """Lower-cased words of letters and digits."""
     block.data = LOWER[block.data]
-    words = split_words(block, PUNCTUATION)
-    return words, word_hashes(block, words)
+    return split_words(block, PUNCTUATION)
+
 
+def _runs(words: Words, hashes: np.ndarray, lengths: Iterable[int]) -> tuple[np.ndarray, ...]:
+    """Text, first word, length and fingerprint of every run of ``WINDOW`` words, and of all runs of ``lengths``.
 
-def _fingerprints(words: Words, hashes: np.ndarray, lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Winnowed fingerprints and their texts; for each of ``lengths`` below ``WINDOW``, all runs of so many words."""
-    owner = np.repeat(np.arange(len(words.bounds) - 1), words.counts)
+    Runs shorter than ``WINDOW`` have a fingerprint of their own.
+    """
     starts = window_starts(words, GRAM)
     grams = np.full(len(hashes) + 1, np.iinfo(np.uint64).max, np.uint64)
     grams[starts] = window_hashes(hashes, starts, GRAM)
-    windows = window_starts(words, WINDOW)
-    least = grams[windows]
+    full = window_starts(words, WINDOW)
+    least = grams[full]
     for i in range(1, WINDOW - GRAM + 1):
-        least = np.minimum(least, grams[windows + i])
-    new = np.ones(len(windows), bool)
-    new[1:] = (least[1:] != least[:-1]) | (owner[windows[1:]] != owner[windows[:-1]])
-    found, owners = [least[new]], [owner[windows[new]]]
+        least = np.minimum(least, grams[full + i])
+    first, size, prints = [full], [np.full(len(full), WINDOW)], [least]
     for n in lengths:
-        starts = window_starts(words, n)
-        found.append(window_hashes(hashes, starts, n) + np.uint64(n))
-        owners.append(owner[starts])
-    return np.concatenate(found), np.concatenate(owners)
-
-
-def _item_prints(rows: pa.RecordBatch, block: Block) -> dict:
-    words, hashes = _words(block)
-    found, owner = _fingerprints(words, hashes, [])
-    short = np.flatnonzero((words.counts > 0) & (words.counts < WINDOW))
-    n = words.counts[short]
-    whole = window_hashes(hashes, words.bounds[short], n) + n.astype(np.uint64)
-    length = np.concatenate([np.full(len(found), WINDOW), n])
-    return {"item": rows["item"].take(pa.array(np.concatenate([owner, short]))),
-            "print": np.concatenate([found, whole]).view(np.int64), "length": length.astype(np.int64)}
-
-
-def _hits(texts: pa.RecordBatch, block: Block, items: list[list[dict]]) -> tuple[Words, np.ndarray, list[list[str]]]:
-    """Words of the block that lie in a window of one of their text's ``items``, and the items that have one."""
-    words, hashes = _words(block)
-    hit, found = np.zeros(len(hashes), bool), []
-    for i, own in enumerate(items):
-        first, last = words.bounds[i], words.bounds[i + 1]
-        text, names = hashes[first:last], []
-        sides = list(blocks(pa.array([x["text"] for x in own], pa.string()), 1 << 40))
-        sizes, item_hashes = _words(sides[0]) if sides else (None, None)
-        for k, item in enumerate(own):
-            n = min(WINDOW, int(sizes.counts[k]))
-            whole = Words(np.arange(last - first), np.arange(last - first), np.array([0, last - first]))
-            side = item_hashes[sizes.bounds[k]: sizes.bounds[k + 1]]
-            wanted = window_hashes(side, np.arange(len(side) - n + 1), n)
-            starts = window_starts(whole, n)
-            starts = starts[np.isin(window_hashes(text, starts, n), wanted)]
-            if len(starts):
-                hit[first:last] |= covered(len(text), starts, n)
-                names.append(item["item_id"])
-        found.append(sorted({str(x) for x in names if x is not None}))
-    return words, hit, found
+        first.append(window_starts(words, n))
+        size.append(np.full(len(first[-1]), n))
+        prints.append(_whole(hashes, first[-1], size[-1]))
+    first = np.concatenate(first)
+    return np.searchsorted(words.bounds, first, "right") - 1, first, np.concatenate(size), np.concatenate(prints)
+
+
+def _whole(hashes: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    return window_hashes(hashes, first, size) + size.astype(np.uint64)
+
+
+def _item_runs(rows: pa.RecordBatch, block: Block) -> dict:
+    """The runs to look for: those of ``WINDOW`` words, or the whole item if it is shorter."""
+    words = _words(block)
+    hashes = word_hashes(block, words)
+    owner, first, size, prints = _runs(words, hashes, range(1, WINDOW))
+    wanted = size == np.minimum(words.counts, WINDOW)[owner]
+    return {"item_id": rows["item_id"].take(pa.array(owner[wanted])), "run": _whole(hashes, first, size)[wanted].view(np.int64),
+            "print": prints[wanted].view(np.int64), "length": size[wanted]}
+
+
+def _count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the number of words, and of those in one of the row's ``_hits``, in place of these."""
+    for batch in batches:
+        for block in blocks(batch["text"]):
+            rows, words = batch.slice(block.first, len(block)), _words(block)
+            hits = rows["_hits"]
+            owner = np.repeat(np.arange(len(block)), pc.fill_null(pc.list_value_length(hits), 0).to_numpy(zero_copy_only=False))
+            first, size = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in pc.list_flatten(hits).flatten())
+            hit = covered(int(words.bounds[-1]), words.bounds[owner] + first, size)
+            sums = np.concatenate([[0], np.cumsum(hit)])
+            yield pa.RecordBatch.from_pydict({k: rows[k] for k in rows.schema.names if k != "_hits"} | {
+                "n_words": pa.array(words.counts, pa.int64()), "n_hit": pa.array(np.diff(sums[words.bounds]), pa.int64())})
 
 
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -88,42 +87,49 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``n_hit`` counts the words that lie in a run of 13 words of an item of ``items`` (item_id,
     text), or in a whole shorter item. ``item_ids`` lists, as sorted strings, the items that have
-    such runs; an item without an id is not listed, but its words are hit like others. A document is contaminated if a twentieth of its words are hit. Null and empty texts
-    have no words and hit nothing; every row of a repeated doc_id is judged by its own text.
+    such runs; an item without an id is not listed, but its words are hit like others. A document is
+    contaminated if a twentieth of its words are hit. Null and empty texts have no words and hit
+    nothing; every row of a repeated doc_id is judged by its own text.
     """
-    items = items.select("item_id", "text").where("text is not null").distinct()
-    items = items.withColumn("item", F.xxhash64("item_id", "text"))
-    wanted = store(map_texts(items, _item_prints, "item long, print long, length long").distinct(), "item_prints")
+    items = items.select(F.col("item_id").cast("string").alias("item_id"), "text")
+    wanted = store(map_texts(items, _item_runs, "item_id string, run long, print long, length long"), "item_runs")
     lengths = sorted(r["length"] for r in wanted.where(F.col("length") < WINDOW).select("length").distinct().collect())
+    # Runs found in the same items, such as those of a common prompt, refer to one list of them.
+    runs = wanted.groupBy("run").agg(F.array_sort(F.collect_set("item_id")).alias("ids")).withColumn("held_by", F.xxhash64("ids"))
+    runs = store(runs, "runs")
 
     def prints(rows: pa.RecordBatch, block: Block) -> dict:
-        found, owner = _fingerprints(*_words(block), lengths)
-        return {"text_key": rows["text_key"].take(pa.array(owner)), "print": found.view(np.int64)}
-
+        words = _words(block)
+        owner, _, _, found = _runs(words, word_hashes(block, words), lengths)
+        new = np.ones(len(found), bool)
+        new[1:] = (found[1:] != found[:-1]) | (owner[1:] != owner[:-1])
+        return {"text_key": rows["text_key"].take(pa.array(owner[new])), "print": found[new].view(np.int64)}
+
+    def extend(rows: pa.RecordBatch, block: Block) -> dict:
+        words = _words(block)
+        hashes = word_hashes(block, words)
+        owner, first, size, found = _runs(words, hashes, lengths)
+        met = np.isin(found, pc.list_flatten(rows["prints"]).to_numpy().view(np.uint64))
+        owner, first, size = owner[met], first[met], size[met]
+        return {"text_key": rows["text_key"].take(pa.array(owner)), "first": first - words.bounds[owner], "size": size,
+                "run": _whole(hashes, first, size).view(np.int64)}
+
+    # Copies of a text hit the same runs, so one key stands for them all.
     keyed = docs.select(F.xxhash64("text").alias("text_key"), "text")
-    met = map_texts(keyed, prints, "text_key long, print long").join(wanted.select("print", "item"), "print")
-    # Copies of a text meet the same items, so one row stands for them all.
-    met = met.select("text_key", "item").distinct().join(items.withColumnRenamed("text", "item_text"), "item")
-    met = store(met.groupBy("text_key").agg(F.collect_list(F.struct("item_id", F.col("item_text").alias("text"))).alias("met")), "met")
-
-    def judge(batches):
-        for batch in batches:
-            for block in blocks(batch["text"]):
-                rows = batch.slice(block.first, len(block))
-                words, hit, found = _hits(rows, block, [x or [] for x in rows["_met"].to_pylist()])
-                sums = np.concatenate([[0], np.cumsum(hit)])
-                n_hit = sums[words.bounds[1:]] - sums[words.bounds[:-1]]
-                columns = {k: rows[k] for k in rows.schema.names if k != "_met"}
-                yield pa.RecordBatch.from_pydict(columns | {
-                    "n_words": pa.array(words.counts, pa.int64()), "n_hit": pa.array(n_hit, pa.int64()),
-                    "item_ids": pa.array(found, pa.list_(pa.string())),
-                    "contaminated": pa.array((n_hit > 0) & (20 * n_hit >= words.counts))})
+    met = map_texts(keyed, prints, "text_key long, print long").join(wanted.select("print").distinct(), "print")
+    met = store(met.groupBy("text_key").agg(F.collect_set("print").alias("prints")), "met")
+    near = map_texts(keyed.join(met, "text_key"), extend, "text_key long, first long, size long, run long").distinct()
+    hits = store(near.join(runs.select("run", "held_by"), "run").drop("run"), "hits")
+    named = hits.select("text_key", "held_by").distinct().join(runs.select("held_by", "ids").dropDuplicates(["held_by"]), "held_by")
+    named = named.select("text_key", F.explode("ids").alias("id")).groupBy("text_key").agg(F.array_sort(F.collect_set("id")).alias("_ids"))
+    places = hits.groupBy("text_key").agg(F.collect_list(F.struct("first", "size")).alias("_hits"))
+    found = store(places.join(named, "text_key", "left").withColumnRenamed("text_key", "_key"), "found")
 
     added = ["n_words", "n_hit", "item_ids", "contaminated"]
     kept, columns = set_aside(docs.drop(*added), "text")
-    joined = kept.join(met.select(F.col("text_key").alias("_key"), F.col("met").alias("_met")),
-                       F.xxhash64(kept["text"]) == F.col("_key"), "left").drop("_key")
-    schema = T.StructType(kept.schema.fields + [
-        T.StructField("n_words", T.LongType()), T.StructField("n_hit", T.LongType()),
-        T.StructField("item_ids", T.ArrayType(T.StringType())), T.StructField("contaminated", T.BooleanType())])
-    return joined.mapInArrow(judge, schema).select(*columns, *added)
+    joined = kept.join(found, F.xxhash64(kept["text"]) == F.col("_key"), "left").select(*kept.columns, "_ids", "_hits")
+    schema = T.StructType([x for x in joined.schema.fields if x.name != "_hits"] + [
+        T.StructField("n_words", T.LongType()), T.StructField("n_hit", T.LongType())])
+    return joined.mapInArrow(_count_hits, schema).select(
+        *columns, "n_words", "n_hit", F.coalesce("_ids", F.array().cast("array<string>")).alias("item_ids"),
+        F.expr("n_hit > 0 and 20 * n_hit >= n_words").alias("contaminated"))

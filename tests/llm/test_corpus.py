@@ -129,6 +129,14 @@ def test_contamination(spark, docs, empty):
     assert contamination(empty, table).count() == 0 and not contamination(docs, table.limit(0)).where("contaminated").count()
 
 
+def test_prompt_that_all_items_share(spark):
+    prompt = " ".join(f"p{i}" for i in range(30))
+    items = spark.range(3000).select(F.col("id").alias("item_id"), F.concat(F.lit(prompt + " "), F.expr("repeat(concat('q', id, ' '), 20)")).alias("text"))
+    table = spark.range(400).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.concat(F.lit("d"), F.col("id") % 200), F.lit(prompt), F.lit("end")).alias("text"))
+    rows = contamination(table, items).select("n_words", "n_hit", F.size("item_ids").alias("n"), "contaminated").collect()
+    assert len(rows) == 400 and set(map(tuple, rows)) == {(32, 30, 3000, True)}
+
+
 def test_shards_hold_the_same_mixture(docs, empty):
     rows = assign_shards(docs.union(docs), 7).collect()
     by_shard = {}

@@ -10,22 +10,23 @@ Documents meet runs, not items: a run that many items share is met once, and nam
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gatewatch.llm.frames import map_texts, set_aside, store
-from gatewatch.llm.words import (LOWER, PUNCTUATION, Block, Words, blocks, covered, split_words, window_hashes,
-                                 window_starts, word_hashes)
+from gatewatch.llm.words import LOWER, PUNCTUATION, Block, Words, split_words, window_hashes, window_starts, word_hashes
 
 WINDOW = 13
 GRAM = 6
 
+# A word before it is lower-cased: letters, digits and everything beyond ASCII.
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+
 
 def _words(block: Block) -> Words:
     """Lower-cased words of letters and digits."""
@@ -68,20 +69,6 @@ def _item_runs(rows: pa.RecordBatch, block: Block) -> dict:
             "print": prints[wanted].view(np.int64), "length": size[wanted]}
 
 
-def _count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the number of words, and of those in one of the row's ``_hits``, in place of these."""
-    for batch in batches:
-        for block in blocks(batch["text"]):
-            rows, words = batch.slice(block.first, len(block)), _words(block)
-            hits = rows["_hits"]
-            owner = np.repeat(np.arange(len(block)), pc.fill_null(pc.list_value_length(hits), 0).to_numpy(zero_copy_only=False))
-            first, size = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in pc.list_flatten(hits).flatten())
-            hit = covered(int(words.bounds[-1]), words.bounds[owner] + first, size)
-            sums = np.concatenate([[0], np.cumsum(hit)])
-            yield pa.RecordBatch.from_pydict({k: rows[k] for k in rows.schema.names if k != "_hits"} | {
-                "n_words": pa.array(words.counts, pa.int64()), "n_hit": pa.array(np.diff(sums[words.bounds]), pa.int64())})
-
-
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text and others) with n_words, n_hit, item_ids and contaminated.
 
@@ -122,14 +109,14 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     hits = store(near.join(runs.select("run", "held_by"), "run").drop("run"), "hits")
     named = hits.select("text_key", "held_by").distinct().join(runs.select("held_by", "ids").dropDuplicates(["held_by"]), "held_by")
     named = named.select("text_key", F.explode("ids").alias("id")).groupBy("text_key").agg(F.array_sort(F.collect_set("id")).alias("_ids"))
-    places = hits.groupBy("text_key").agg(F.collect_list(F.struct("first", "size")).alias("_hits"))
-    found = store(places.join(named, "text_key", "left").withColumnRenamed("text_key", "_key"), "found")
+    # A text's hit words are counted here, so that the texts themselves needn't move.
+    hit = F.flatten(F.collect_list(F.sequence("first", F.col("first") + F.col("size") - 1)))
+    found = hits.groupBy("text_key").agg(F.size(F.array_distinct(hit)).cast("long").alias("_n_hit"))
+    found = store(found.join(named, "text_key", "left").withColumnRenamed("text_key", "_key"), "found")
 
     added = ["n_words", "n_hit", "item_ids", "contaminated"]
     kept, columns = set_aside(docs.drop(*added), "text")
-    joined = kept.join(found, F.xxhash64(kept["text"]) == F.col("_key"), "left").select(*kept.columns, "_ids", "_hits")
-    schema = T.StructType([x for x in joined.schema.fields if x.name != "_hits"] + [
-        T.StructField("n_words", T.LongType()), T.StructField("n_hit", T.LongType())])
-    return joined.mapInArrow(_count_hits, schema).select(
-        *columns, "n_words", "n_hit", F.coalesce("_ids", F.array().cast("array<string>")).alias("item_ids"),
-        F.expr("n_hit > 0 and 20 * n_hit >= n_words").alias("contaminated"))
+    kept = kept.withColumns({"_text_key": F.xxhash64("text"), "n_words": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")})
+    joined = kept.join(found, F.col("_text_key") == F.col("_key"), "left").withColumn("n_hit", F.coalesce("_n_hit", F.lit(0)))
+    return joined.select(*columns, "n_words", "n_hit", F.coalesce("_ids", F.array().cast("array<string>")).alias("item_ids"),
+                         F.expr("n_hit > 0 and 20 * n_hit >= n_words").alias("contaminated"))

@@ -31,7 +31,7 @@ UNKNOWN = "und"
 
 # Text that a task counts at a time, and counted rows that it adds up before they leave it.
 _BYTES = 1 << 20
-_ROWS = 300_000
+_ROWS = 600_000
 
 _BLANKS = np.zeros(256, bool)
 _BLANKS[[0x20, 0x09]] = True
@@ -129,20 +129,22 @@ def merged(counts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from add_up(size)
 
 
-def _mark(since: np.ndarray, frequent: DataFrame, scan: int) -> None:
+def _mark(since: list[np.ndarray], frequent: DataFrame, scan: int) -> None:
     """Note that the phrases of ``frequent`` are known to be frequent from ``scan`` on."""
-    size = len(since)
+    slots = len(since[0])
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["phrase"]):
                 words = split_words(block, _BLANKS)
                 keys = window_hashes(word_hashes(block, words), words.bounds[:-1], words.counts)
                 salt = _salt(batch["lang"].slice(block.first, len(block)))
-                yield pa.RecordBatch.from_pydict({"slot": np.unique(_slots(keys, salt, size))})
+                yield pa.RecordBatch.from_pydict({"place": np.unique((words.counts - 1) * slots + _slots(keys, salt, slots))})
 
-    found = frequent.select("lang", "phrase").mapInArrow(slots, "slot long").distinct().toArrow()["slot"].to_numpy()
-    since[found] = np.minimum(since[found], scan)
+    found = frequent.select("lang", "phrase").mapInArrow(places, "place long").distinct().toArrow()["place"].to_numpy()
+    for i, own in enumerate(since):
+        at = found[found // slots == i] % slots
+        own[at] = np.minimum(own[at], scan)
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
@@ -167,13 +169,13 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
         size, begun = divmod(scan + 1, SHARDS)
         if not begun:
             # By now all phrases of this size have been through a full cycle.
-            of_size = reduce(DataFrame.union, scans).where(F.col("size") == size)
+            of_size = reduce(DataFrame.union, scans[size - 1:]).where(F.col("size") == size)
             total = of_size.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
             totals.append(store(total.select("lang", "phrase", F.lit(size).alias("size"), "n"), "frequent"))
             frequent = frequent.union(totals[-1])
-        for m in range(1, longest):
-            if size < m or size == m and not begun:
-                _mark(since[m - 1], frequent.where(F.col("size") == m), scan + 1)
+        unfinished = range(size + (begun > 0), longest)
+        if unfinished:
+            _mark(since, frequent.where(F.col("size").between(unfinished[0], unfinished[-1])), scan + 1)
     words = reduce(DataFrame.union, scans[:SHARDS]).where("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
     return reduce(DataFrame.union, totals), words
 

@@ -235,6 +235,32 @@ def test_more_shards_than_sixteen_bits_number():
     assert [x.sum() for x in gone] == [0] * (len(texts) - 1) + [6] and gone[-1][5:].all()
 
 
+def test_small_parts_share_a_suffix_sort(monkeypatch):
+    rng, sort, sorted_sizes = random.Random(4), suffix_merge.sorted_suffixes, []
+    monkeypatch.setattr(suffix_merge, "SHARD_BYTES", 5000)
+    monkeypatch.setattr(suffix_merge, "sorted_suffixes", lambda ring: sorted_sizes.append(len(ring)) or sort(ring))
+    pool = ["".join(rng.choices("ab", k=150)) for _ in range(5)] + ["a" * 150]
+    texts = [("".join(rng.choices("ab", k=rng.randrange(50))) + rng.choice(pool)[rng.randrange(60):] * 2).encode() for _ in range(300)]
+    gone = suffix_merge.earlier_windows([(np.frombuffer(x, np.uint8), np.array([len(x)]), np.array([0])) for x in texts])
+    seen = set()
+    for text, found in zip(texts, gone, strict=True):
+        windows = [text[i:i + 50] for i in range(len(text) - 49)]
+        assert found.tolist() == [w in seen for w in windows]
+        seen.update(windows)
+    assert 1 < len(sorted_sizes) < 20
+
+
+def test_pairs_are_sorted_whether_or_not_they_fit_with_their_place():
+    rng = np.random.default_rng(2)
+    for most in (3, 1 << 31):
+        high, low = rng.integers(0, most, (2, 500))
+        high[250:], low[250:] = high[:250], low[:250]
+        order, new = suffix_merge._sort_pairs(high, low)
+        pairs = list(zip(high[order].tolist(), low[order].tolist()))
+        assert pairs == sorted(zip(high.tolist(), low.tolist()))
+        assert new.tolist() == [i == 0 or pairs[i - 1] != x for i, x in enumerate(pairs)]
+
+
 def test_suffixes_are_in_order():
     ring = np.frombuffer(b"\0ababab\0abab\0" + b"a" * 90 + b"b" * 9, np.uint8)
     keys = [bytes(np.roll(ring, -i)[:64]) for i in suffix_merge.sorted_suffixes(ring)]

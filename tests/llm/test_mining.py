@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from gatewatch.llm import phrases, top_k
+from gatewatch.llm import frames, phrases, top_k
 from gatewatch.llm.phrases import collocations
 from gatewatch.llm.prefix_trie import prefix_trie
 from gatewatch.llm.top_k import most_similar, whole_numbers
@@ -54,6 +54,24 @@ def test_collocations(spark, monkeypatch, longest, slots):
     assert collocations(table.limit(0)).count() == 0
 
 
+def test_rare_phrases_are_not_spelled_out(spark, monkeypatch):
+    """All words are frequent and nearly all pairs are rare, so text is kept of few phrases only."""
+    kept = []
+
+    def store(df, name, *folders):
+        stored = frames.store(df, name, *folders)
+        if "phrase" in df.columns:
+            kept.append(stored)
+        return stored
+
+    monkeypatch.setattr(phrases, "store", store)
+    rng = random.Random(8)
+    rows = [(" ".join(["new york", *rng.choices([f"w{i}" for i in range(90)], k=40)]), "en") for _ in range(60)]
+    found, words = phrases.frequent_phrases(spark.createDataFrame(rows, "text string, lang string").repartition(3), 2, 12)
+    assert [r.phrase for r in found.where("size = 2").collect()] == ["new york"] and words.first().n == 60 * 42
+    assert kept and all(table.where("n < 12").count() == 0 for table in kept)
+
+
 def _trie(conversations):
     members, ends = defaultdict(list), defaultdict(list)
     for c, turns in conversations.items():
